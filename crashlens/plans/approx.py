@@ -51,3 +51,9 @@ EXACT_CRASHES_BY_LICENCE_STATE_SQL = (
     "SELECT DRVR_LIC_STATE_ID, count(DISTINCT CRASH_ID) AS crashes FROM persons GROUP BY DRVR_LIC_STATE_ID"
 )
 EXACT_MAKE_ROWS_SQL = "SELECT VEH_MAKE_ID, count(*) AS rows FROM units GROUP BY VEH_MAKE_ID"
+
+# The ten commonest makes with their exact counts, which the estimates equal.
+TOP_MAKE_ROWS_SQL = """
+SELECT VEH_MAKE_ID, CAST(count(*) AS DOUBLE) AS est_rows FROM units
+GROUP BY VEH_MAKE_ID ORDER BY est_rows DESC, VEH_MAKE_ID ASC NULLS LAST LIMIT 10
+"""

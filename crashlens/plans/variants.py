@@ -20,6 +20,7 @@ from crashlens.plans.analyses import (
     IGNORE_CODES_SQL,
     KEY,
     MAKE_CASUALTY_TOTALS_SQL,
+    TOP_MAKES_FATAL_NO_AIRBAG_SQL,
     _insured_severe_sql,
     _top_ethnicity_sql,
     _top_zips_sql,
@@ -171,6 +172,12 @@ def top_alcohol_zips_present(persons: DataFrame) -> DataFrame:
 
 TOP_ALCOHOL_ZIPS_PRESENT_SQL = _top_zips_sql("AND DRVR_ZIP <> 'NULL'")
 
+# Alcohol-positive person rows per ZIP, every ZIP kept: the running counts'
+# final state.
+ALCOHOL_ZIP_COUNTS_SQL = """
+SELECT DRVR_ZIP, count(*) AS ZIP_CODE_COUNT FROM persons WHERE PRSN_ALC_RSLT_ID = 'Positive' GROUP BY DRVR_ZIP
+"""
+
 # Damage-scale values the stricter variant excludes.
 VALID_SCALE_EXCLUDED: tuple[str, ...] = ("NA", "NO DAMAGE", "INVALID VALUE")
 
@@ -251,6 +258,13 @@ def top_makes_fatal_no_airbag_own_vehicle(persons: DataFrame, units: DataFrame,
     return top_k(counts.select("VEH_MAKE_ID", "count"), "count", "VEH_MAKE_ID", k)
 
 
+# The fatal no-airbag top makes once per output format, as read back after
+# two writes.
+RESULT_WRITE_OVERWRITE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{fmt}' AS format, VEH_MAKE_ID, count FROM ({TOP_MAKES_FATAL_NO_AIRBAG_SQL})"
+    for fmt in ("parquet", "csv", "json", "orc")
+)
+
 TOP_MAKES_FATAL_NO_AIRBAG_OWN_VEHICLE_SQL = f"""
 SELECT VEH_MAKE_ID, count(*) AS count FROM persons p JOIN units u ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
 WHERE PRSN_AIRBAG_ID = 'NOT DEPLOYED' AND PRSN_INJRY_SEV_ID = 'KILLED' AND PRSN_TYPE_ID = 'DRIVER'

@@ -3,7 +3,7 @@
 Results go under the folder named by the session setting
 ``spark.crashlens.outputDir``.  When that is unset they go under
 ``<spark.checkpoint.dir>/crashlens``, the shared folder the cluster names for
-checkpoints.  Intermediate tables that cut a long lineage (unpacked archive
+checkpoints, and failing that under the session's warehouse folder.  Intermediate tables that cut a long lineage (unpacked archive
 records, the six loaded tables of a batch run) go under the checkpoint folder
 too, in a folder unique to the run.  Nothing here ever points at a
 machine-local temporary folder.
@@ -28,9 +28,7 @@ def output_root(spark: SparkSession) -> str:
     value = spark.conf.get(OUTPUT_DIR_CONF, None)
     if value:
         return value.rstrip("/")
-    base = _checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
+    base = _checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{base}/crashlens"
 
 
