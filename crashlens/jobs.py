@@ -4,8 +4,10 @@ Every function here takes a Spark session and the folder holding the crash
 tables (``<folder>/<table>.parquet``, archives in ``archives.parquet``) and
 returns a DataFrame.  Analyses whose result is a table of record write it to
 their result folder (``storage.result_path``), replacing any earlier output,
-and return the written copy, so what a caller sees is exactly what was
-written.  Summaries that are not tables of record return a lazy DataFrame.
+and return the same plan.  Top-k ties are broken by key, so the returned rows
+are the written rows; and the returned DataFrame does not depend on files a
+later run of the same job replaces.  Summaries that are not tables of record
+return a lazy DataFrame without writing.
 """
 
 from __future__ import annotations
@@ -43,7 +45,9 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
-    return write_and_reread(df, result_path(spark, name), fmt)
+    """Write ``df`` as the result ``name`` (replacing the old one); return ``df``."""
+    write_result(df, result_path(spark, name), fmt)
+    return df
 
 
 # ------------------------------------------------------------ the analyses
@@ -306,21 +310,24 @@ def run_analyses(
     codes: Sequence[str] = IGNORE_CODES,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Write the ten analysis results under ``out`` and the combined report.
+    """Write the ten analysis results under ``out`` and the combined report;
+    return the report.
 
     A failing analysis is logged and left out of the report; the others still
-    run.  The report is built from the written results, so it shows exactly
-    the rows each analysis wrote.
+    run.  Ties are broken by key, so the report shows the rows each analysis
+    wrote.
     """
-    written: dict[int, DataFrame] = {}
+    done: dict[int, DataFrame] = {}
     for number, analysis in ANALYSES.items():
         try:
-            written[number] = write_and_reread(analysis(tables, codes), f"{out}/analysis{number}", fmt)
+            result = analysis(tables, codes)
+            write_result(result, f"{out}/analysis{number}", fmt)
+            done[number] = result
         except Exception:
             log.exception("analysis %d failed", number)
-    report = R.report_from_results(written)
+    report = R.report_from_results(done)
     write_result(report, f"{out}/report", fmt)
-    return read_result(spark, f"{out}/report", R.REPORT_SCHEMA, fmt)
+    return report
 
 
 def crash_analysis_run(
@@ -330,17 +337,19 @@ def crash_analysis_run(
     fmt: str = "parquet",
 ) -> DataFrame:
     """The whole batch: unpack the delivered archives into the six crash
-    tables (written as Parquet with their declared types), run the ten
-    analyses, write each result and the combined report, return the report.
+    tables (written as Parquet with their declared types, in a folder of this
+    run), run the ten analyses, write each result and the combined report
+    under the job's result folder, return the report.
     """
     out = result_path(spark, "crash_analysis_run")
-    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "crash_analysis_run"))
+    run = run_scratch(spark, "crash_analysis_run")
+    staged = AR.stage_archives(_archives(spark, data_dir), f"{run}/staged")
     write_result(AR.rejected_records(staged), f"{out}/rejected")
     write_result(AR.unreadable_archives(staged), f"{out}/unreadable")
     frames = {
-        t: write_and_reread(AR.typed_table(staged, t, with_source=False), f"{out}/tables/{t}") for t in TABLE_NAMES
+        t: write_and_reread(AR.typed_table(staged, t, with_source=False), f"{run}/tables/{t}") for t in TABLE_NAMES
     }
-    return run_analyses(spark, CrashTables.from_frames(spark, frames), f"{out}/results", codes, fmt)
+    return run_analyses(spark, CrashTables.from_frames(spark, frames), out, codes, fmt)
 
 
 # ------------------------------------------------------- deliveries, I/O
@@ -357,12 +366,13 @@ def crash_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units exported as CSV with a header, read back by header with declared
-    types, converted to Parquet; returns the Parquet copy."""
+    types, converted to Parquet; returns the Parquet copy as read again (valid
+    until the next run of this job replaces it)."""
     units = _tables(spark, data_dir).units
     csv_path = result_path(spark, "csv_round_trip/csv")
     write_result(units, csv_path, "csv")
     back = read_table(spark, csv_path, "units", fmt="csv")
-    return _written(spark, "csv_round_trip/parquet", back)
+    return write_and_reread(back, result_path(spark, "csv_round_trip/parquet"))
 
 
 def result_write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
