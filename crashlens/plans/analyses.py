@@ -376,9 +376,8 @@ def top_speeding_makes(
     return top_k(counts.select("VEH_MAKE_ID", "count"), "count", "VEH_MAKE_ID", k)
 
 
-# Plate-state test: text that does not parse as an integer (sign, digits,
-# spaces around).  Spark's try_cast and this pattern agree on such text.
-_NOT_INTEGER_SQL = r"NOT coalesce(regexp_full_match(VEH_LIC_STATE_ID, '\s*[+-]?[0-9]{1,9}\s*'), false)"
+# Plate-state test: text that is not an integer (sign, digits, spaces around).
+_NOT_INTEGER_SQL = r"NOT coalesce(regexp_full_match(VEH_LIC_STATE_ID, '\s*[+-]?[0-9]+\s*'), false)"
 
 TOP_PLATE_STATES_SQL = f"""
 SELECT VEH_LIC_STATE_ID, count(*) AS count FROM units WHERE {_NOT_INTEGER_SQL}
