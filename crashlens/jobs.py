@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
+from crashlens.plans import blocks as B
 from crashlens.plans import delivery as D
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
@@ -210,6 +211,83 @@ def top_alcohol_zips_present(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.top_alcohol_zips_present(_tables(spark, data_dir).persons)
 
 
+# -------------------------------------------------- single-operator queries
+
+
+def unit_crash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.unit_crash_ids(_tables(spark, data_dir).units)
+
+
+def persons_without_unit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.persons_without_unit_numbers(_tables(spark, data_dir).persons)
+
+
+def units_with_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.units_with_casualties(_tables(spark, data_dir).units)
+
+
+def alcohol_positive_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.alcohol_positive_persons(_tables(spark, data_dir).persons)
+
+
+def non_female_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.non_female_persons(_tables(spark, data_dir).persons)
+
+
+def insured_severe_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.insured_severe_units(_tables(spark, data_dir).units)
+
+
+def licensed_type_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.licensed_type_persons(_tables(spark, data_dir).persons)
+
+
+def units_with_known_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.units_with_known_make(_tables(spark, data_dir).units)
+
+
+def units_damaged_above_level_4(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.units_damaged_above_level_4(_tables(spark, data_dir).units)
+
+
+def units_with_non_numeric_plate_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.units_with_non_numeric_plate_state(_tables(spark, data_dir).units)
+
+
+def body_style_ethnicity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return B.body_style_ethnicity_pairs(t.units, t.persons)
+
+
+def units_in_top_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.units_in_top_colours(_tables(spark, data_dir).units)
+
+
+def person_rows_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.person_rows_per_zip(_tables(spark, data_dir).persons)
+
+
+def body_style_ethnicity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return B.body_style_ethnicity_counts(t.units, t.persons)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.table_row_counts(_tables(spark, data_dir))
+
+
+def unit_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.unit_row_count(_tables(spark, data_dir).units)
+
+
+def makes_by_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.makes_by_casualties(_tables(spark, data_dir).units)
+
+
+def makes_3rd_to_5th_by_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.makes_3rd_to_5th_by_difference(_tables(spark, data_dir).units)
+
+
 # ------------------------------------------------------------ data quality
 
 

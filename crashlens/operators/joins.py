@@ -108,10 +108,10 @@ def bounded_semi_join(df: DataFrame, allowed: DataFrame, column: str, allowed_co
 
     ``allowed`` must be bounded by construction (a top-k list), which is what
     makes broadcasting it safe.  NULL never matches, as in an ``IN`` list
-    without NULL.
+    without NULL.  Columns keep their order.
     """
     values = allowed.select(F.col(allowed_column or column).alias(column))
-    return df.join(F.broadcast(values), column, "left_semi")
+    return df.join(F.broadcast(values), column, "left_semi").select(*df.columns)
 
 
 def prefix_clashing_columns(frames: Mapping[str, DataFrame], key: str) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from support import assert_matches_sql, duck
 from crashlens import jobs
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
+from crashlens.plans import blocks as B
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
 from crashlens.plans import variants as V
@@ -56,6 +57,27 @@ CASES = {
     "approx_top_makes": (jobs.approx_top_makes, X.TOP_MAKE_ROWS_SQL),
     "csv_round_trip": (jobs.csv_round_trip, "SELECT * FROM units"),
     "result_write_overwrite": (jobs.result_write_overwrite, V.RESULT_WRITE_OVERWRITE_SQL),
+    "unit_crash_ids": (jobs.unit_crash_ids, B.UNIT_CRASH_IDS_SQL),
+    "persons_without_unit_numbers": (jobs.persons_without_unit_numbers, B.PERSONS_WITHOUT_UNIT_NUMBERS_SQL),
+    "units_with_casualties": (jobs.units_with_casualties, B.UNITS_WITH_CASUALTIES_SQL),
+    "alcohol_positive_persons": (jobs.alcohol_positive_persons, B.ALCOHOL_POSITIVE_PERSONS_SQL),
+    "non_female_persons": (jobs.non_female_persons, B.NON_FEMALE_PERSONS_SQL),
+    "insured_severe_units": (jobs.insured_severe_units, B.INSURED_SEVERE_UNITS_SQL),
+    "licensed_type_persons": (jobs.licensed_type_persons, B.LICENSED_TYPE_PERSONS_SQL),
+    "units_with_known_make": (jobs.units_with_known_make, B.UNITS_WITH_KNOWN_MAKE_SQL),
+    "units_damaged_above_level_4": (jobs.units_damaged_above_level_4, B.UNITS_DAMAGED_ABOVE_LEVEL_4_SQL),
+    "units_with_non_numeric_plate_state": (
+        jobs.units_with_non_numeric_plate_state,
+        B.UNITS_WITH_NON_NUMERIC_PLATE_STATE_SQL,
+    ),
+    "body_style_ethnicity_pairs": (jobs.body_style_ethnicity_pairs, B.BODY_STYLE_ETHNICITY_PAIRS_SQL),
+    "units_in_top_colours": (jobs.units_in_top_colours, B.UNITS_IN_TOP_COLOURS_SQL),
+    "person_rows_per_zip": (jobs.person_rows_per_zip, B.PERSON_ROWS_PER_ZIP_SQL),
+    "body_style_ethnicity_counts": (jobs.body_style_ethnicity_counts, B.BODY_STYLE_ETHNICITY_COUNTS_SQL),
+    "table_row_counts": (jobs.table_row_counts, B.TABLE_ROW_COUNTS_SQL),
+    "unit_row_count": (jobs.unit_row_count, B.UNIT_ROW_COUNT_SQL),
+    "makes_by_casualties": (jobs.makes_by_casualties, B.MAKES_BY_CASUALTIES_SQL),
+    "makes_3rd_to_5th_by_difference": (jobs.makes_3rd_to_5th_by_difference, B.MAKES_3RD_TO_5TH_BY_DIFFERENCE_SQL),
 }
 
 # Results that may legitimately be empty on the copy with odd rows.
