@@ -355,12 +355,14 @@ def archive_restrictions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected records per archive and expected member."""
-    return AR.load_report(AR.unpack_archives(_archives(spark, data_dir)))
+    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "archive_load_report"))
+    return AR.load_report(staged)
 
 
 def archive_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record of the expected members, with where it came from."""
-    return AR.rejected_records(AR.unpack_archives(_archives(spark, data_dir)))
+    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "archive_rejected_records"))
+    return AR.rejected_records(staged)
 
 
 # ------------------------------------------------------------- batch run
@@ -475,10 +477,15 @@ def result_write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- streaming
 
 
+# Bumped whenever a stream's state or output layout changes, so a new version
+# never resumes from a checkpoint written by an older one.
+STREAM_LAYOUT = "v2"
+
+
 def _stream_home(spark: SparkSession, name: str, source: str) -> str:
     """Checkpoint and output home of a stream, one per (job, source folder)."""
     digest = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return f"{output_root(spark)}/streams/{name}/{digest}"
+    return f"{output_root(spark)}/streams/{STREAM_LAYOUT}/{name}/{digest}"
 
 
 def streaming_make_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,5 +520,5 @@ def delivery_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     kept up to date over the archive stream."""
     home = _stream_home(spark, "delivery_daily_counts", data_dir)
     stream = archive_stream(spark, data_dir, glob="archives*.parquet", fmt="parquet", files_per_batch=1)
-    I.delivery_counts_stream(stream, f"{home}/table", f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/table")
+    I.delivery_counts_stream(stream, f"{home}/counts", f"{home}/checkpoint")
+    return I.delivery_counts(spark, f"{home}/counts")

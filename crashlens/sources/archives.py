@@ -66,6 +66,7 @@ STAGED_SCHEMA = StructType(
 )
 
 _BATCH_ROWS = 8192
+_BATCH_CHARS = 32 << 20
 _CHUNK = 1 << 20
 # Errors that mean an archive cannot be read as a zip file.
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError, ValueError)
@@ -98,14 +99,20 @@ class _Rows:
     def __init__(self):
         self.schema = _arrow_schema()
         self.cols = {n: [] for n in self.NAMES}
+        self.chars = 0
 
     def add(self, *values) -> None:
         for n, v in zip(self.NAMES, values):
             self.cols[n].append(v)
+        self.chars += len(values[6] or "")
 
     def __len__(self) -> int:
         return len(self.cols["path"])
 
+    def full(self) -> bool:
+        """Flush at _BATCH_ROWS rows or about _BATCH_CHARS characters of text."""
+        return len(self) >= _BATCH_ROWS or self.chars >= _BATCH_CHARS
+
     def flush(self):
         import pyarrow as pa
 
@@ -113,6 +120,7 @@ class _Rows:
             [pa.array(self.cols[f.name], type=f.type) for f in self.schema], schema=self.schema
         )
         self.cols = {n: [] for n in self.NAMES}
+        self.chars = 0
         return batch
 
 
@@ -128,54 +136,88 @@ def _member_intact(zf: zipfile.ZipFile, name: str) -> None:
             pass
 
 
-def _records(zf: zipfile.ZipFile, name: str, columns: Sequence[str]):
-    """Yield (line_number, raw text or None, n_fields, header_fields, aligned fields)."""
-    with zf.open(name) as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-        consumed: list[str] = []
-
-        def lines():
-            for ln in text:
-                consumed.append(ln)
-                yield ln
-
-        reader = csv.reader(lines())
-        header = next(reader, None)
-        if header is None:
-            return
-        if header and header[0].startswith("\ufeff"):
-            header[0] = header[0][1:]
-        index = {}
-        for i, h in enumerate(header):
-            index.setdefault(h, i)
-        positions = [index.get(c) for c in columns]
-        key_pos = index.get(columns[0])
-        width = len(header)
-        line_no = len(consumed) + 1
+def _strip_line_end(text: str) -> str:
+    if text.endswith("\r\n"):
+        return text[:-2]
+    if text.endswith(("\n", "\r")):
+        return text[:-1]
+    return text
+
+
+def _read_header(lines: Iterator[str]) -> tuple[list[str] | None, int]:
+    """The header's field names and the number of physical lines it used."""
+    consumed: list[str] = []
+
+    def tracked():
+        for ln in lines:
+            consumed.append(ln)
+            yield ln
+
+    header = next(csv.reader(tracked()), None)
+    if header and header[0].startswith("\ufeff"):
+        header[0] = header[0][1:]
+    return header, len(consumed)
+
+
+def _parse(lines: Iterator[str], header: list[str], first_line: int, columns: Sequence[str]):
+    """Yield (line_number, raw text or None, n_fields, header_fields, aligned
+    fields) for the records in ``lines``, the first starting at ``first_line``."""
+    index: dict[str, int] = {}
+    for i, h in enumerate(header):
+        index.setdefault(h, i)
+    positions = [index.get(c) for c in columns]
+    key_pos = index.get(columns[0])
+    width = len(header)
+    consumed: list[str] = []
+
+    def tracked():
+        for ln in lines:
+            consumed.append(ln)
+            yield ln
+
+    line_no = first_line
+    for fields in csv.reader(tracked()):
+        start = line_no
+        line_no += len(consumed)
+        raw_text = "".join(consumed)
         consumed.clear()
-        for fields in reader:
-            start, span = line_no, len(consumed)
-            line_no += span
-            raw_text = "".join(consumed)
-            consumed.clear()
-            if not fields:
-                continue
-            n = len(fields)
-            key = fields[key_pos] if key_pos is not None and key_pos < n else ""
-            doubtful = n != width or not _plain_integer(key)
-            if doubtful:
-                if raw_text.endswith("\r\n"):
-                    raw_text = raw_text[:-2]
-                elif raw_text.endswith(("\n", "\r")):
-                    raw_text = raw_text[:-1]
-            aligned = [
-                (fields[p] or None) if p is not None and p < n else None
-                for p in positions
-            ]
-            yield start, raw_text if doubtful else None, n, width, aligned
-
-
-def _unpack_archive(rows: _Rows, path: str, mtime, content, members: dict[str, list[str]]):
+        if not fields:
+            continue
+        n = len(fields)
+        key = fields[key_pos] if key_pos is not None and key_pos < n else ""
+        doubtful = n != width or not _plain_integer(key)
+        aligned = [(fields[p] or None) if p is not None and p < n else None for p in positions]
+        yield start, _strip_line_end(raw_text) if doubtful else None, n, width, aligned
+
+
+def _member_lines(zf: zipfile.ZipFile, name: str):
+    raw = zf.open(name)
+    return raw, io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+
+
+def _chunks(lines: Iterator[str], first_line: int, chunk_chars: int):
+    """Cut the record lines of a member into pieces of about ``chunk_chars``
+    characters that end on record boundaries: a line end outside double
+    quotes, tracked by the parity of quote characters (a doubled quote inside
+    a field counts twice and leaves it unchanged)."""
+    buf: list[str] = []
+    size = 0
+    start = line_no = first_line
+    inside = False
+    for ln in lines:
+        buf.append(ln)
+        size += len(ln)
+        line_no += 1
+        if ln.count('"') & 1:
+            inside = not inside
+        if size >= chunk_chars and not inside:
+            yield start, "".join(buf)
+            buf, size, start = [], 0, line_no
+    if buf:
+        yield start, "".join(buf)
+
+
+def _unpack_archive(rows: _Rows, path: str, mtime, content, members: dict[str, list[str]], split_bytes, chunk_chars):
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         names = set(zf.namelist())
@@ -189,13 +231,24 @@ def _unpack_archive(rows: _Rows, path: str, mtime, content, members: dict[str, l
     for m in members:
         rows.add(path, mtime, "member", m, True, None, None, None, None, None)
     for m in present:
-        for start, raw_text, n, width, aligned in _records(zf, m, members[m]):
-            rows.add(path, mtime, "record", m, True, start, raw_text, n, width, aligned)
-            if len(rows) >= _BATCH_ROWS:
-                yield rows.flush()
+        raw, text = _member_lines(zf, m)
+        with raw:
+            header, used = _read_header(text)
+            if header is None:
+                continue
+            if split_bytes is not None and zf.getinfo(m).file_size > split_bytes:
+                for start, piece in _chunks(text, used + 1, chunk_chars):
+                    rows.add(path, mtime, "chunk", m, True, start, piece, None, len(header), header)
+                    if rows.full():
+                        yield rows.flush()
+                continue
+            for start, raw_text, n, width, aligned in _parse(text, header, used + 1, members[m]):
+                rows.add(path, mtime, "record", m, True, start, raw_text, n, width, aligned)
+                if rows.full():
+                    yield rows.flush()
 
 
-def _unpacker(members: dict[str, list[str]]):
+def _unpacker(members: dict[str, list[str]], split_bytes, chunk_chars):
     csv.field_size_limit(2**31 - 1)
 
     def unpack(batches: Iterator) -> Iterator:
@@ -206,9 +259,9 @@ def _unpacker(members: dict[str, list[str]]):
             contents = batch.column("content")
             for i, path in enumerate(paths):
                 content = contents[i].as_py()
-                yield from _unpack_archive(rows, path, mtimes[i], content, members)
+                yield from _unpack_archive(rows, path, mtimes[i], content, members, split_bytes, chunk_chars)
                 del content
-                if len(rows) >= _BATCH_ROWS:
+                if rows.full():
                     yield rows.flush()
         if len(rows):
             yield rows.flush()
@@ -216,31 +269,92 @@ def _unpacker(members: dict[str, list[str]]):
     return unpack
 
 
-def unpack_archives(archives: DataFrame, tables: Sequence[str] = tuple(ARCHIVE_MEMBERS)) -> DataFrame:
+def _chunk_parser(members: dict[str, list[str]]):
+    csv.field_size_limit(2**31 - 1)
+
+    def parse(batches: Iterator) -> Iterator:
+        rows = _Rows()
+        for batch in batches:
+            cols = {n: batch.column(n).to_pylist() for n in ("path", "modificationTime", "member", "line_number", "line", "fields")}
+            for i, path in enumerate(cols["path"]):
+                member, header = cols["member"][i], cols["fields"][i]
+                lines = io.StringIO(cols["line"][i], newline="")
+                for start, raw_text, n, width, aligned in _parse(lines, header, cols["line_number"][i], members[member]):
+                    rows.add(path, cols["modificationTime"][i], "record", member, True, start, raw_text, n, width, aligned)
+                    if rows.full():
+                        yield rows.flush()
+        if len(rows):
+            yield rows.flush()
+
+    return parse
+
+
+def _members(tables: Sequence[str]) -> dict[str, list[str]]:
+    from pyspark import cloudpickle
+
+    # Ship this module's code with the tasks, so executors need no install.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return {ARCHIVE_MEMBERS[t]: TABLE_SCHEMAS[t].fieldNames() for t in tables}
+
+
+# Members larger than this (uncompressed) are cut into pieces of about
+# CHUNK_CHARS characters that are parsed in parallel by other tasks.
+SPLIT_BYTES = 64 << 20
+CHUNK_CHARS = 8 << 20
+
+
+def unpack_archives(
+    archives: DataFrame,
+    tables: Sequence[str] = tuple(ARCHIVE_MEMBERS),
+    split_bytes: int | None = None,
+    chunk_chars: int = CHUNK_CHARS,
+) -> DataFrame:
     """Staged records of the members feeding ``tables`` (see module docstring).
 
     Runs on the executors, one task per input partition; a partition holds at
     most ``spark.sql.files.maxPartitionBytes`` of archives (one archive if it
-    is bigger), which bounds a task's memory.
+    is bigger), and Arrow batches are capped by bytes, which bounds a task's
+    memory.  With ``split_bytes`` set, members larger than that are emitted as
+    ``chunk`` rows (record-aligned text) instead of records; ``parse_chunks``
+    turns them into records.
     """
-    from pyspark import cloudpickle
-
-    # Ship this module's code with the task, so executors need no install.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    members = {ARCHIVE_MEMBERS[t]: TABLE_SCHEMAS[t].fieldNames() for t in tables}
+    members = _members(tables)
     source = archives.select("path", "modificationTime", "content")
-    return source.mapInArrow(_unpacker(members), STAGED_SCHEMA)
+    return source.mapInArrow(_unpacker(members, split_bytes, chunk_chars), STAGED_SCHEMA)
 
 
-def stage_archives(archives: DataFrame, path: str, tables: Sequence[str] = tuple(ARCHIVE_MEMBERS)) -> DataFrame:
-    """Unpack once and write the staged records as Parquet at ``path``.
+def parse_chunks(chunks: DataFrame, tables: Sequence[str] = tuple(ARCHIVE_MEMBERS)) -> DataFrame:
+    """Records of ``chunk`` rows, parsed after spreading the chunks over tasks.
 
-    Every table, reject list and report is then derived from the written copy,
-    so the Python unpacking runs once per archive and a lost executor re-reads
-    Parquet instead of unzipping again.
+    A member holding a large share of all records is thereby parsed by many
+    tasks instead of the one that unzipped it.
+    """
+    members = _members(tables)
+    spread = chunks.where(F.col("kind") == "chunk").repartition(F.col("path"), F.col("member"), F.col("line_number"))
+    return spread.mapInArrow(_chunk_parser(members), STAGED_SCHEMA)
+
+
+def stage_archives(
+    archives: DataFrame,
+    path: str,
+    tables: Sequence[str] = tuple(ARCHIVE_MEMBERS),
+    split_bytes: int | None = SPLIT_BYTES,
+    chunk_chars: int = CHUNK_CHARS,
+) -> DataFrame:
+    """Unpack once and write the staged records as Parquet under ``path``.
+
+    Archives are unzipped once (``path/unpacked``); chunks of large members are
+    then parsed in parallel (``path/split``).  Every table, reject list and
+    report is derived from the written copies, so the Python unpacking runs
+    once per archive and a lost executor re-reads Parquet instead of
+    unzipping again.
     """
-    unpack_archives(archives, tables).write.mode("overwrite").parquet(path)
-    return archives.sparkSession.read.schema(STAGED_SCHEMA).parquet(path)
+    spark = archives.sparkSession
+    unpack_archives(archives, tables, split_bytes, chunk_chars).write.mode("overwrite").parquet(f"{path}/unpacked")
+    unpacked = spark.read.schema(STAGED_SCHEMA).parquet(f"{path}/unpacked")
+    parse_chunks(unpacked, tables).write.mode("overwrite").parquet(f"{path}/split")
+    split = spark.read.schema(STAGED_SCHEMA).parquet(f"{path}/split")
+    return unpacked.where(F.col("kind") != "chunk").unionByName(split)
 
 
 # ------------------------------------------------------------ derived views

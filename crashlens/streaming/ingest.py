@@ -21,10 +21,8 @@ from crashlens.sources.archives import (
     rejected_records,
     stage_archives,
     typed_table,
-    unpack_archives,
     unreadable_archives,
 )
-from crashlens.streaming.aggregates import run_complete
 
 STAGING, REJECTED, UNREADABLE = "_staged", "_rejected", "_unreadable"
 
@@ -63,7 +61,32 @@ def ingested_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/{table}").drop("batch_id")
 
 
-def delivery_counts_stream(archives: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    """Per-day delivery counts over an archive stream, kept as a complete table."""
-    counts = daily_delivery_counts(unpack_archives(archives, ["units"]))
-    return run_complete(counts, table_path, checkpoint, available_now)
+def counts_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
+    """Per-day counts of one micro-batch of archives, in its own partition."""
+    part = f"batch_id={batch_id}"
+    staged = stage_archives(batch, f"{out_root}/{STAGING}/{part}", ["units"])
+    daily_delivery_counts(staged).write.mode("overwrite").parquet(f"{out_root}/partial/{part}")
+
+
+def delivery_counts_stream(archives: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
+    """Keep per-day delivery counts over an archive stream: each micro-batch
+    adds its own partial counts; a replayed batch rewrites its partition."""
+    writer = (
+        archives.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: counts_batch(batch, batch_id, out_root))
+    )
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.start()
+
+
+def delivery_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Per-day counts over everything the stream has processed so far."""
+    partial = spark.read.parquet(f"{out_root}/partial")
+    return partial.groupBy("delivery_date").agg(
+        F.sum("archives").cast("bigint").alias("archives"),
+        F.sum("unreadable").cast("bigint").alias("unreadable"),
+        F.sum("unit_records").cast("bigint").alias("unit_records"),
+    )

@@ -26,6 +26,8 @@ def _cell(v):
         return int(v)
     if hasattr(v, "item"):
         return _cell(v.item())
+    if isinstance(v, list):
+        return tuple(_cell(x) for x in v)
     return v
 
 

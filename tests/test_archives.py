@@ -155,3 +155,14 @@ def test_typed_tables_match_a_brute_force_reader(spark, scratch):
         got = rows_of(AR.typed_table(staged, table))
         assert got == expected[table], table
         assert sum(got.values()) > 0
+
+
+def test_split_members_parse_like_whole_members(spark, scratch):
+    """Cutting members into small record-aligned chunks parsed by other tasks
+    gives exactly the staged rows of parsing each member in one piece."""
+    archives = _archives(spark).unionByName(AR.read_archives(spark, f"{data_dir('odd')}/archives.parquet"))
+    whole = AR.stage_archives(archives, f"{scratch}/staged-whole", split_bytes=None)
+    split = AR.stage_archives(archives, f"{scratch}/staged-split", split_bytes=64, chunk_chars=200)
+    assert split.where("kind = 'chunk'").count() == 0
+    assert rows_of(split) == rows_of(whole)
+    assert rows_of(AR.rejected_records(split)) == rows_of(AR.rejected_records(whole))

@@ -10,6 +10,7 @@ from conftest import data_dir
 from support import rows_of
 
 from crashlens.plans.analyses import make_casualty_totals
+from crashlens.plans.delivery import daily_delivery_counts
 from crashlens.sources import archives as AR
 from crashlens.streaming import aggregates as S
 from crashlens.streaming import ingest as I
@@ -76,3 +77,24 @@ def test_archive_ingest_is_exactly_once(spark, scratch):
     assert rows_of(I.ingested_table(spark, out, "units")) == rows_of(batch)
     persons = AR.typed_table(AR.unpack_archives(AR.read_archives(spark, src), ["persons"]), "persons")
     assert rows_of(I.ingested_table(spark, out, "persons")) == rows_of(persons)
+
+
+def test_daily_counts_survive_a_restart(spark, scratch):
+    base = os.path.join(scratch, "stream-counts")
+    staging, landing = os.path.join(base, "staging"), os.path.join(base, "landing")
+    os.makedirs(staging)
+    src = f"{data_dir('sf0.01')}/archives.parquet"
+    parts = _split(src, staging, "archives", 3)
+    out, checkpoint = os.path.join(base, "counts"), os.path.join(base, "checkpoint")
+
+    def run():
+        stream = archive_stream(spark, landing, glob="archives_*.parquet", fmt="parquet", files_per_batch=1)
+        I.delivery_counts_stream(stream, out, checkpoint)
+
+    _arrive(parts[:1], landing)
+    run()
+    I.counts_batch(spark.read.parquet(parts[0]), 0, out)
+    _arrive(parts[1:], landing)
+    run()
+    staged = AR.unpack_archives(AR.read_archives(spark, src), ["units"])
+    assert rows_of(I.delivery_counts(spark, out)) == rows_of(daily_delivery_counts(staged))
