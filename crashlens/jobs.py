@@ -46,11 +46,28 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as the result ``name`` (replacing the old one); return ``df``."""
+    """Write ``df`` as the result ``name`` (replacing the old one); return ``df``.
+
+    For row-level results: reading them again costs what computing them
+    costs, and no second copy of a large table is kept.
+    """
     write_result(df, result_path(spark, name), fmt)
     return df
 
 
+def _written_small(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Write a small result (a ranking, a report) once into this run's folder,
+    copy it to the result ``name``, and return the run's copy.
+
+    The plan behind a small result can be a whole pass over the tables; this
+    way it runs once, and what is returned stays valid when a later run
+    replaces the result folder.
+    """
+    kept = write_and_reread(df, f"{run_scratch(spark, name)}/result")
+    write_result(kept, result_path(spark, name), fmt)
+    return kept
+
+
 # ------------------------------------------------------------ the analyses
 
 
@@ -67,7 +84,7 @@ def two_wheelers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_makes_fatal_no_airbag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five makes in crashes where a driver died, airbag not deployed; written."""
     t = _tables(spark, data_dir)
-    return _written(spark, "top_makes_fatal_no_airbag", A.top_makes_fatal_no_airbag(t.persons, t.units))
+    return _written_small(spark, "top_makes_fatal_no_airbag", A.top_makes_fatal_no_airbag(t.persons, t.units))
 
 
 def licensed_hit_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,23 +95,23 @@ def licensed_hit_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_state_non_female(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence state with most non-female person rows; written."""
-    return _written(spark, "top_state_non_female", A.top_state_non_female(_tables(spark, data_dir).persons))
+    return _written_small(spark, "top_state_non_female", A.top_state_non_female(_tables(spark, data_dir).persons))
 
 
 def makes_casualties_3rd_to_5th(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makes ranked third to fifth by injuries plus deaths; written."""
-    return _written(spark, "makes_casualties_3rd_to_5th", A.makes_casualties_3rd_to_5th(_tables(spark, data_dir).units))
+    return _written_small(spark, "makes_casualties_3rd_to_5th", A.makes_casualties_3rd_to_5th(_tables(spark, data_dir).units))
 
 
 def top_ethnicity_per_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent ethnicity per known body style, ties kept; written."""
     t = _tables(spark, data_dir)
-    return _written(spark, "top_ethnicity_per_body_style", A.top_ethnicity_per_body_style(t.units, t.persons))
+    return _written_small(spark, "top_ethnicity_per_body_style", A.top_ethnicity_per_body_style(t.units, t.persons))
 
 
 def top_alcohol_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five known ZIPs by alcohol-positive person rows; written."""
-    return _written(spark, "top_alcohol_zips", A.top_alcohol_zips(_tables(spark, data_dir).persons))
+    return _written_small(spark, "top_alcohol_zips", A.top_alcohol_zips(_tables(spark, data_dir).persons))
 
 
 def insured_severe_no_property_damage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +123,12 @@ def insured_severe_no_property_damage(spark: SparkSession, data_dir: str) -> Dat
 def top_speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five makes in speeding cases within top colours and states; written."""
     t = _tables(spark, data_dir)
-    return _written(spark, "top_speeding_makes", A.top_speeding_makes(t.charges, t.persons, t.units))
+    return _written_small(spark, "top_speeding_makes", A.top_speeding_makes(t.charges, t.persons, t.units))
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten answers in one table; written."""
-    return _written(spark, "analysis_report", R.analysis_report(_tables(spark, data_dir)))
+    return _written_small(spark, "analysis_report", R.analysis_report(_tables(spark, data_dir)))
 
 
 # ---------------------------------------------------- building blocks, variants
@@ -389,23 +406,27 @@ def run_analyses(
     out: str,
     codes: Sequence[str] = IGNORE_CODES,
     fmt: str = "parquet",
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Write the ten analysis results under ``out`` and the combined report;
     return the report.
 
     A failing analysis is logged and left out of the report; the others still
-    run.  Ties are broken by key, so the report shows the rows each analysis
-    wrote.
+    run.  The report is built from the written results, so it shows exactly
+    the rows each analysis wrote, and no analysis runs twice.  The returned
+    report is a copy kept in ``run_dir`` (a fresh folder of this run by
+    default), which a later run does not replace.
     """
-    done: dict[int, DataFrame] = {}
+    written: dict[int, DataFrame] = {}
     for number, analysis in ANALYSES.items():
         try:
             result = analysis(tables, codes)
             write_result(result, f"{out}/analysis{number}", fmt)
-            done[number] = result
+            written[number] = read_result(spark, f"{out}/analysis{number}", result.schema, fmt)
         except Exception:
             log.exception("analysis %d failed", number)
-    report = R.report_from_results(done)
+    run_dir = run_dir or run_scratch(spark, "analysis-run")
+    report = write_and_reread(R.report_from_results(written), f"{run_dir}/report")
     write_result(report, f"{out}/report", fmt)
     return report
 
@@ -429,7 +450,7 @@ def crash_analysis_run(
     frames = {
         t: write_and_reread(AR.typed_table(staged, t, with_source=False), f"{run}/tables/{t}") for t in TABLE_NAMES
     }
-    return run_analyses(spark, CrashTables.from_frames(spark, frames), out, codes, fmt)
+    return run_analyses(spark, CrashTables.from_frames(spark, frames), out, codes, fmt, run)
 
 
 # ------------------------------------------------------- deliveries, I/O

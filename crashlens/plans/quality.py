@@ -79,22 +79,24 @@ def orphan_child_rows(tables: CrashTables) -> DataFrame:
     (same crash and unit number; NULL unit numbers never match) or, for
     damages, no unit row of the same crash.
 
-    The parent keys are made distinct first, so an anti join never buffers
-    repeated parent rows, however often one crash repeats.
+    Both sides are reduced to one row per key before the join: children are
+    counted per key (a crash repeated a million times becomes one row on the
+    map side) and parent keys are made distinct.  The join then matches
+    counts, and orphan rows are the counts of unmatched keys.
     """
     marker = F.lit(True).alias("_parent")
     unit_keys = tables.units.select(KEY, "UNIT_NBR").where(F.col("UNIT_NBR").isNotNull()).distinct().select(KEY, "UNIT_NBR", marker)
     crash_keys = tables.units.select(KEY).distinct().select(KEY, marker)
     parts = []
     for name in UNIT_CHILDREN + CRASH_CHILDREN:
-        df = tables.table(name)
         keys = [KEY, "UNIT_NBR"] if name in UNIT_CHILDREN else [KEY]
         parents = unit_keys if name in UNIT_CHILDREN else crash_keys
-        matched = df.select(*keys).join(parents, keys, "left")
+        counts = tables.table(name).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        matched = counts.join(parents, keys, "left")
         parts.append(
             matched.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count(F.when(F.col("_parent").isNull(), 1)).alias("orphan_rows"),
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("_parent").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
             ).select(F.lit(name).alias("table_name"), "rows", "orphan_rows")
         )
     return _union(parts)
