@@ -40,18 +40,20 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """CSV with a header, every column as text, quotes doubled inside fields.
 
-    Whitespace is kept as stored; an empty field is NULL.  ``multiLine`` keeps
-    quoted line breaks inside one record; Spark still reads many files in
-    parallel, one task per file.
+    Whitespace is kept as stored; an empty field is NULL.  With ``multiline``
+    a quoted line break stays inside its record, and each file is read by one
+    task (many files are still read in parallel).  Without it Spark splits
+    large files across tasks, which is right only for files whose fields hold
+    no line breaks.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
