@@ -48,7 +48,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from crashlens.schema import ARCHIVE_MEMBERS, TABLE_SCHEMAS
+from crashlens.schema import ARCHIVE_MEMBERS, ARCHIVES, TABLE_SCHEMAS
 
 STAGED_SCHEMA = StructType(
     [
@@ -433,4 +433,4 @@ def read_archives(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     files with ``fmt="binaryFile"``."""
     if fmt == "binaryFile":
         return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return spark.read.format(fmt).load(path)
+    return spark.read.schema(ARCHIVES).format(fmt).load(path)

@@ -1,10 +1,12 @@
 """Loading the six crash tables.
 
-Each table is one lazy ``spark.read`` with its declared column types.  For
-Parquet and ORC the stored types are kept where they match and converted by
-name where they do not.  CSV is read by header name as text and converted by
-name, so a ZIP code keeps its leading zeros and a stray ``NA`` in a count
-column becomes NULL instead of turning the whole column into text.
+Each table is one lazy ``spark.read`` with its declared column types.
+Parquet and ORC are read with the declared schema, so binding a table starts
+no schema-inference job; with ``infer=True`` the stored schema is read
+instead and columns are converted by name, for tables stored with other
+types.  CSV is read by header name as text and converted by name, so a ZIP
+code keeps its leading zeros and a stray ``NA`` in a count column becomes
+NULL instead of turning the whole column into text.
 """
 
 from __future__ import annotations
@@ -61,21 +63,24 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     )
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
     """Read one crash table from ``path`` with its declared column types."""
     schema = TABLE_SCHEMAS[table]
     if fmt == "csv":
         return conform(read_csv_text(spark, path), schema)
-    return conform(spark.read.format(fmt).load(path), schema)
+    if infer:
+        return conform(spark.read.format(fmt).load(path), schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 class CrashTables:
     """The six crash tables as lazy DataFrames, each read on first use."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", infer: bool = False):
         self.spark = spark
         self.paths = dict(paths)
         self.fmt = fmt
+        self.infer = infer
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -88,7 +93,7 @@ class CrashTables:
         if name not in self._frames:
             if name not in self.paths:
                 raise KeyError(f"no path for table {name}")
-            self._frames[name] = read_table(self.spark, self.paths[name], name, self.fmt)
+            self._frames[name] = read_table(self.spark, self.paths[name], name, self.fmt, self.infer)
         return self._frames[name]
 
     units = property(lambda self: self.table("units"))
@@ -99,8 +104,10 @@ class CrashTables:
     restrictions = property(lambda self: self.table("restrictions"))
 
 
-def load_tables(spark: SparkSession, root: str, fmt: str = "parquet", suffix: str | None = None) -> CrashTables:
+def load_tables(
+    spark: SparkSession, root: str, fmt: str = "parquet", suffix: str | None = None, infer: bool = False
+) -> CrashTables:
     """The crash tables stored as ``<root>/<table>.<suffix>`` (suffix = format)."""
     ext = fmt if suffix is None else suffix
     root = root.rstrip("/")
-    return CrashTables(spark, {name: f"{root}/{name}.{ext}" for name in TABLE_NAMES}, fmt)
+    return CrashTables(spark, {name: f"{root}/{name}.{ext}" for name in TABLE_NAMES}, fmt, infer)

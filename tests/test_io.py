@@ -43,3 +43,13 @@ def test_second_write_replaces_the_first(spark, scratch):
         back = read_result(spark, path, second.schema, fmt)
         assert back.dtypes == second.dtypes
         assert rows_of(back) == rows_of(second), fmt
+
+
+def test_tables_stored_with_other_types_are_converted_by_name(spark, scratch):
+    path = os.path.join(scratch, "units-as-text")
+    units = load_tables(spark, data_dir("odd")).units
+    as_text = units.select([units[c].cast("string").alias(c) for c in reversed(units.columns)])
+    as_text.write.parquet(path)
+    back = read_table(spark, path, "units", infer=True)
+    assert back.dtypes == units.dtypes
+    assert rows_of(back) == rows_of(units)
