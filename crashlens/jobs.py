@@ -480,8 +480,10 @@ def result_write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fatal no-airbag top makes written twice per output format into one
     folder each; returns each folder read back, tagged with its format."""
     t = _tables(spark, data_dir)
-    result = A.top_makes_fatal_no_airbag(t.persons, t.units)
-    schema = result.schema
+    plan = A.top_makes_fatal_no_airbag(t.persons, t.units)
+    schema = plan.schema
+    # Rank once; every write copies the ranked rows instead of re-ranking.
+    result = write_and_reread(plan, f"{run_scratch(spark, 'result_write_overwrite')}/result")
     parts = []
     for fmt in OUTPUT_FORMATS:
         path = result_path(spark, f"result_write_overwrite/{fmt}")
