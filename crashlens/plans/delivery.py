@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.schema import ARCHIVE_MEMBERS, TABLE_SCHEMAS
+from crashlens.sources.archives import accepted_record
 
 KEY = "CRASH_ID"
 
@@ -52,7 +53,7 @@ def daily_delivery_counts(staged: DataFrame) -> DataFrame:
     record rows are summed by one grouped aggregation, no join.
     """
     is_archive = F.col("kind") == "archive"
-    accepted = (F.col("n_fields") == F.col("header_fields")) & F.col("fields")[0].try_cast("bigint").isNotNull()
+    accepted = accepted_record()
     is_unit_record = (F.col("kind") == "record") & (F.col("member") == ARCHIVE_MEMBERS["units"]) & accepted
     rows = staged.where(is_archive | is_unit_record).select(
         utc_date("modificationTime").alias("delivery_date"),

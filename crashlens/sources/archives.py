@@ -35,7 +35,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -360,15 +360,16 @@ def stage_archives(
 # ------------------------------------------------------------ derived views
 
 
-def _accepted(table: str) -> F.Column:
-    key = F.col("fields")[0]
-    return (F.col("n_fields") == F.col("header_fields")) & key.try_cast("bigint").isNotNull()
+def accepted_record() -> Column:
+    """A staged record is accepted when it has as many fields as its header
+    and its ``CRASH_ID`` (the first declared column) is an integer."""
+    return (F.col("n_fields") == F.col("header_fields")) & F.col("fields")[0].try_cast("bigint").isNotNull()
 
 
 def member_records(staged: DataFrame, table: str) -> DataFrame:
     """Record rows of ``table``'s member with an ``accepted`` flag."""
     return staged.where((F.col("kind") == "record") & (F.col("member") == ARCHIVE_MEMBERS[table])).withColumn(
-        "accepted", _accepted(table)
+        "accepted", accepted_record()
     )
 
 
@@ -394,8 +395,7 @@ def rejected_records(staged: DataFrame, tables: Sequence[str] = tuple(ARCHIVE_ME
     """Every rejected record: archive path, member, starting line, raw text."""
     members = [ARCHIVE_MEMBERS[t] for t in tables]
     recs = staged.where((F.col("kind") == "record") & F.col("member").isin(members))
-    accepted = (F.col("n_fields") == F.col("header_fields")) & F.col("fields")[0].try_cast("bigint").isNotNull()
-    return recs.where(~accepted).select("path", "member", "line_number", "line")
+    return recs.where(~accepted_record()).select("path", "member", "line_number", "line")
 
 
 def archive_status(staged: DataFrame) -> DataFrame:
@@ -411,7 +411,7 @@ def load_report(staged: DataFrame) -> DataFrame:
     """Per readable archive and expected member: accepted and rejected record
     counts (0 for an absent member); one row with NULL counts per unreadable
     archive.  Computed by one grouped sum over the staged rows, no join."""
-    accepted = (F.col("n_fields") == F.col("header_fields")) & F.col("fields")[0].try_cast("bigint").isNotNull()
+    accepted = accepted_record()
     is_record = F.col("kind") == "record"
     readable = staged.where(F.col("kind").isin("member", "record")).groupBy("path", "member").agg(
         F.sum(F.when(is_record & accepted, 1).otherwise(0)).cast("bigint").alias("records"),
