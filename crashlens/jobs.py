@@ -22,6 +22,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import blocks as B
 from crashlens.plans import delivery as D
+from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
 from crashlens.plans import variants as V
@@ -305,6 +306,21 @@ def makes_3rd_to_5th_by_difference(spark: SparkSession, data_dir: str) -> DataFr
     return B.makes_3rd_to_5th_by_difference(_tables(spark, data_dir).units)
 
 
+# -------------------------------------------------------------- profiles
+
+
+def licence_detail_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers, endorsements and restrictions per driver licence class."""
+    t = _tables(spark, data_dir)
+    return P.licence_detail_by_class(t.persons, t.endorsements, t.restrictions)
+
+
+def crash_severity_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons and killed persons per make of the vehicle they were in."""
+    t = _tables(spark, data_dir)
+    return P.crash_severity_by_make(t.persons, t.units)
+
+
 # ------------------------------------------------------------ data quality
 
 
@@ -465,6 +481,13 @@ def crash_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, "crash_delivery_merge/units", merged)
 
 
+def delivery_correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered archive: crashes delivered, new ones and corrections."""
+    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "delivery_correction_counts"), ["units"])
+    records = AR.typed_table(staged, "units", with_source=True, with_time=True)
+    return D.delivery_correction_counts(_tables(spark, data_dir).units, records)
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units exported as CSV with a header, read back by header with declared
     types, converted to Parquet; returns the Parquet copy as read again (valid

@@ -41,6 +41,36 @@ def merge_unit_deliveries(units: DataFrame, unit_records: DataFrame) -> DataFram
     return merge_deliveries(units, unit_records, TABLE_SCHEMAS["units"].fieldNames())
 
 
+def delivery_correction_counts(table: DataFrame, records: DataFrame) -> DataFrame:
+    """Per delivered archive: the crashes it delivered, how many of them were
+    new (in neither ``table`` nor an earlier delivery) and how many corrected
+    a crash already known.  Deliveries are ordered by arrival time, then
+    path.  ``records`` are accepted archive records with ``source_path`` and
+    ``modificationTime``.
+
+    Each side is first reduced to distinct (crash, delivery) or crash keys,
+    so a crash repeated across many rows or deliveries never fans out.
+    """
+    delivered = records.select(KEY, "source_path", "modificationTime").distinct()
+    first = delivered.groupBy(KEY).agg(F.min(F.struct("modificationTime", "source_path")).alias("_first"))
+    known = table.select(KEY).distinct().withColumn("_known", F.lit(True))
+    flagged = (
+        delivered.join(first, KEY, "inner")
+        .join(known, KEY, "left")
+        .withColumn(
+            "_new",
+            F.col("_known").isNull()
+            & (F.col("_first.source_path") == F.col("source_path"))
+            & (F.col("_first.modificationTime") == F.col("modificationTime")),
+        )
+    )
+    return flagged.groupBy(F.col("source_path").alias("path"), "modificationTime").agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.count(F.when(F.col("_new"), 1)).alias("new_crashes"),
+        F.count(F.when(~F.col("_new"), 1)).alias("corrected_crashes"),
+    )
+
+
 def utc_date(ts: str) -> F.Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int"))

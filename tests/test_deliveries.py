@@ -137,3 +137,25 @@ def test_delivery_merge(spark, brute, folder):
     merged = jobs.crash_delivery_merge(spark, data_dir(folder))
     assert merged.columns == schema.fieldNames()
     assert rows_of(merged) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivery_correction_counts(spark, brute, folder):
+    known = {r["CRASH_ID"] for r in pq.read_table(f"{data_dir(folder)}/units.parquet", columns=["CRASH_ID"]).to_pylist()}
+    deliveries = []
+    for row, members in brute[folder]:
+        if members is None:
+            continue
+        crashes = {int(v["CRASH_ID"]) for v in members[ARCHIVE_MEMBERS["units"]][0]}
+        if crashes:
+            deliveries.append(((row["modificationTime"], row["path"]), crashes))
+    deliveries.sort(key=lambda d: d[0])
+    seen = set(known)
+    expected = Counter()
+    for (mtime, path), crashes in deliveries:
+        new = len(crashes - seen)
+        # The session time zone is UTC, so Spark returns the arrival time naive.
+        expected[(path, mtime.replace(tzinfo=None), len(crashes), new, len(crashes) - new)] += 1
+        seen |= crashes
+    got = rows_of(jobs.delivery_correction_counts(spark, data_dir(folder)))
+    assert got == expected

@@ -11,6 +11,7 @@ from crashlens import jobs
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import blocks as B
+from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
 from crashlens.plans import variants as V
@@ -78,6 +79,8 @@ CASES = {
     "unit_row_count": (jobs.unit_row_count, B.UNIT_ROW_COUNT_SQL),
     "makes_by_casualties": (jobs.makes_by_casualties, B.MAKES_BY_CASUALTIES_SQL),
     "makes_3rd_to_5th_by_difference": (jobs.makes_3rd_to_5th_by_difference, B.MAKES_3RD_TO_5TH_BY_DIFFERENCE_SQL),
+    "licence_detail_by_class": (jobs.licence_detail_by_class, P.LICENCE_DETAIL_BY_CLASS_SQL),
+    "crash_severity_by_make": (jobs.crash_severity_by_make, P.CRASH_SEVERITY_BY_MAKE_SQL),
 }
 
 # Results that may legitimately be empty on the copy with odd rows.
