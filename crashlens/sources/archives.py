@@ -334,6 +334,25 @@ def parse_chunks(chunks: DataFrame, tables: Sequence[str] = tuple(ARCHIVE_MEMBER
     return spread.mapInArrow(_chunk_parser(members), STAGED_SCHEMA)
 
 
+# Partition column of staged tables: the crash table a record or chunk
+# belongs to, or ``_status`` for archive and member rows.
+PART = "part"
+_STATUS = "_status"
+
+
+def _part() -> Column:
+    by_member = F.lit(None).cast("string")
+    for table, member in ARCHIVE_MEMBERS.items():
+        by_member = F.when(F.col("member") == member, F.lit(table)).otherwise(by_member)
+    return F.when(F.col("kind").isin("record", "chunk"), by_member).otherwise(F.lit(_STATUS))
+
+
+def _write_staged(df: DataFrame, path: str) -> DataFrame:
+    df.withColumn(PART, _part()).write.mode("overwrite").partitionBy(PART).parquet(path)
+    schema = StructType(STAGED_SCHEMA.fields + [StructField(PART, StringType(), True)])
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def stage_archives(
     archives: DataFrame,
     path: str,
@@ -344,16 +363,14 @@ def stage_archives(
     """Unpack once and write the staged records as Parquet under ``path``.
 
     Archives are unzipped once (``path/unpacked``); chunks of large members are
-    then parsed in parallel (``path/split``).  Every table, reject list and
-    report is derived from the written copies, so the Python unpacking runs
-    once per archive and a lost executor re-reads Parquet instead of
-    unzipping again.
+    then parsed in parallel (``path/split``).  Both are partitioned by crash
+    table, so deriving one table reads only its own records.  Every table,
+    reject list and report is derived from the written copies, so the Python
+    unpacking runs once per archive and a lost executor re-reads Parquet
+    instead of unzipping again.
     """
-    spark = archives.sparkSession
-    unpack_archives(archives, tables, split_bytes, chunk_chars).write.mode("overwrite").parquet(f"{path}/unpacked")
-    unpacked = spark.read.schema(STAGED_SCHEMA).parquet(f"{path}/unpacked")
-    parse_chunks(unpacked, tables).write.mode("overwrite").parquet(f"{path}/split")
-    split = spark.read.schema(STAGED_SCHEMA).parquet(f"{path}/split")
+    unpacked = _write_staged(unpack_archives(archives, tables, split_bytes, chunk_chars), f"{path}/unpacked")
+    split = _write_staged(parse_chunks(unpacked.drop(PART), tables), f"{path}/split")
     return unpacked.where(F.col("kind") != "chunk").unionByName(split)
 
 
@@ -367,7 +384,10 @@ def accepted_record() -> Column:
 
 
 def member_records(staged: DataFrame, table: str) -> DataFrame:
-    """Record rows of ``table``'s member with an ``accepted`` flag."""
+    """Record rows of ``table``'s member with an ``accepted`` flag.  On
+    staged tables partitioned by crash table only that partition is read."""
+    if PART in staged.columns:
+        staged = staged.where(F.col(PART) == table)
     return staged.where((F.col("kind") == "record") & (F.col("member") == ARCHIVE_MEMBERS[table])).withColumn(
         "accepted", accepted_record()
     )
@@ -394,12 +414,16 @@ def typed_table(staged: DataFrame, table: str, with_source: bool = True, with_ti
 def rejected_records(staged: DataFrame, tables: Sequence[str] = tuple(ARCHIVE_MEMBERS)) -> DataFrame:
     """Every rejected record: archive path, member, starting line, raw text."""
     members = [ARCHIVE_MEMBERS[t] for t in tables]
+    if PART in staged.columns:
+        staged = staged.where(F.col(PART).isin(list(tables)))
     recs = staged.where((F.col("kind") == "record") & F.col("member").isin(members))
     return recs.where(~accepted_record()).select("path", "member", "line_number", "line")
 
 
 def archive_status(staged: DataFrame) -> DataFrame:
     """One row per archive: path, arrival time, whether it could be read."""
+    if PART in staged.columns:
+        staged = staged.where(F.col(PART) == _STATUS)
     return staged.where(F.col("kind") == "archive").select("path", "modificationTime", "readable")
 
 
