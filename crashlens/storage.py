@@ -5,7 +5,7 @@ Results go under the folder named by the session setting
 ``<spark.checkpoint.dir>/crashlens``, the shared folder the cluster names for
 checkpoints, and failing that under the session's warehouse folder.  Intermediate tables that cut a long lineage (unpacked archive
 records, the six loaded tables of a batch run) go under the checkpoint folder
-too, in a folder unique to the run.  Nothing here ever points at a
+too (or the results folder if none is set), in a folder unique to the run.  Nothing here ever points at a
 machine-local temporary folder.
 """
 
@@ -38,8 +38,8 @@ def result_path(spark: SparkSession, name: str) -> str:
 
 
 def run_scratch(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint folder for this run's intermediates."""
+    """A fresh folder for this run's intermediates: under the checkpoint
+    folder, or under the results folder when no checkpoint folder is set."""
     base = _checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-    return f"{base}/crashlens-runs/{purpose}-{uuid.uuid4().hex}"
+    root = f"{base}/crashlens-runs" if base else f"{output_root(spark)}/runs"
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
