@@ -3,10 +3,11 @@
 Results go under the folder named by the session setting
 ``spark.crashlens.outputDir``.  When that is unset they go under
 ``<spark.checkpoint.dir>/crashlens``, the shared folder the cluster names for
-checkpoints, and failing that under the session's warehouse folder.  Intermediate tables that cut a long lineage (unpacked archive
-records, the six loaded tables of a batch run) go under the checkpoint folder
-too (or the results folder if none is set), in a folder unique to the run.  Nothing here ever points at a
-machine-local temporary folder.
+checkpoints, and failing that under the session's warehouse folder.
+Intermediate tables that cut a long lineage (unpacked archive records, the
+six loaded tables of a batch run) go under the checkpoint folder too (or the
+results folder if none is set), in a folder unique to the run.  Nothing here
+ever points at a machine-local temporary folder.
 """
 
 from __future__ import annotations
