@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,16 +13,14 @@ def top_per_group(
     measure: str,
     rank_name: str = "Rank",
 ) -> DataFrame:
-    """Rows of ``counts`` whose ``measure`` equals the highest in their ``group``.
+    """Rows of ``counts`` whose ``measure`` is the highest in their ``group``,
+    every tied item kept, each with rank 1.  NULL is a group like any other.
 
-    Equivalent to keeping ``rank() == 1`` over a window partitioned by
-    ``group``, but computed as a grouped max joined back on (group, measure):
-    no task ever has to hold a whole group, however many items it has.  NULL
-    groups are matched null-safely, so NULL is a group like any other.  Every
-    tied item is returned with rank 1.
+    Written as ``rank() == 1`` over a window partitioned by ``group``, which
+    Spark plans with a partial ``WindowGroupLimit`` before the shuffle: each
+    task forwards only the rows tied for the top of each group it holds, so
+    neither the shuffle nor the final window ever carries a whole group.
     """
-    best = counts.groupBy(F.col(group).alias("_group")).agg(F.max(measure).alias("_best"))
-    cond = [F.col(group).eqNullSafe(F.col("_group")), F.col(measure) == F.col("_best")]
-    return counts.join(best, cond, "inner").select(
-        group, item, measure, F.lit(1).cast("int").alias(rank_name)
-    )
+    order = Window.partitionBy(group).orderBy(F.col(measure).desc())
+    ranked = counts.select(group, item, measure, F.rank().over(order).alias(rank_name))
+    return ranked.where(F.col(rank_name) == 1)

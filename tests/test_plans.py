@@ -59,3 +59,9 @@ def test_building_a_plan_runs_no_job(spark):
         build(t)
     assert tracker.getJobIdsForGroup("plan-only") == []
     spark.sparkContext.setJobGroup("other", "after plans")
+
+
+def test_top_per_group_limits_before_the_shuffle(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    plan = A.top_ethnicity_per_body_style(t.units, t.persons)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
