@@ -166,3 +166,27 @@ def test_split_members_parse_like_whole_members(spark, scratch):
     assert split.where("kind = 'chunk'").count() == 0
     assert rows_of(split) == rows_of(whole)
     assert rows_of(AR.rejected_records(split)) == rows_of(AR.rejected_records(whole))
+
+
+def test_member_edge_cases(spark):
+    """Header-only and empty members, a byte-order mark, bytes that are not
+    UTF-8 and a CRLF inside a quoted field (all made up for the test)."""
+    t = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    bom_units = "\ufeffCRASH_ID,UNIT_NBR,VEH_MAKE_ID\r\n7,1,\"A\r\nB\"\r\n8,2,OK\r\n"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("Data/Units_use.csv", bom_units.encode("utf-8"))
+        zf.writestr("Data/Charges_use.csv", b"CRASH_ID,UNIT_NBR,PRSN_NBR,CHARGE,CITATION_NBR\n")
+        zf.writestr("Data/Damages_use.csv", b"")
+        zf.writestr("Data/Endorse_use.csv", b"CRASH_ID,UNIT_NBR,DRVR_LIC_ENDORS_ID\n9,1,\xff\xfeX\n")
+    content = buf.getvalue()
+    archives = spark.createDataFrame([("b/edge.zip", t, len(content), content)], ARCHIVES)
+    staged = AR.unpack_archives(archives)
+    units = {(r.CRASH_ID, r.UNIT_NBR, r.VEH_MAKE_ID) for r in AR.typed_table(staged, "units").collect()}
+    assert units == {(7, 1, "A\r\nB"), (8, 2, "OK")}
+    endorsed = [r.DRVR_LIC_ENDORS_ID for r in AR.typed_table(staged, "endorsements").collect()]
+    assert endorsed == ["\ufffd\ufffdX"]
+    report = {(r.member, r.records, r.rejected) for r in AR.load_report(staged).collect()}
+    assert ("Data/Charges_use.csv", 0, 0) in report and ("Data/Damages_use.csv", 0, 0) in report
+    lines = {r.line_number for r in AR.member_records(staged, "units").collect()}
+    assert lines == {2, 4}
