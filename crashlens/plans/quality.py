@@ -79,27 +79,35 @@ def orphan_child_rows(tables: CrashTables) -> DataFrame:
     (same crash and unit number; NULL unit numbers never match) or, for
     damages, no unit row of the same crash.
 
-    Both sides are reduced to one row per key before the join: children are
-    counted per key (a crash repeated a million times becomes one row on the
-    map side) and parent keys are made distinct.  The join then matches
-    counts, and orphan rows are the counts of unmatched keys.
+    The keys of all children are counted together, per (table, key), so a
+    crash repeated a million times is one row after the map side; each
+    parent key set is made distinct once; and one join per key kind matches
+    the counts.  Orphan rows are the counts of unmatched keys.
     """
     marker = F.lit(True).alias("_parent")
+    by_unit = _union(
+        [tables.table(n).select(F.lit(n).alias("table_name"), KEY, "UNIT_NBR") for n in UNIT_CHILDREN]
+    )
+    by_crash = _union([tables.table(n).select(F.lit(n).alias("table_name"), KEY) for n in CRASH_CHILDREN])
     unit_keys = tables.units.select(KEY, "UNIT_NBR").where(F.col("UNIT_NBR").isNotNull()).distinct().select(KEY, "UNIT_NBR", marker)
     crash_keys = tables.units.select(KEY).distinct().select(KEY, marker)
     parts = []
-    for name in UNIT_CHILDREN + CRASH_CHILDREN:
-        keys = [KEY, "UNIT_NBR"] if name in UNIT_CHILDREN else [KEY]
-        parents = unit_keys if name in UNIT_CHILDREN else crash_keys
-        counts = tables.table(name).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    for children, keys, parents in ((by_unit, [KEY, "UNIT_NBR"], unit_keys), (by_crash, [KEY], crash_keys)):
+        counts = children.groupBy("table_name", *keys).agg(F.count(F.lit(1)).alias("_rows"))
         matched = counts.join(parents, keys, "left")
         parts.append(
-            matched.agg(
-                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+            matched.groupBy("table_name").agg(
+                F.sum("_rows").cast("bigint").alias("rows"),
                 F.coalesce(F.sum(F.when(F.col("_parent").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            ).select(F.lit(name).alias("table_name"), "rows", "orphan_rows")
+            )
         )
-    return _union(parts)
+    # Every dependent table gets its row, an empty one included.
+    names = tables.spark.createDataFrame([(n,) for n in UNIT_CHILDREN + CRASH_CHILDREN], "table_name string")
+    return names.join(F.broadcast(_union(parts)), "table_name", "left").select(
+        "table_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
 
 
 def _text_columns_sql() -> str:

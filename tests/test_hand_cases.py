@@ -163,3 +163,25 @@ def test_null_casualty_count_discards_the_row(spark):
          dict(VEH_MAKE_ID="Y", TOT_INJRY_CNT=None, DEATH_CNT=1)],
     )
     assert rows_of(V.top_makes_casualties(units)) == {("X", 2): 1, ("Y", None): 1}
+
+
+def test_orphans_of_empty_and_keyless_children(spark):
+    from crashlens.plans.quality import orphan_child_rows
+    from crashlens.sources.tables import CrashTables
+
+    frames = {
+        "units": table(spark, "units", [dict(CRASH_ID=1, UNIT_NBR=1)]),
+        "persons": table(spark, "persons", [dict(CRASH_ID=1, UNIT_NBR=1), dict(CRASH_ID=1, UNIT_NBR=None), dict(CRASH_ID=2, UNIT_NBR=1)]),
+        "charges": table(spark, "charges", []),
+        "damages": table(spark, "damages", [dict(CRASH_ID=1), dict(CRASH_ID=3)]),
+        "endorsements": table(spark, "endorsements", [dict(CRASH_ID=1, UNIT_NBR=1)] * 2),
+        "restrictions": table(spark, "restrictions", []),
+    }
+    got = rows_of(orphan_child_rows(CrashTables.from_frames(spark, frames)))
+    assert got == {
+        ("persons", 3, 2): 1,
+        ("charges", 0, 0): 1,
+        ("endorsements", 2, 0): 1,
+        ("restrictions", 0, 0): 1,
+        ("damages", 2, 1): 1,
+    }
