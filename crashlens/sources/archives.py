@@ -68,8 +68,9 @@ STAGED_SCHEMA = StructType(
 _BATCH_ROWS = 8192
 _BATCH_CHARS = 32 << 20
 _CHUNK = 1 << 20
-# Errors that mean an archive cannot be read as a zip file.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError, ValueError)
+# Errors that mean an archive cannot be read as a zip file (TypeError: no
+# content at all).
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError, ValueError, TypeError)
 
 
 def _arrow_schema():
@@ -218,8 +219,11 @@ def _chunks(lines: Iterator[str], first_line: int, chunk_chars: int):
 
 
 def _unpack_archive(rows: _Rows, path: str, mtime, content, members: dict[str, list[str]], split_bytes, chunk_chars):
+    """``content`` is the archive's Arrow buffer, read in place (no copy)."""
+    import pyarrow as pa
+
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(pa.BufferReader(content))
         names = set(zf.namelist())
         present = [m for m in members if m in names]
         for m in present:
@@ -258,7 +262,7 @@ def _unpacker(members: dict[str, list[str]], split_bytes, chunk_chars):
             mtimes = batch.column("modificationTime").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                content = contents[i].as_py()
+                content = contents[i].as_buffer()
                 yield from _unpack_archive(rows, path, mtimes[i], content, members, split_bytes, chunk_chars)
                 del content
                 if rows.full():
