@@ -20,8 +20,7 @@ from crashlens import jobs
 from crashlens.schema import IGNORE_CODES
 from crashlens.session import configure
 from crashlens.sources import archives as AR
-from crashlens.sources.sinks import OUTPUT_FORMATS, write_and_reread
-from crashlens.sources.tables import TABLE_NAMES, CrashTables
+from crashlens.sources.sinks import OUTPUT_FORMATS
 from crashlens.storage import OUTPUT_DIR_CONF, result_path, run_scratch
 
 
@@ -43,9 +42,9 @@ def main(argv: list[str] | None = None) -> None:
         archives = AR.read_archives(spark, args.data, fmt="binaryFile")
         run = run_scratch(spark, "crash_analysis_run")
         staged = AR.stage_archives(archives, f"{run}/staged")
-        frames = {t: write_and_reread(AR.typed_table(staged, t, with_source=False), f"{run}/tables/{t}") for t in TABLE_NAMES}
+        tables = jobs.load_staged_tables(staged, run)
         out = result_path(spark, "crash_analysis_run")
-        report = jobs.run_analyses(spark, CrashTables.from_frames(spark, frames), out, codes, args.format, run)
+        report = jobs.run_analyses(spark, tables, out, codes, args.format, run)
     else:
         report = jobs.crash_analysis_run(spark, args.data, codes, args.format)
     report.orderBy("analysis", "label", "detail").show(200, truncate=False)

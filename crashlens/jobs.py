@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -402,6 +403,9 @@ def archive_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- batch run
 
+# Independent Spark jobs a batch run submits at the same time.
+PARALLEL_JOBS = 4
+
 ANALYSES: dict[int, Callable[[CrashTables, Sequence[str]], DataFrame]] = {
     1: lambda t, c: A.male_fatality_crashes(t.persons),
     2: lambda t, c: A.two_wheelers(t.units),
@@ -435,14 +439,21 @@ def run_analyses(
     report is a copy kept in ``run_dir`` (a fresh folder of this run by
     default), which a later run does not replace.
     """
-    written: dict[int, DataFrame] = {}
-    for number, analysis in ANALYSES.items():
+
+    def run_one(number: int) -> DataFrame | None:
         try:
-            result = analysis(tables, codes)
+            result = ANALYSES[number](tables, codes)
             write_result(result, f"{out}/analysis{number}", fmt)
-            written[number] = read_result(spark, f"{out}/analysis{number}", result.schema, fmt)
+            return read_result(spark, f"{out}/analysis{number}", result.schema, fmt)
         except Exception:
             log.exception("analysis %d failed", number)
+            return None
+
+    # The analyses are independent Spark jobs; submitting a few at once lets
+    # the scheduler overlap their stages instead of idling between them.
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        done = dict(zip(ANALYSES, pool.map(run_one, ANALYSES)))
+    written = {n: df for n, df in done.items() if df is not None}
     run_dir = run_dir or run_scratch(spark, "analysis-run")
     report = write_and_reread(R.report_from_results(written), f"{run_dir}/report")
     write_result(report, f"{out}/report", fmt)
@@ -465,10 +476,20 @@ def crash_analysis_run(
     staged = AR.stage_archives(_archives(spark, data_dir), f"{run}/staged")
     write_result(AR.rejected_records(staged), f"{out}/rejected")
     write_result(AR.unreadable_archives(staged), f"{out}/unreadable")
-    frames = {
-        t: write_and_reread(AR.typed_table(staged, t, with_source=False), f"{run}/tables/{t}") for t in TABLE_NAMES
-    }
-    return run_analyses(spark, CrashTables.from_frames(spark, frames), out, codes, fmt, run)
+    return run_analyses(spark, load_staged_tables(staged, run), out, codes, fmt, run)
+
+
+def load_staged_tables(staged: DataFrame, run: str) -> CrashTables:
+    """Write the six typed tables of staged archive records under ``run`` (a
+    few at once) and return them read back, lineage cut."""
+    spark = staged.sparkSession
+
+    def write(t: str) -> DataFrame:
+        return write_and_reread(AR.typed_table(staged, t, with_source=False), f"{run}/tables/{t}")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        frames = dict(zip(TABLE_NAMES, pool.map(write, TABLE_NAMES)))
+    return CrashTables.from_frames(spark, frames)
 
 
 # ------------------------------------------------------- deliveries, I/O
