@@ -360,9 +360,14 @@ def _load_from_archives(spark: SparkSession, data_dir: str, table: str) -> DataF
     archives; return the written table."""
     name = f"archive_{table}_load"
     staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, name), [table])
-    write_result(AR.rejected_records(staged, [table]), result_path(spark, f"{name}/rejected"))
-    write_result(AR.unreadable_archives(staged), result_path(spark, f"{name}/unreadable"))
-    return _written(spark, f"{name}/table", AR.typed_table(staged, table))
+    outputs = [
+        (AR.rejected_records(staged, [table]), f"{name}/rejected"),
+        (AR.unreadable_archives(staged), f"{name}/unreadable"),
+        (AR.typed_table(staged, table), f"{name}/table"),
+    ]
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        list(pool.map(lambda o: write_result(o[0], result_path(spark, o[1])), outputs))
+    return outputs[-1][0]
 
 
 def archive_units_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ appear exactly once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,24 @@ from crashlens.sources.archives import (
 STAGING, REJECTED, UNREADABLE = "_staged", "_rejected", "_unreadable"
 
 
+# Outputs of one micro-batch written at the same time.
+PARALLEL_WRITES = 4
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, out_root: str, tables: Sequence[str]) -> None:
+    """Unpack one micro-batch once, then write its tables, rejected records
+    and unreadable archives into their ``batch_id`` partitions, a few at once."""
     part = f"batch_id={batch_id}"
     staged = stage_archives(batch, f"{out_root}/{STAGING}/{part}", tables)
-    for t in tables:
-        typed_table(staged, t).write.mode("overwrite").parquet(f"{out_root}/{t}/{part}")
-    rejected_records(staged, tables).write.mode("overwrite").parquet(f"{out_root}/{REJECTED}/{part}")
-    unreadable_archives(staged).write.mode("overwrite").parquet(f"{out_root}/{UNREADABLE}/{part}")
+    outputs = [(typed_table(staged, t), f"{out_root}/{t}/{part}") for t in tables]
+    outputs.append((rejected_records(staged, tables), f"{out_root}/{REJECTED}/{part}"))
+    outputs.append((unreadable_archives(staged), f"{out_root}/{UNREADABLE}/{part}"))
+
+    def write(item: tuple[DataFrame, str]) -> None:
+        item[0].write.mode("overwrite").parquet(item[1])
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(write, outputs))
 
 
 def ingest_archives(
