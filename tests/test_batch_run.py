@@ -30,6 +30,7 @@ def test_report_and_results_are_written(spark, scratch):
 
 def test_a_failing_analysis_does_not_stop_the_others(spark, scratch):
     tables = load_tables(spark, data_dir("sf0.01"))
+    # A charges table whose text fails when read, made up for the test.
     broken = F.raise_error(F.lit("unreadable charge text")).cast("string")
     tables._frames["charges"] = tables.charges.withColumn("CHARGE", broken)
     report = jobs.run_analyses(spark, tables, os.path.join(scratch, "batch-failing"))

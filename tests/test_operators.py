@@ -21,6 +21,7 @@ from crashlens.operators import (
 
 
 def _skewed(spark, n, seed, cols):
+    """Made-up rows: 40% on one crash, NULL keys, repeats."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

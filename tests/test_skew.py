@@ -13,8 +13,8 @@ HOT = 42
 
 
 def _sides(spark):
-    # One hot crash with 6,000 identical copies of a row plus 2,000 varied rows;
-    # 1,000 ordinary crashes with one row each.
+    # Made up for the test: one hot crash with 6,000 identical copies of a row
+    # plus 2,000 varied rows, and 1,000 ordinary crashes with one row each.
     big = spark.range(9000).select(
         F.when(F.col("id") < 8000, F.lit(HOT)).otherwise(F.col("id")).alias("CRASH_ID"),
         F.when(F.col("id") < 6000, F.lit("copy")).otherwise(F.concat(F.lit("row"), F.col("id").cast("string"))).alias("x"),
