@@ -21,7 +21,7 @@ from crashlens.schema import IGNORE_CODES
 from crashlens.session import configure
 from crashlens.sources import archives as AR
 from crashlens.sources.sinks import OUTPUT_FORMATS
-from crashlens.storage import OUTPUT_DIR_CONF, result_path, run_scratch
+from crashlens.storage import OUTPUT_DIR_CONF, remove_run_folder, result_path, run_scratch
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -41,10 +41,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.zip_folder:
         archives = AR.read_archives(spark, args.data, fmt="binaryFile")
         run = run_scratch(spark, "crash_analysis_run")
-        staged = AR.stage_archives(archives, f"{run}/staged")
-        tables = jobs.load_staged_tables(staged, run)
+        staged = AR.stage_archives(archives, run)
         out = result_path(spark, "crash_analysis_run")
-        report = jobs.run_analyses(spark, tables, out, codes, args.format, run)
+        tables = jobs.load_staged_tables(staged, f"{out}/tables")
+        report = jobs.run_analyses(spark, tables, out, codes, args.format)
+        remove_run_folder(spark, run)
     else:
         report = jobs.crash_analysis_run(spark, args.data, codes, args.format)
     report.orderBy("analysis", "label", "detail").show(200, truncate=False)

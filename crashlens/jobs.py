@@ -33,7 +33,7 @@ from crashlens.schema import IGNORE_CODES
 from crashlens.sources import archives as AR
 from crashlens.sources.sinks import OUTPUT_FORMATS, read_result, write_and_reread, write_result
 from crashlens.sources.tables import TABLE_NAMES, CrashTables, load_tables, read_table
-from crashlens.storage import output_root, result_path, run_scratch
+from crashlens.storage import output_root, remove_run_folder, result_path, run_scratch
 from crashlens.streaming import aggregates as S
 from crashlens.streaming import ingest as I
 from crashlens.streaming.sources import archive_stream, table_stream
@@ -67,11 +67,16 @@ def _written_small(spark: SparkSession, name: str, df: DataFrame, fmt: str = "pa
     way it runs once, and what is returned stays valid when a later run
     replaces the result folder.
     """
-    kept = write_and_reread(df, f"{run_scratch(spark, name)}/result")
+    kept = _kept(spark, name, df)
     write_result(kept, result_path(spark, name), fmt)
     return kept
 
 
+def _kept(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written once into a folder of this run and read back."""
+    return write_and_reread(df, f"{run_scratch(spark, name)}/result")
+
+
 # ------------------------------------------------------------ the analyses
 
 
@@ -357,17 +362,20 @@ def approx_crashes_by_licence_state(spark: SparkSession, data_dir: str) -> DataF
 def _load_from_archives(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Unpack one table's member of every archive, once, into a staging
     folder; write the typed table, its rejected records and the unreadable
-    archives; return the written table."""
+    archives; drop the staging folder; return the written table."""
     name = f"archive_{table}_load"
-    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, name), [table])
+    run = run_scratch(spark, name)
+    staged = AR.stage_archives(_archives(spark, data_dir), run, [table])
+    typed = AR.typed_table(staged, table)
     outputs = [
         (AR.rejected_records(staged, [table]), f"{name}/rejected"),
         (AR.unreadable_archives(staged), f"{name}/unreadable"),
-        (AR.typed_table(staged, table), f"{name}/table"),
+        (typed, f"{name}/table"),
     ]
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
         list(pool.map(lambda o: write_result(o[0], result_path(spark, o[1])), outputs))
-    return outputs[-1][0]
+    remove_run_folder(spark, run)
+    return read_result(spark, result_path(spark, f"{name}/table"), typed.schema)
 
 
 def archive_units_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,16 +402,24 @@ def archive_restrictions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_from_archives(spark, data_dir, "restrictions")
 
 
+def _from_staged(spark: SparkSession, data_dir: str, name: str, derive, tables=None) -> DataFrame:
+    """A small result derived from archives staged for this run only: kept
+    as its own copy, after which the staging folder is dropped."""
+    run = run_scratch(spark, name)
+    staged = AR.stage_archives(_archives(spark, data_dir), run, *([tables] if tables else []))
+    kept = _kept(spark, name, derive(staged))
+    remove_run_folder(spark, run)
+    return kept
+
+
 def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected records per archive and expected member."""
-    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "archive_load_report"))
-    return AR.load_report(staged)
+    return _from_staged(spark, data_dir, "archive_load_report", AR.load_report)
 
 
 def archive_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record of the expected members, with where it came from."""
-    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "archive_rejected_records"))
-    return AR.rejected_records(staged)
+    return _from_staged(spark, data_dir, "archive_rejected_records", AR.rejected_records)
 
 
 # ------------------------------------------------------------- batch run
@@ -472,25 +488,29 @@ def crash_analysis_run(
     fmt: str = "parquet",
 ) -> DataFrame:
     """The whole batch: unpack the delivered archives into the six crash
-    tables (written as Parquet with their declared types, in a folder of this
-    run), run the ten analyses, write each result and the combined report
-    under the job's result folder, return the report.
+    tables (written as Parquet with their declared types under the job's
+    result folder), run the ten analyses, write each result and the combined
+    report there, return the report.  The staging folder of the unpacked
+    records is dropped at the end.
     """
     out = result_path(spark, "crash_analysis_run")
     run = run_scratch(spark, "crash_analysis_run")
-    staged = AR.stage_archives(_archives(spark, data_dir), f"{run}/staged")
+    staged = AR.stage_archives(_archives(spark, data_dir), run)
     write_result(AR.rejected_records(staged), f"{out}/rejected")
     write_result(AR.unreadable_archives(staged), f"{out}/unreadable")
-    return run_analyses(spark, load_staged_tables(staged, run), out, codes, fmt, run)
+    tables = load_staged_tables(staged, f"{out}/tables")
+    report = run_analyses(spark, tables, out, codes, fmt)
+    remove_run_folder(spark, run)
+    return report
 
 
-def load_staged_tables(staged: DataFrame, run: str) -> CrashTables:
-    """Write the six typed tables of staged archive records under ``run`` (a
-    few at once) and return them read back, lineage cut."""
+def load_staged_tables(staged: DataFrame, folder: str) -> CrashTables:
+    """Write the six typed tables of staged archive records under ``folder``
+    (a few at once) and return them read back, lineage cut."""
     spark = staged.sparkSession
 
     def write(t: str) -> DataFrame:
-        return write_and_reread(AR.typed_table(staged, t, with_source=False), f"{run}/tables/{t}")
+        return write_and_reread(AR.typed_table(staged, t, with_source=False), f"{folder}/{t}")
 
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
         frames = dict(zip(TABLE_NAMES, pool.map(write, TABLE_NAMES)))
@@ -503,17 +523,25 @@ def load_staged_tables(staged: DataFrame, run: str) -> CrashTables:
 def crash_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with each delivered crash replaced by its latest delivery; the
     merged table is written as the new units table of the result folder."""
-    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "crash_delivery_merge"), ["units"])
+    run = run_scratch(spark, "crash_delivery_merge")
+    staged = AR.stage_archives(_archives(spark, data_dir), run, ["units"])
     records = AR.typed_table(staged, "units", with_source=True, with_time=True)
     merged = D.merge_unit_deliveries(_tables(spark, data_dir).units, records)
-    return _written(spark, "crash_delivery_merge/units", merged)
+    path = result_path(spark, "crash_delivery_merge/units")
+    write_result(merged, path)
+    remove_run_folder(spark, run)
+    return read_result(spark, path, merged.schema)
 
 
 def delivery_correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered archive: crashes delivered, new ones and corrections."""
-    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "delivery_correction_counts"), ["units"])
-    records = AR.typed_table(staged, "units", with_source=True, with_time=True)
-    return D.delivery_correction_counts(_tables(spark, data_dir).units, records)
+    units = _tables(spark, data_dir).units
+
+    def derive(staged: DataFrame) -> DataFrame:
+        records = AR.typed_table(staged, "units", with_source=True, with_time=True)
+        return D.delivery_correction_counts(units, records)
+
+    return _from_staged(spark, data_dir, "delivery_correction_counts", derive, ["units"])
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

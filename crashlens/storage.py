@@ -38,9 +38,26 @@ def result_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/results/{name}"
 
 
+# Folders this process created with run_scratch; only these may be removed.
+_MADE: set[str] = set()
+
+
 def run_scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for this run's intermediates: under the checkpoint
     folder, or under the results folder when no checkpoint folder is set."""
     base = _checkpoint_dir(spark)
     root = f"{base}/crashlens-runs" if base else f"{output_root(spark)}/runs"
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{root}/{purpose}-{uuid.uuid4().hex}"
+    _MADE.add(path)
+    return path
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_scratch`` made in this run, once nothing
+    reads it any more.  Any other path is refused."""
+    if path not in _MADE:
+        raise ValueError(f"not a folder made by this run: {path}")
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jvm_path, True)
+    _MADE.discard(path)

@@ -1,7 +1,7 @@
 """Incremental ingest of delivered archives.
 
 Each micro-batch of newly arrived archives is unpacked once into a staging
-folder, then split into the six crash tables, the rejected records and the
+folder of its own (dropped when the batch is written), then split into the six crash tables, the rejected records and the
 unreadable archives.  Every output folder is partitioned by ``batch_id`` and
 a batch overwrites only its own partition, so when Spark replays a batch
 after a stop its output replaces the partial one: each archive's records
@@ -24,8 +24,9 @@ from crashlens.sources.archives import (
     typed_table,
     unreadable_archives,
 )
+from crashlens.storage import remove_run_folder, run_scratch
 
-STAGING, REJECTED, UNREADABLE = "_staged", "_rejected", "_unreadable"
+REJECTED, UNREADABLE = "_rejected", "_unreadable"
 
 
 # Outputs of one micro-batch written at the same time.
@@ -36,7 +37,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_root: str, tables: Sequenc
     """Unpack one micro-batch once, then write its tables, rejected records
     and unreadable archives into their ``batch_id`` partitions, a few at once."""
     part = f"batch_id={batch_id}"
-    staged = stage_archives(batch, f"{out_root}/{STAGING}/{part}", tables)
+    spark = batch.sparkSession
+    run = run_scratch(spark, f"ingest-batch-{batch_id}")
+    staged = stage_archives(batch, run, tables)
     outputs = [(typed_table(staged, t), f"{out_root}/{t}/{part}") for t in tables]
     outputs.append((rejected_records(staged, tables), f"{out_root}/{REJECTED}/{part}"))
     outputs.append((unreadable_archives(staged), f"{out_root}/{UNREADABLE}/{part}"))
@@ -46,6 +49,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_root: str, tables: Sequenc
 
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         list(pool.map(write, outputs))
+    remove_run_folder(spark, run)
 
 
 def ingest_archives(
@@ -76,8 +80,11 @@ def ingested_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
 def counts_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     """Per-day counts of one micro-batch of archives, in its own partition."""
     part = f"batch_id={batch_id}"
-    staged = stage_archives(batch, f"{out_root}/{STAGING}/{part}", ["units"])
+    spark = batch.sparkSession
+    run = run_scratch(spark, f"counts-batch-{batch_id}")
+    staged = stage_archives(batch, run, ["units"])
     daily_delivery_counts(staged).write.mode("overwrite").parquet(f"{out_root}/partial/{part}")
+    remove_run_folder(spark, run)
 
 
 def delivery_counts_stream(archives: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):

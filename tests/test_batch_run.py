@@ -55,3 +55,20 @@ def test_archives_from_a_folder_of_zip_files(spark, scratch):
         AR.unpack_archives(AR.read_archives(spark, f"{data_dir('sf0.01')}/archives.parquet"), ["units"]), "units"
     ).drop("source_path")
     assert rows_of(from_files) == rows_of(from_table)
+
+
+def test_staging_folders_are_dropped_and_nothing_else_is(spark, scratch):
+    import glob
+
+    import pytest
+
+    from crashlens.storage import remove_run_folder
+
+    runs = os.path.join(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"), "crashlens-runs")
+    before = set(glob.glob(os.path.join(runs, "archive_units_load-*")))
+    loaded = jobs.archive_units_load(spark, data_dir("sf0.001"))
+    assert loaded.count() > 0
+    assert set(glob.glob(os.path.join(runs, "archive_units_load-*"))) == before
+    with pytest.raises(ValueError):
+        remove_run_folder(spark, scratch)
+    assert os.path.isdir(scratch)
