@@ -4,12 +4,14 @@ Every function here takes a Spark session and the folder holding the crash
 tables (``<folder>/<table>.parquet``, archives in ``archives.parquet``) and
 returns a DataFrame.  Analyses whose result is a table of record write it to
 their result folder (``storage.result_path``), replacing any earlier output.
-Row-level results are returned as their plan (top-k ties are broken by key,
-so the returned rows are the written rows); small results such as rankings
-and the report are returned as a read of a copy kept in the run's own
-folder.  Either way the returned DataFrame does not depend on files that a
-later run of the same job replaces.  Summaries that are not tables of record
-return a lazy DataFrame without writing.
+Row-level results over the crash tables are returned as their plan (top-k
+ties are broken by key, so the returned rows are the written rows); small
+results such as rankings and reports are returned as a read of a copy kept
+in the run's own folder.  Jobs that unpack archives stage the records in a
+folder of the run, drop it once their outputs are written, and return the
+written table (valid until the same job runs again) or a kept copy.
+Summaries that are not tables of record return a lazy DataFrame without
+writing.
 """
 
 from __future__ import annotations
