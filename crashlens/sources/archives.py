@@ -10,7 +10,7 @@ Arrow batches of at most ``_BATCH_ROWS`` rows.  Everything after tokenizing —
 accepting or rejecting records, typing columns, counting, reporting — is
 ordinary DataFrame work.
 
-The unpacked rows ("staged records") have one of three kinds:
+The unpacked rows ("staged records") have one of four kinds:
 
 * ``archive``: one per input file, with ``readable`` false when the content
   is not a zip archive or an expected member fails its CRC check;
@@ -18,12 +18,16 @@ The unpacked rows ("staged records") have one of three kinds:
 * ``record``: one per CSV record after the header line of an expected member,
   with its 1-based starting ``line_number``, its field count, the header's
   field count and its fields aligned by header name to the table's declared
-  columns (empty fields as NULL).
+  columns (empty fields as NULL);
+* ``chunk``: for a member too large for one task to parse, a piece of its
+  text that ends on a record boundary, with the header's names in
+  ``fields``; ``parse_chunks`` turns chunks into records on other tasks.
 
 A record is accepted when its field count equals the header's and its
 ``CRASH_ID`` field is an integer; a repeated header line or a record cut
 short is rejected.  The raw text of a record is kept only when it might be
-rejected, so accepted records are not carried twice.
+rejected, so accepted records are not carried twice.  ``stage_archives``
+writes the staged records partitioned by crash table.
 """
 
 from __future__ import annotations
