@@ -102,7 +102,9 @@ def orphan_child_rows(tables: CrashTables) -> DataFrame:
             )
         )
     # Every dependent table gets its row, an empty one included.
-    names = tables.spark.createDataFrame([(n,) for n in UNIT_CHILDREN + CRASH_CHILDREN], "table_name string")
+    names = tables.spark.range(1).select(
+        F.explode(F.array(*[F.lit(n) for n in UNIT_CHILDREN + CRASH_CHILDREN])).alias("table_name")
+    )
     return names.join(F.broadcast(_union(parts)), "table_name", "left").select(
         "table_name",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
