@@ -4,14 +4,13 @@ Every function here takes a Spark session and the folder holding the crash
 tables (``<folder>/<table>.parquet``, archives in ``archives.parquet``) and
 returns a DataFrame.  Analyses whose result is a table of record write it to
 their result folder (``storage.result_path``), replacing any earlier output.
-Row-level results over the crash tables are returned as their plan (top-k
-ties are broken by key, so the returned rows are the written rows); small
-results such as rankings and reports are returned as a read of a copy kept
-in the run's own folder.  Jobs that unpack archives stage the records in a
-folder of the run, drop it once their outputs are written, and return the
-written table (valid until the same job runs again) or a kept copy.
-Summaries that are not tables of record return a lazy DataFrame without
-writing.
+Row-level results are returned as their plan over the source tables or
+over archive records staged in a folder of the run (top-k ties are broken by
+key, so the returned rows are the written rows); small results such as
+rankings and reports are returned as a read of a copy kept in the run's own
+folder, and their staging folder is dropped.  A returned DataFrame never
+reads files that a later run of the same job replaces.  Summaries that are
+not tables of record return a lazy DataFrame without writing.
 """
 
 from __future__ import annotations
@@ -363,11 +362,14 @@ def approx_crashes_by_licence_state(spark: SparkSession, data_dir: str) -> DataF
 
 def _load_from_archives(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Unpack one table's member of every archive, once, into a staging
-    folder; write the typed table, its rejected records and the unreadable
-    archives; drop the staging folder; return the written table."""
+    folder of this run; write the typed table, its rejected records and the
+    unreadable archives; return the typed table.
+
+    The returned DataFrame reads the run's staging folder, which a later run
+    never replaces, so the folder is kept.
+    """
     name = f"archive_{table}_load"
-    run = run_scratch(spark, name)
-    staged = AR.stage_archives(_archives(spark, data_dir), run, [table])
+    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, name), [table])
     typed = AR.typed_table(staged, table)
     outputs = [
         (AR.rejected_records(staged, [table]), f"{name}/rejected"),
@@ -376,8 +378,7 @@ def _load_from_archives(spark: SparkSession, data_dir: str, table: str) -> DataF
     ]
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
         list(pool.map(lambda o: write_result(o[0], result_path(spark, o[1])), outputs))
-    remove_run_folder(spark, run)
-    return read_result(spark, result_path(spark, f"{name}/table"), typed.schema)
+    return typed
 
 
 def archive_units_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,14 +526,10 @@ def load_staged_tables(staged: DataFrame, folder: str) -> CrashTables:
 def crash_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with each delivered crash replaced by its latest delivery; the
     merged table is written as the new units table of the result folder."""
-    run = run_scratch(spark, "crash_delivery_merge")
-    staged = AR.stage_archives(_archives(spark, data_dir), run, ["units"])
+    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "crash_delivery_merge"), ["units"])
     records = AR.typed_table(staged, "units", with_source=True, with_time=True)
     merged = D.merge_unit_deliveries(_tables(spark, data_dir).units, records)
-    path = result_path(spark, "crash_delivery_merge/units")
-    write_result(merged, path)
-    remove_run_folder(spark, run)
-    return read_result(spark, path, merged.schema)
+    return _written(spark, "crash_delivery_merge/units", merged)
 
 
 def delivery_correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,13 +545,20 @@ def delivery_correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units exported as CSV with a header, read back by header with declared
-    types, converted to Parquet; returns the Parquet copy as read again (valid
-    until the next run of this job replaces it)."""
+    types, converted to Parquet; returns the Parquet copy as read again.
+
+    The round trip runs in a folder of this run, so the returned table never
+    depends on files a later run replaces; the CSV export and the Parquet
+    copy are then also written to the job's result folder.
+    """
     units = _tables(spark, data_dir).units
-    csv_path = result_path(spark, "csv_round_trip/csv")
-    write_result(units, csv_path, "csv")
-    back = read_table(spark, csv_path, "units", fmt="csv")
-    return write_and_reread(back, result_path(spark, "csv_round_trip/parquet"))
+    run = run_scratch(spark, "csv_round_trip")
+    write_result(units, f"{run}/csv", "csv")
+    back = read_table(spark, f"{run}/csv", "units", fmt="csv")
+    final = write_and_reread(back, f"{run}/parquet")
+    write_result(units, result_path(spark, "csv_round_trip/csv"), "csv")
+    write_result(final, result_path(spark, "csv_round_trip/parquet"))
+    return final
 
 
 def result_write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,11 +567,12 @@ def result_write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     plan = A.top_makes_fatal_no_airbag(t.persons, t.units)
     schema = plan.schema
+    run = run_scratch(spark, "result_write_overwrite")
     # Rank once; every write copies the ranked rows instead of re-ranking.
-    result = write_and_reread(plan, f"{run_scratch(spark, 'result_write_overwrite')}/result")
+    result = write_and_reread(plan, f"{run}/result")
     parts = []
     for fmt in OUTPUT_FORMATS:
-        path = result_path(spark, f"result_write_overwrite/{fmt}")
+        path = f"{run}/{fmt}"
         write_result(result, path, fmt)
         write_result(result, path, fmt)
         back = read_result(spark, path, schema, fmt)

@@ -65,10 +65,26 @@ def test_staging_folders_are_dropped_and_nothing_else_is(spark, scratch):
     from crashlens.storage import remove_run_folder
 
     runs = os.path.join(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"), "crashlens-runs")
-    before = set(glob.glob(os.path.join(runs, "archive_units_load-*")))
-    loaded = jobs.archive_units_load(spark, data_dir("sf0.001"))
-    assert loaded.count() > 0
-    assert set(glob.glob(os.path.join(runs, "archive_units_load-*"))) == before
+    staged_before = set(glob.glob(os.path.join(runs, "*", "unpacked")))
+    report = jobs.archive_load_report(spark, data_dir("sf0.001"))
+    assert report.count() > 0
+    assert set(glob.glob(os.path.join(runs, "*", "unpacked"))) == staged_before
     with pytest.raises(ValueError):
         remove_run_folder(spark, scratch)
     assert os.path.isdir(scratch)
+
+
+def test_returned_results_survive_a_second_run(spark):
+    """A job run twice: the first result still reads, and equals the second."""
+    for job in (
+        jobs.archive_units_load,
+        jobs.archive_load_report,
+        jobs.crash_delivery_merge,
+        jobs.csv_round_trip,
+        jobs.result_write_overwrite,
+        jobs.top_speeding_makes,
+        jobs.crash_analysis_run,
+    ):
+        first = job(spark, data_dir("sf0.001"))
+        second = job(spark, data_dir("sf0.001"))
+        assert rows_of(first) == rows_of(second), job.__name__
