@@ -1,8 +1,8 @@
 """The ten crash analyses.
 
 Each function takes the crash tables it reads and returns a lazy DataFrame;
-nothing is collected or written here.  Rows are counted the way the original
-analyses count them, which is not always what their titles suggest:
+nothing is collected or written here.  Rows are counted by these rules,
+which are not always what the titles suggest:
 
 * joins match on ``CRASH_ID`` only, never on ``UNIT_NBR``, so every vehicle of
   a crash is paired with every person or charge of that crash and repeated
