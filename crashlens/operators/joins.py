@@ -81,10 +81,12 @@ def salted_join(
     min_hot_rows: int = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
     seed: int = 17,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join on ``key`` with the heaviest keys of ``big`` spread out.
+    """Equi-join on ``key`` (``inner`` or ``left``) with the heaviest keys of
+    ``big`` spread out.
 
-    Output equals ``big.join(small, key, "inner")``: ``key`` once, then the
+    Output equals ``big.join(small, key, how)``: ``key`` once, then the
     other columns of ``big``, then those of ``small``.  Rows of a hot key in
     ``big`` get a salt in ``[0, salts)``; rows of that key in ``small`` are
     copied once per salt; all other rows use salt 0.  The salt is drawn right
@@ -100,7 +102,11 @@ def salted_join(
     )
     fan = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     small_s = small.join(hot, key, "left").withColumn("_salt", F.explode(fan)).drop("_hot")
-    return big_s.join(small_s, [key, "_salt"], "inner").drop("_salt")
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    # Every row of big meets exactly one salt copy of its key's small rows, so
+    # a left join keeps unmatched rows of big exactly once as well.
+    return big_s.join(small_s, [key, "_salt"], how).drop("_salt")
 
 
 def bounded_semi_join(df: DataFrame, allowed: DataFrame, column: str, allowed_column: str | None = None) -> DataFrame:

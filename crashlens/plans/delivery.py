@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import salted_join
 from crashlens.schema import ARCHIVE_MEMBERS, TABLE_SCHEMAS
 from crashlens.sources.archives import accepted_record
 
@@ -30,10 +31,14 @@ def merge_deliveries(table: DataFrame, records: DataFrame, columns: list[str]) -
     ``modificationTime``.  Undelivered crashes keep their rows, repeats
     included.  Applying the same deliveries again changes nothing, and the
     order of deliveries does not matter, because only the latest counts.
+    Both joins against the one-row-per-crash ``latest`` are salted, so a crash
+    holding a large share of the table or the deliveries is spread over tasks.
     """
-    latest = latest_delivery(records)
-    chosen = records.join(latest, [KEY, "source_path"], "left_semi").select(*columns)
-    kept = table.join(latest.select(KEY), KEY, "left_anti").select(*columns)
+    latest = latest_delivery(records).select(KEY, F.col("source_path").alias("_latest"))
+    # ``latest`` has one row per crash, so these joins never multiply rows;
+    # salting spreads a crash that holds a large share of all rows.
+    chosen = salted_join(records, latest, KEY).where(F.col("source_path") == F.col("_latest")).select(*columns)
+    kept = salted_join(table, latest, KEY, how="left").where(F.col("_latest").isNull()).select(*columns)
     return kept.unionByName(chosen)
 
 

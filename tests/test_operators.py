@@ -57,11 +57,12 @@ def test_joined_count_of_empty_join_is_zero(spark):
 def test_salted_join_equals_plain_join_when_every_key_is_hot(spark):
     big = _skewed(spark, 200, 4, ["x"])
     small = _skewed(spark, 50, 5, ["y"]).drop("n")
-    plain = big.join(small, "CRASH_ID", "inner")
-    for hot_rows in (1, 10**9):
-        salted = salted_join(big, small, "CRASH_ID", salts=4, min_hot_rows=hot_rows)
-        assert salted.columns == plain.columns
-        assert rows_of(salted) == rows_of(plain)
+    for how in ("inner", "left"):
+        plain = big.join(small, "CRASH_ID", how)
+        for hot_rows in (1, 10**9):
+            salted = salted_join(big, small, "CRASH_ID", salts=4, min_hot_rows=hot_rows, how=how)
+            assert salted.columns == plain.columns
+            assert rows_of(salted) == rows_of(plain)
 
 
 def test_top_per_group_keeps_ties_and_null_groups(spark):
