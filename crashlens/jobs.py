@@ -145,96 +145,127 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_class_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct licence class values, exact text, NULL one of them."""
     return V.licence_class_values(_tables(spark, data_dir).persons)
 
 
 def top_plate_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k commonest plate states that are not integers (NULL is a state)."""
     return A.top_plate_states(_tables(spark, data_dir).units)
 
 
 def top_vehicle_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k commonest colours, NULL and placeholders excluded."""
     return A.top_vehicle_colours(_tables(spark, data_dir).units)
 
 
 def make_casualty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injuries plus deaths per make; NULL and placeholder makes are makes."""
     return A.make_casualty_totals(_tables(spark, data_dir).units)
 
 
 def fatal_no_airbag_make_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full per-make count behind ``top_makes_fatal_no_airbag``."""
     t = _tables(spark, data_dir)
     return V.fatal_no_airbag_make_counts(t.persons, t.units)
 
 
 def two_wheeler_crash_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct crashes with at least one motorcycle unit (0 if none)."""
     return V.two_wheeler_crash_count(_tables(spark, data_dir).units)
 
 
 def insured_severe_crash_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct crashes with a ``NONE`` property entry and an insured unit damaged above level 4 (0 if
+    none)."""
     t = _tables(spark, data_dir)
     return V.insured_severe_crash_count(t.damages, t.units)
 
 
 def hit_and_run_licensed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles (CRASH_ID, UNIT_NBR) whose own licensed driver was charged with hit and run, matched on
+    crash and unit; each vehicle once."""
     t = _tables(spark, data_dir)
     return V.hit_and_run_licensed_units(t.units, t.charges, t.persons)
 
 
 def top_makes_fatal_no_airbag_own_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top makes of the drivers' own vehicles (same crash and unit) where the driver died without the
+    airbag deploying."""
     t = _tables(spark, data_dir)
     return V.top_makes_fatal_no_airbag_own_vehicle(t.persons, t.units)
 
 
 def top_makes_fatal_other_airbag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top makes in crashes where a driver died and the airbag state was present
+    and anything but ``NOT DEPLOYED``; no make is excluded."""
     t = _tables(spark, data_dir)
     return V.top_makes_fatal_other_airbag(t.persons, t.units)
 
 
 def hit_and_run_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge rows whose text contains ``HIT AND RUN`` (case-sensitive)."""
     return A.hit_and_run_charges(_tables(spark, data_dir).charges)
 
 
 def strictly_licensed_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver rows whose licence class is a real class: present and not ``NA``, ``UNKNOWN`` or
+    ``UNLICENSED``."""
     return V.strictly_licensed_drivers(_tables(spark, data_dir).persons)
 
 
 def occupational_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows of any type holding an ``OCCUPATIONAL`` licence."""
     return V.occupational_licences(_tables(spark, data_dir).persons)
 
 
 def strict_hit_and_run_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of (hit-and-run charge, strictly licensed driver, vehicle) combinations sharing a crash,
+    counted per crash and summed."""
     t = _tables(spark, data_dir)
     return V.strict_hit_and_run_count(t.charges, t.persons, t.units)
 
 
 def hit_and_run_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licensed hit-and-run combinations with every column of all three tables; names found in more
+    than one table get the table name as prefix (``units_UNIT_NBR``, ``charges_PRSN_NBR``, ...)."""
     t = _tables(spark, data_dir)
     return V.hit_and_run_detail(t.units, t.charges, t.persons)
 
 
 def fatal_unknown_make_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Killed drivers whose airbag state is present and not ``NOT DEPLOYED``, paired with each vehicle
+    of make ``NA`` in their crash.  ``UNIT_NBR`` of both sides is kept, as ``persons_UNIT_NBR`` and
+    ``units_UNIT_NBR``."""
     t = _tables(spark, data_dir)
     return V.fatal_unknown_make_rows(t.persons, t.units)
 
 
 def top_makes_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five makes by injuries plus deaths, placeholders and NULL included."""
     return V.top_makes_casualties(_tables(spark, data_dir).units)
 
 
 def top_ethnicity_all_body_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ethnicity per body style with NULL and placeholder styles kept."""
     t = _tables(spark, data_dir)
     return V.top_ethnicity_all_body_styles(t.units, t.persons)
 
 
 def top_alcohol_zips_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top alcohol-positive ZIP values with no ZIP excluded, NULL included."""
     return V.top_alcohol_zips_raw(_tables(spark, data_dir).persons)
 
 
 def insured_severe_valid_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``insured_severe_no_property_damage`` excluding only ``NA``, ``NO DAMAGE`` and ``INVALID VALUE``
+    scales, so ``UNKNOWN`` can qualify."""
     t = _tables(spark, data_dir)
     return V.insured_severe_valid_scale(t.damages, t.units)
 
 
 def top_alcohol_zips_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top alcohol-positive ZIPs, excluding only NULL and the text ``NULL``."""
     return V.top_alcohol_zips_present(_tables(spark, data_dir).persons)
 
 
@@ -242,76 +273,98 @@ def top_alcohol_zips_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_crash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crash number of every unit row (a one-column projection)."""
     return B.unit_crash_ids(_tables(spark, data_dir).units)
 
 
 def persons_without_unit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows without their unit and person numbers, as joined in the hit-and-run analysis."""
     return B.persons_without_unit_numbers(_tables(spark, data_dir).persons)
 
 
 def units_with_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit rows with injuries plus deaths added (NULL if either is NULL)."""
     return B.units_with_casualties(_tables(spark, data_dir).units)
 
 
 def alcohol_positive_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows whose alcohol result is exactly ``Positive``."""
     return B.alcohol_positive_persons(_tables(spark, data_dir).persons)
 
 
 def non_female_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows whose gender is present and not ``FEMALE``."""
     return B.non_female_persons(_tables(spark, data_dir).persons)
 
 
 def insured_severe_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insured units with either damage scale above level 4 (text order)."""
     return B.insured_severe_units(_tables(spark, data_dir).units)
 
 
 def licensed_type_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows with a driver or commercial driver licence type."""
     return B.licensed_type_persons(_tables(spark, data_dir).persons)
 
 
 def units_with_known_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit rows whose make is neither NULL nor a placeholder code."""
     return B.units_with_known_make(_tables(spark, data_dir).units)
 
 
 def units_damaged_above_level_4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit rows whose first damage scale sorts after ``DAMAGED 4`` as text."""
     return B.units_damaged_above_level_4(_tables(spark, data_dir).units)
 
 
 def units_with_non_numeric_plate_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit rows whose plate state is not integer text (NULL included)."""
     return B.units_with_non_numeric_plate_state(_tables(spark, data_dir).units)
 
 
 def body_style_ethnicity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (unit, person) pair of a crash with the unit's body style and the person's ethnicity; hot
+    crashes are salted across tasks."""
     t = _tables(spark, data_dir)
     return B.body_style_ethnicity_pairs(t.units, t.persons)
 
 
 def units_in_top_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit rows whose colour is among the k commonest known colours, by a semi join against the
+    broadcast top-k list."""
     return B.units_in_top_colours(_tables(spark, data_dir).units)
 
 
 def person_rows_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows per driver ZIP, NULL one group."""
     return B.person_rows_per_zip(_tables(spark, data_dir).persons)
 
 
 def body_style_ethnicity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(unit, person) pairs of a crash per (body style, ethnicity), counted per crash and multiplied,
+    without building the pairs."""
     t = _tables(spark, data_dir)
     return B.body_style_ethnicity_counts(t.units, t.persons)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of each loaded crash table."""
     return B.table_row_counts(_tables(spark, data_dir))
 
 
 def unit_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of unit rows, as a one-row table."""
     return B.unit_row_count(_tables(spark, data_dir).units)
 
 
 def makes_by_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every make with its casualty total, highest first, NULL totals last."""
     return B.makes_by_casualties(_tables(spark, data_dir).units)
 
 
 def makes_3rd_to_5th_by_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Casualty positions 3 to 5 as the distinct difference of the top five and the top two (NULL equal
+    to NULL)."""
     return B.makes_3rd_to_5th_by_difference(_tables(spark, data_dir).units)
 
 
@@ -334,26 +387,33 @@ def crash_severity_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, text column and distinct value: how many rows hold it."""
     return Q.code_value_counts(_tables(spark, data_dir))
 
 
 def repeated_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: rows, and distinct whole rows (NULL equal to NULL)."""
     return Q.repeated_row_counts(_tables(spark, data_dir))
 
 
 def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dependent table: its rows, and how many have no matching unit (same crash and unit number;
+    NULL unit numbers never match) or, for damages, no unit row of the same crash."""
     return Q.orphan_child_rows(_tables(spark, data_dir))
 
 
 def approx_distinct_crashes_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct crashes per make (HyperLogLog++, within 5%)."""
     return X.approx_distinct_crashes_by_make(_tables(spark, data_dir).units)
 
 
 def approx_top_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k commonest makes by unit rows with their counts."""
     return X.approx_top_makes(_tables(spark, data_dir).units)
 
 
 def approx_crashes_by_licence_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct crashes per driver licence state (within 5%)."""
     return X.approx_crashes_by_licence_state(_tables(spark, data_dir).persons)
 
 
@@ -382,26 +442,32 @@ def _load_from_archives(spark: SparkSession, data_dir: str, table: str) -> DataF
 
 
 def archive_units_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units member of every readable archive as a typed units table."""
     return _load_from_archives(spark, data_dir, "units")
 
 
 def archive_persons_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons member of every readable archive as a typed persons table."""
     return _load_from_archives(spark, data_dir, "persons")
 
 
 def archive_charges_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges member of every readable archive as a typed charges table."""
     return _load_from_archives(spark, data_dir, "charges")
 
 
 def archive_damages_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damages member of every readable archive as a typed damages table."""
     return _load_from_archives(spark, data_dir, "damages")
 
 
 def archive_endorsements_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endorsements member of every readable archive as a typed endorsements table."""
     return _load_from_archives(spark, data_dir, "endorsements")
 
 
 def archive_restrictions_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restrictions member of every readable archive as a typed restrictions table."""
     return _load_from_archives(spark, data_dir, "restrictions")
 
 
