@@ -12,12 +12,15 @@ ever points at a machine-local temporary folder.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.crashlens.outputDir"
 
+log = logging.getLogger("crashlens")
+
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -54,10 +57,16 @@ def run_scratch(spark: SparkSession, purpose: str) -> str:
 
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``run_scratch`` made in this run, once nothing
-    reads it any more.  Any other path is refused."""
+    reads it any more.  Any other path is refused.  Deleting is best effort:
+    where the session offers no file-system access (a remote session) the
+    folder is left and a warning logged, so a finished job never fails here.
+    """
     if path not in _MADE:
         raise ValueError(f"not a folder made by this run: {path}")
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(jvm_path, True)
-    _MADE.discard(path)
+    try:
+        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(jvm_path, True)
+        _MADE.discard(path)
+    except Exception:
+        log.warning("could not remove run folder %s; leaving it", path, exc_info=True)
