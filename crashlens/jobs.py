@@ -613,16 +613,15 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units exported as CSV with a header, read back by header with declared
     types, converted to Parquet; returns the Parquet copy as read again.
 
-    The round trip runs in a folder of this run, so the returned table never
-    depends on files a later run replaces; the CSV export and the Parquet
-    copy are then also written to the job's result folder.
+    The returned table reads a Parquet copy kept in a folder of this run, so
+    it never depends on files a later run replaces; the CSV export and the
+    Parquet copy are written to the job's result folder.
     """
     units = _tables(spark, data_dir).units
-    run = run_scratch(spark, "csv_round_trip")
-    write_result(units, f"{run}/csv", "csv")
-    back = read_table(spark, f"{run}/csv", "units", fmt="csv")
-    final = write_and_reread(back, f"{run}/parquet")
-    write_result(units, result_path(spark, "csv_round_trip/csv"), "csv")
+    csv_path = result_path(spark, "csv_round_trip/csv")
+    write_result(units, csv_path, "csv")
+    back = read_table(spark, csv_path, "units", fmt="csv")
+    final = write_and_reread(back, f"{run_scratch(spark, 'csv_round_trip')}/parquet")
     write_result(final, result_path(spark, "csv_round_trip/parquet"))
     return final
 
