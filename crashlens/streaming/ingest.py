@@ -1,11 +1,11 @@
 """Incremental ingest of delivered archives.
 
 Each micro-batch of newly arrived archives is unpacked once into a staging
-folder of its own (dropped when the batch is written), then split into the six crash tables, the rejected records and the
-unreadable archives.  Every output folder is partitioned by ``batch_id`` and
-a batch overwrites only its own partition, so when Spark replays a batch
-after a stop its output replaces the partial one: each archive's records
-appear exactly once.
+folder of its own (dropped when the batch is written), then split into the
+six crash tables, the rejected records and the unreadable archives.  Every
+output folder is partitioned by ``batch_id`` and a batch overwrites only its
+own partition, so when Spark replays a batch after a stop its output replaces
+the partial one: each archive's records appear exactly once.
 """
 
 from __future__ import annotations
