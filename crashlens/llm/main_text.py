@@ -4,8 +4,8 @@ A page is read as a sequence of words and tags.  Words score positive and tags
 negative: little for tags that labelled pages have inside their articles, much
 for those found mostly outside.  One linear scan finds the contiguous region
 with the highest sum; its text is the result.  Elements that never belong to an
-article (menus, forms, adverts, reader comments and the like) count as one
-costly tag each, and their text is left out wherever they stand.
+article (menus, forms, adverts, reader comments and the like) are left out
+wherever they stand, and count as one cheap tag each.
 """
 
 from __future__ import annotations
@@ -123,7 +123,7 @@ def best_region(page: str, weights: dict[str, float]) -> str:
         else:
             if tag not in _INLINE:
                 pieces.append(" ")
-            score -= MOST if tag == "-" else weights.get(tag, 1.0)
+            score -= LEAST if tag == "-" else weights.get(tag, 1.0)
             if score <= 0:
                 score, start = 0.0, len(pieces)
     return " ".join(html.unescape("".join(pieces[slice(*region)])).split())
