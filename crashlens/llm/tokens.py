@@ -21,7 +21,7 @@ from crashlens.llm.words import sums_by_text
 _CUT = re.compile(r" (?=\S)")
 _UNEVEN = re.compile(r" (?:\s|\Z)")
 _PROBE = "It's a  cut, of\n 12 345 parts \t <b>x</b> déjà -- vu. "
-MOST_PARTS = 1_000_000
+MOST_PARTS = 1_500_000
 
 
 class _Parts(dict):
