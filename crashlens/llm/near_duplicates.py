@@ -9,9 +9,9 @@ compared by an alignment within the band that the required similarity leaves.
 
 Copies of a text are represented by one of them.  Among documents that agree,
 each is first compared with one pivot per round; what a pivot has united needs no
-further comparison.  Documents still apart after the last round are compared in
-full, so no link between groups is missed and large groups cost no more than a
-few comparisons per member.
+further comparison.  Where documents that agree are still apart after the last
+round, all their pairs from different groups are compared, in blocks of bounded
+size, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ PHRASE_WORDS = 5
 SAMPLES, SAMPLE_SIZE = 16, 3
 _MULTIPLIERS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _LARGE = 1 << 17
+_BLOCK = 512
 
 
 def labelled_phrases(hashes: np.ndarray) -> np.ndarray:
@@ -114,6 +115,49 @@ def _comparer(least: float):
     return compare
 
 
+def _uniter(least: float):
+    def unite(cell: pa.Table) -> pa.Table:
+        """Links between groups among the documents of one or two blocks."""
+        cell = cell.sort_by("doc_id")
+        bucket, across = cell["bucket"][0].as_py(), cell["low"][0].as_py() != cell["high"][0].as_py()
+        doc_ids, block, group = (cell[x].to_pylist() for x in ("doc_id", "block", "group"))
+        samples = np.array(cell["samples"].to_pylist(), np.int64)
+        phrases = [np.frombuffer(x, "<u4") for x in cell["phrases"].to_pylist()]
+        parent = {x: x for x in group}
+
+        def root(x: int) -> int:
+            while parent[x] != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        links, block = [], np.array(block)
+        for x in range(len(doc_ids)):
+            same = samples[x + 1 :] == samples[x]
+            # A pair that agrees on several samples is compared for the first of them.
+            wanted = samples[x][same.argmax(axis=1)] == bucket if len(same) else np.empty(0, bool)
+            if across:
+                wanted &= block[x + 1 :] != block[x]
+            for y in (np.flatnonzero(wanted) + x + 1).tolist():
+                a, b = root(group[x]), root(group[y])
+                if a != b and aligned_similarity(phrases[x], phrases[y], least):
+                    parent[a] = b
+                    links.append((doc_ids[x], doc_ids[y]))
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return unite
+
+
+def _links_left(held: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Links between different groups within the same bucket."""
+    split = held.groupBy("bucket").agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
+    split = split.where("least < most").select("bucket", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"))
+    rows = held.join(split, "bucket").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    rows = rows.select("bucket", F.col("b").alias("doc_id"), "group", "block", other)
+    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    return rows.join(sketches, "doc_id").groupBy("bucket", "low", "high").applyInArrow(_uniter(similarity), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8, rounds: int = 3) -> DataFrame:
     """``doc_id, class_id``: documents that equal or nearly equal each other,
     directly or through others, share a class named by its smallest ``doc_id``.
@@ -146,20 +190,19 @@ def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8, round
         if labels is not None:
             held = held.drop("group").join(labels.select(F.col("node").alias("b"), F.col("component").alias("group")), "b", "left")
             held = held.withColumn("group", F.coalesce("group", "b"))
-        if turn < rounds:
+        if turn == rounds:
+            found = _links_left(held, sketches, similarity)
+        else:
             # First the oldest document, as copies are closer to it than to each
             # other; then another one in each bucket.
             order = F.xxhash64("b", "bucket", F.lit(turn)) if turn else F.col("b")
             pivot = F.min(F.struct(order.alias("order"), F.col("b").alias("a"), F.col("group").alias("other")))
-            others = held.groupBy("bucket").agg(pivot.alias("pivot")).select("bucket", "pivot.a", "pivot.other")
-        else:
-            split = held.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-            held = held.join(split.select("bucket"), "bucket", "left_semi")
-            others = held.select("bucket", F.col("b").alias("a"), F.col("group").alias("other"))
-        pairs = held.join(others, "bucket").where("group <> other" + (" and a < b" if turn == rounds else ""))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = pairs.join(phrases.toDF("a", "x"), "a").join(phrases.toDF("b", "y"), "b").select("a", "b", "x", "y")
-        found = written(pairs.mapInArrow(_comparer(similarity), "a bigint, b bigint"), f"links-{turn}")
+            pivots = held.groupBy("bucket").agg(pivot.alias("pivot")).select("bucket", "pivot.a", "pivot.other")
+            pairs = held.join(pivots, "bucket").where("group <> other")
+            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            pairs = pairs.join(phrases.toDF("a", "x"), "a").join(phrases.toDF("b", "y"), "b").select("a", "b", "x", "y")
+            found = pairs.mapInArrow(_comparer(similarity), "a bigint, b bigint")
+        found = written(found, f"links-{turn}")
         links = found if links is None else links.union(found)
         labels = connected_components(links, f"{folder}/components-{turn}")
 
