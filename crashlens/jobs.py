@@ -656,7 +656,7 @@ FILES_PER_BATCH = 64
 
 # Bumped whenever a stream's state or output layout changes, so a new version
 # never resumes from a checkpoint written by an older one.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
 def _stream_home(spark: SparkSession, name: str, source: str) -> str:
@@ -669,7 +669,7 @@ def streaming_make_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running casualty totals per make over units files arriving in the
     folder; processes what has arrived, resuming from its checkpoint."""
     home = _stream_home(spark, "make_casualties", data_dir)
-    units = table_stream(spark, data_dir, "units", glob="units*.parquet", files_per_batch=FILES_PER_BATCH)
+    units = table_stream(spark, f"{data_dir}/units*.parquet", "units", files_per_batch=FILES_PER_BATCH)
     S.run_complete(S.running_make_casualties(units), f"{home}/table", f"{home}/checkpoint")
     return read_result(spark, f"{home}/table", A.make_casualty_totals(_tables(spark, data_dir).units).schema)
 
@@ -677,7 +677,7 @@ def streaming_make_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_alcohol_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running alcohol-positive counts per ZIP over arriving persons files."""
     home = _stream_home(spark, "alcohol_zip_counts", data_dir)
-    persons = table_stream(spark, data_dir, "persons", glob="persons*.parquet", files_per_batch=FILES_PER_BATCH)
+    persons = table_stream(spark, f"{data_dir}/persons*.parquet", "persons", files_per_batch=FILES_PER_BATCH)
     aggregate = S.running_alcohol_zip_counts(persons)
     S.run_complete(aggregate, f"{home}/table", f"{home}/checkpoint")
     return read_result(spark, f"{home}/table", S.running_alcohol_zip_counts(_tables(spark, data_dir).persons).schema)
@@ -687,7 +687,7 @@ def archive_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest archive listings arriving in the folder into the six tables,
     each archive once, resuming after a stop; returns the units table."""
     home = _stream_home(spark, "archive_ingest", data_dir)
-    stream = archive_stream(spark, data_dir, glob="archives*.parquet", fmt="parquet", files_per_batch=FILES_PER_BATCH)
+    stream = archive_stream(spark, f"{data_dir}/archives*.parquet", fmt="parquet", files_per_batch=FILES_PER_BATCH)
     I.ingest_archives(stream, f"{home}/tables", f"{home}/checkpoint")
     return I.ingested_table(spark, f"{home}/tables", "units")
 
@@ -696,6 +696,6 @@ def delivery_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives, unreadable archives and unit records per UTC arrival day,
     kept up to date over the archive stream."""
     home = _stream_home(spark, "delivery_daily_counts", data_dir)
-    stream = archive_stream(spark, data_dir, glob="archives*.parquet", fmt="parquet", files_per_batch=FILES_PER_BATCH)
+    stream = archive_stream(spark, f"{data_dir}/archives*.parquet", fmt="parquet", files_per_batch=FILES_PER_BATCH)
     I.delivery_counts_stream(stream, f"{home}/counts", f"{home}/checkpoint")
     return I.delivery_counts(spark, f"{home}/counts")

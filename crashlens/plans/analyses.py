@@ -306,19 +306,13 @@ def insured_severe_no_property_damage(
     """Pairs of a ``NONE`` damage entry and an insured, severely damaged unit
     of the same crash; repeats multiply, so this is not a count of crashes.
 
-    The damage side carries only the constant ``NONE``, so it is counted per
-    crash and each qualifying unit row is repeated that many times: no join
-    ever holds the pairs of a hot crash.
+    The filtered entries are joined as they are: with no aggregate between the
+    shuffle and the join, adaptive execution splits a crash with many units.
     """
-    entries = no_property_damage(damages).groupBy(KEY).agg(F.count(F.lit(1)).alias("_entries"))
+    entries = no_property_damage(damages).select(KEY)
     severe = insured_severe_units(units, excluded).join(entries, KEY, "inner")
     unit_cols = [c for c in TABLE_SCHEMAS["units"].fieldNames() if c != KEY]
-    return severe.select(
-        KEY,
-        F.lit(NO_PROPERTY_DAMAGE).alias("DAMAGED_PROPERTY"),
-        *unit_cols,
-        F.explode(F.sequence(F.lit(1), F.col("_entries"))).alias("_copy"),
-    ).drop("_copy")
+    return severe.select(KEY, F.lit(NO_PROPERTY_DAMAGE).alias("DAMAGED_PROPERTY"), *unit_cols)
 
 
 def _insured_severe_sql(excluded_sql: str) -> str:

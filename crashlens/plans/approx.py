@@ -1,10 +1,10 @@
 """Approximate summaries with stated error bounds.
 
-Distinct crashes per make or licence state use Spark's HyperLogLog++
-``approx_count_distinct``: each task keeps a fixed-size sketch per group and
-only sketches cross the shuffle, instead of every distinct (group, crash)
-pair.  With a relative standard deviation of 1% the 5% bound is five
-standard deviations away, and small groups are counted nearly exactly.
+Distinct crashes per make or licence state use HyperLogLog sketches: each task
+keeps one sketch per group and only sketches cross the shuffle, instead of every
+distinct (group, crash) pair.  With 2**14 registers the standard error is below
+1%, and a sketch of few crashes lists them, so small groups are counted exactly
+or nearly so.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from crashlens.operators.topk import top_k
 
 KEY = "CRASH_ID"
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 
 
-def approx_distinct_crashes(df: DataFrame, group: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_crashes(df: DataFrame, group: str, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct crashes per value of ``group`` (NULL is a group)."""
-    return df.groupBy(group).agg(F.approx_count_distinct(KEY, rsd).cast("double").alias("approx_crashes"))
+    return df.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(KEY, bits)).cast("double").alias("approx_crashes"))
 
 
 def approx_distinct_crashes_by_make(units: DataFrame) -> DataFrame:

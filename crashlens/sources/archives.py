@@ -4,24 +4,25 @@ Deliveries arrive as zip files, each holding one CSV member per crash table
 (``Data/Units_use.csv`` and so on), listed one row per file the way Spark's
 ``binaryFile`` source reads them: ``path``, ``modificationTime``, ``length``,
 ``content``.  Spark has no zip codec, so unpacking is the one step done in
-Python: ``mapInArrow`` runs ``_unpack`` on the executors, one archive at a
-time, streaming each member through Python's C ``csv`` tokenizer and emitting
-Arrow batches of at most ``_BATCH_ROWS`` rows.  Everything after tokenizing —
-accepting or rejecting records, typing columns, counting, reporting — is
-ordinary DataFrame work.
+Python: ``mapInArrow`` unzips the members on the executors and cuts their text
+into pieces that end where a record ends.  The pieces are spread over tasks and
+parsed there with Python's C ``csv`` tokenizer, so one large member does not keep
+one task busy.  Everything after that (accepting or rejecting records, typing
+columns, counting, reporting) is ordinary DataFrame work.
 
-The unpacked rows ("staged records") have one of four kinds:
+The unpacked rows ("staged records") have one of three kinds:
 
 * ``archive``: one per input file, with ``readable`` false when the content
-  is not a zip archive or an expected member fails its CRC check;
-* ``member``: one per expected member of a readable archive, present or not;
+  does not open as a zip archive;
+* ``member``: one per expected member of a readable archive, present or not,
+  with ``readable`` false when it is there but cannot be decompressed;
 * ``record``: one per CSV record after the header line of an expected member,
   with its 1-based starting ``line_number``, its field count, the header's
   field count and its fields aligned by header name to the table's declared
-  columns (empty fields as NULL);
-* ``chunk``: for a member too large for one task to parse, a piece of its
-  text that ends on a record boundary, with the header's names in
-  ``fields``; ``parse_chunks`` turns chunks into records on other tasks.
+  columns (empty fields as NULL).
+
+On their way they include a fourth, ``piece``: text of a member that starts at
+``line_number``, with the header's names in ``fields``.
 
 A record is accepted when its field count equals the header's and its
 ``CRASH_ID`` field is an integer; a repeated header line or a record cut
@@ -34,6 +35,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import sys
 import zipfile
 import zlib
@@ -72,6 +74,7 @@ STAGED_SCHEMA = StructType(
 _BATCH_ROWS = 8192
 _BATCH_CHARS = 32 << 20
 _CHUNK = 1 << 20
+_LONGEST_FIELD = 2**31 - 1
 # Errors that mean an archive cannot be read as a zip file (TypeError: no
 # content at all).
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError, ValueError, TypeError)
@@ -134,132 +137,126 @@ def _plain_integer(text: str) -> bool:
     return 0 < len(text) <= 18 and text.isascii() and text.isdigit()
 
 
-def _member_intact(zf: zipfile.ZipFile, name: str) -> None:
-    """Read a member to its end so a corrupt one fails its CRC check."""
-    with zf.open(name) as raw:
-        while raw.read(_CHUNK):
-            pass
+def _member_intact(zf: zipfile.ZipFile, name: str) -> bool:
+    """Read a member to its end, so that a corrupt one fails its CRC check."""
+    try:
+        with zf.open(name) as raw:
+            while raw.read(_CHUNK):
+                pass
+    except _UNREADABLE:
+        return False
+    return True
 
 
 def _strip_line_end(text: str) -> str:
-    if text.endswith("\r\n"):
-        return text[:-2]
-    if text.endswith(("\n", "\r")):
-        return text[:-1]
-    return text
+    return text[:-2] if text.endswith("\r\n") else text.removesuffix("\n")
 
 
-def _read_header(lines: Iterator[str]) -> tuple[list[str] | None, int]:
-    """The header's field names and the number of physical lines it used."""
-    consumed: list[str] = []
+def _fields(text: str) -> list[str]:
+    """The fields of one record's text.
 
-    def tracked():
-        for ln in lines:
-            consumed.append(ln)
-            yield ln
+    A carriage return ends a line only before a line feed.  The tokenizer takes
+    it for a line end everywhere, so others are replaced while it runs.
+    """
+    text = _strip_line_end(text)
+    if "\r" not in text:
+        return next(csv.reader(io.StringIO(text, newline="\n")), [])
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    lines = io.StringIO(text.replace("\r", stand_in), newline="\n")
+    return [x.replace(stand_in, "\r") for x in next(csv.reader(lines), [])]
 
-    header = next(csv.reader(tracked()), None)
-    if header and header[0].startswith("\ufeff"):
-        header[0] = header[0][1:]
-    return header, len(consumed)
 
+def _record_texts(lines: Iterator[str]) -> Iterator[tuple[int, str]]:
+    """The text of each record and how many lines it has.
+
+    A line without a quote is a record.  Where a quoted field may run on, the
+    tokenizer says how many lines belong to the record.
+    """
+    taken: list[str] = []
+
+    def tracked() -> Iterator[str]:
+        for line in lines:
+            taken.append(line)
+            # Only line feeds matter here; a carriage return would stop the tokenizer.
+            yield line.replace("\r", " ")
 
-def _parse(lines: Iterator[str], header: list[str], first_line: int, columns: Sequence[str]):
+    for line in lines:
+        if '"' in line:
+            taken.append(line)
+            next(csv.reader(itertools.chain([line.replace("\r", " ")], tracked())), None)
+            yield len(taken), "".join(taken)
+            taken.clear()
+        else:
+            yield 1, line
+
+
+def _parse(text: str, header: list[str], first_line: int, columns: Sequence[str]):
     """Yield (line_number, raw text or None, n_fields, header_fields, aligned
-    fields) for the records in ``lines``, the first starting at ``first_line``."""
+    fields) for the records in ``text``, the first starting at ``first_line``."""
     index: dict[str, int] = {}
     for i, h in enumerate(header):
         index.setdefault(h, i)
     positions = [index.get(c) for c in columns]
     key_pos = index.get(columns[0])
     width = len(header)
-    consumed: list[str] = []
-
-    def tracked():
-        for ln in lines:
-            consumed.append(ln)
-            yield ln
-
     line_no = first_line
-    for fields in csv.reader(tracked()):
-        start = line_no
-        line_no += len(consumed)
-        raw_text = "".join(consumed)
-        consumed.clear()
+    for n_lines, record in _record_texts(io.StringIO(text, newline="\n")):
+        start, line_no = line_no, line_no + n_lines
+        fields = _fields(record)
         if not fields:
             continue
         n = len(fields)
         key = fields[key_pos] if key_pos is not None and key_pos < n else ""
         doubtful = n != width or not _plain_integer(key)
         aligned = [(fields[p] or None) if p is not None and p < n else None for p in positions]
-        yield start, _strip_line_end(raw_text) if doubtful else None, n, width, aligned
-
-
-def _member_lines(zf: zipfile.ZipFile, name: str):
-    raw = zf.open(name)
-    return raw, io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-
-
-def _chunks(lines: Iterator[str], first_line: int, chunk_chars: int):
-    """Cut the record lines of a member into pieces of about ``chunk_chars``
-    characters that end on record boundaries: a line end outside double
-    quotes, tracked by the parity of quote characters (a doubled quote inside
-    a field counts twice and leaves it unchanged)."""
-    buf: list[str] = []
-    size = 0
-    start = line_no = first_line
-    inside = False
-    for ln in lines:
-        buf.append(ln)
-        size += len(ln)
-        line_no += 1
-        if ln.count('"') & 1:
-            inside = not inside
-        if size >= chunk_chars and not inside:
-            yield start, "".join(buf)
-            buf, size, start = [], 0, line_no
-    if buf:
-        yield start, "".join(buf)
-
-
-def _unpack_archive(rows: _Rows, path: str, mtime, content, members: dict[str, list[str]], split_bytes, chunk_chars):
+        yield start, _strip_line_end(record) if doubtful else None, n, width, aligned
+
+
+def _pieces(records: Iterator[tuple[int, str]], first_line: int, piece_chars: int) -> Iterator[tuple[int, str]]:
+    """Whole records joined to pieces of about ``piece_chars`` characters, each
+    with the line it starts at."""
+    held: list[str] = []
+    size, start, line_no = 0, first_line, first_line
+    for n_lines, record in records:
+        held.append(record)
+        size += len(record)
+        line_no += n_lines
+        if size >= piece_chars:
+            yield start, "".join(held)
+            held, size, start = [], 0, line_no
+    if held:
+        yield start, "".join(held)
+
+
+def _unpack_archive(rows: _Rows, path: str, mtime, content, members: Sequence[str], piece_chars: int):
     """``content`` is the archive's Arrow buffer, read in place (no copy)."""
     import pyarrow as pa
 
     try:
         zf = zipfile.ZipFile(pa.BufferReader(content))
         names = set(zf.namelist())
-        present = [m for m in members if m in names]
-        for m in present:
-            _member_intact(zf, m)
     except _UNREADABLE:
         rows.add(path, mtime, "archive", None, False, None, None, None, None, None)
         return
     rows.add(path, mtime, "archive", None, True, None, None, None, None, None)
     for m in members:
-        rows.add(path, mtime, "member", m, True, None, None, None, None, None)
-    for m in present:
-        raw, text = _member_lines(zf, m)
-        with raw:
-            header, used = _read_header(text)
-            if header is None:
-                continue
-            if split_bytes is not None and zf.getinfo(m).file_size > split_bytes:
-                for start, piece in _chunks(text, used + 1, chunk_chars):
-                    rows.add(path, mtime, "chunk", m, True, start, piece, None, len(header), header)
-                    if rows.full():
-                        yield rows.flush()
-                continue
-            for start, raw_text, n, width, aligned in _parse(text, header, used + 1, members[m]):
-                rows.add(path, mtime, "record", m, True, start, raw_text, n, width, aligned)
+        intact = m not in names or _member_intact(zf, m)
+        rows.add(path, mtime, "member", m, intact, None, None, None, None, None)
+        if m not in names or not intact:
+            continue
+        with io.TextIOWrapper(zf.open(m), encoding="utf-8-sig", errors="replace", newline="\n") as lines:
+            records = _record_texts(lines)
+            used, head = next(records, (0, ""))
+            header = _fields(head)
+            for start, piece in _pieces(records, used + 1, piece_chars) if header else ():
+                rows.add(path, mtime, "piece", m, True, start, piece, None, len(header), header)
                 if rows.full():
                     yield rows.flush()
 
 
-def _unpacker(members: dict[str, list[str]], split_bytes, chunk_chars):
-    csv.field_size_limit(2**31 - 1)
-
+def _unpacker(members: Sequence[str], piece_chars: int):
     def unpack(batches: Iterator) -> Iterator:
+        csv.field_size_limit(_LONGEST_FIELD)
         rows = _Rows()
         for batch in batches:
             paths = batch.column("path").to_pylist()
@@ -267,7 +264,7 @@ def _unpacker(members: dict[str, list[str]], split_bytes, chunk_chars):
             contents = batch.column("content")
             for i, path in enumerate(paths):
                 content = contents[i].as_buffer()
-                yield from _unpack_archive(rows, path, mtimes[i], content, members, split_bytes, chunk_chars)
+                yield from _unpack_archive(rows, path, mtimes[i], content, members, piece_chars)
                 del content
                 if rows.full():
                     yield rows.flush()
@@ -277,18 +274,20 @@ def _unpacker(members: dict[str, list[str]], split_bytes, chunk_chars):
     return unpack
 
 
-def _chunk_parser(members: dict[str, list[str]]):
-    csv.field_size_limit(2**31 - 1)
+def _piece_parser(members: dict[str, list[str]]):
+    """Turn pieces into records; other rows pass through."""
 
     def parse(batches: Iterator) -> Iterator:
+        csv.field_size_limit(_LONGEST_FIELD)
         rows = _Rows()
         for batch in batches:
-            cols = {n: batch.column(n).to_pylist() for n in ("path", "modificationTime", "member", "line_number", "line", "fields")}
-            for i, path in enumerate(cols["path"]):
-                member, header = cols["member"][i], cols["fields"][i]
-                lines = io.StringIO(cols["line"][i], newline="")
-                for start, raw_text, n, width, aligned in _parse(lines, header, cols["line_number"][i], members[member]):
-                    rows.add(path, cols["modificationTime"][i], "record", member, True, start, raw_text, n, width, aligned)
+            for row in zip(*(batch.column(n).to_pylist() for n in _Rows.NAMES), strict=True):
+                path, mtime, kind, member, _, line_number, text, _, _, header = row
+                if kind != "piece":
+                    rows.add(*row)
+                    continue
+                for start, raw_text, n, width, aligned in _parse(text, header, line_number, members[member]):
+                    rows.add(path, mtime, "record", member, True, start, raw_text, n, width, aligned)
                     if rows.full():
                         yield rows.flush()
         if len(rows):
@@ -305,44 +304,25 @@ def _members(tables: Sequence[str]) -> dict[str, list[str]]:
     return {ARCHIVE_MEMBERS[t]: TABLE_SCHEMAS[t].fieldNames() for t in tables}
 
 
-# Members larger than this (uncompressed) are cut into pieces of about
-# CHUNK_CHARS characters that are parsed in parallel by other tasks.
-SPLIT_BYTES = 64 << 20
-CHUNK_CHARS = 8 << 20
+PIECE_CHARS = 4 << 20
 
 
 def unpack_archives(
-    archives: DataFrame,
-    tables: Sequence[str] = tuple(ARCHIVE_MEMBERS),
-    split_bytes: int | None = None,
-    chunk_chars: int = CHUNK_CHARS,
+    archives: DataFrame, tables: Sequence[str] = tuple(ARCHIVE_MEMBERS), piece_chars: int = PIECE_CHARS
 ) -> DataFrame:
     """Staged records of the members feeding ``tables`` (see module docstring).
 
-    Runs on the executors, one task per input partition; a partition holds at
-    most ``spark.sql.files.maxPartitionBytes`` of archives (one archive if it
-    is bigger), and Arrow batches are capped by bytes, which bounds a task's
-    memory.  With ``split_bytes`` set, members larger than that are emitted as
-    ``chunk`` rows (record-aligned text) instead of records; ``parse_chunks``
-    turns them into records.
+    A partition of the unzipping step holds at most
+    ``spark.sql.files.maxPartitionBytes`` of archives (one archive if it is
+    bigger), and Arrow batches are capped by bytes, which bounds a task's memory.
     """
     members = _members(tables)
     source = archives.select("path", "modificationTime", "content")
-    return source.mapInArrow(_unpacker(members, split_bytes, chunk_chars), STAGED_SCHEMA)
-
-
-def parse_chunks(chunks: DataFrame, tables: Sequence[str] = tuple(ARCHIVE_MEMBERS)) -> DataFrame:
-    """Records of ``chunk`` rows, parsed after spreading the chunks over tasks.
-
-    A member holding a large share of all records is thereby parsed by many
-    tasks instead of the one that unzipped it.
-    """
-    members = _members(tables)
-    spread = chunks.where(F.col("kind") == "chunk").repartition(F.col("path"), F.col("member"), F.col("line_number"))
-    return spread.mapInArrow(_chunk_parser(members), STAGED_SCHEMA)
+    pieces = source.mapInArrow(_unpacker(list(members), piece_chars), STAGED_SCHEMA)
+    return pieces.repartition("path", "member", "line_number").mapInArrow(_piece_parser(members), STAGED_SCHEMA)
 
 
-# Partition column of staged tables: the crash table a record or chunk
+# Partition column of staged tables: the crash table a record
 # belongs to, or ``_status`` for archive and member rows.
 PART = "part"
 _STATUS = "_status"
@@ -352,34 +332,23 @@ def _part() -> Column:
     by_member = F.lit(None).cast("string")
     for table, member in ARCHIVE_MEMBERS.items():
         by_member = F.when(F.col("member") == member, F.lit(table)).otherwise(by_member)
-    return F.when(F.col("kind").isin("record", "chunk"), by_member).otherwise(F.lit(_STATUS))
-
-
-def _write_staged(df: DataFrame, path: str) -> DataFrame:
-    df.withColumn(PART, _part()).write.mode("overwrite").partitionBy(PART).parquet(path)
-    schema = StructType(STAGED_SCHEMA.fields + [StructField(PART, StringType(), True)])
-    return df.sparkSession.read.schema(schema).parquet(path)
+    return F.when((F.col("kind") == "record"), by_member).otherwise(F.lit(_STATUS))
 
 
 def stage_archives(
-    archives: DataFrame,
-    path: str,
-    tables: Sequence[str] = tuple(ARCHIVE_MEMBERS),
-    split_bytes: int | None = SPLIT_BYTES,
-    chunk_chars: int = CHUNK_CHARS,
+    archives: DataFrame, path: str, tables: Sequence[str] = tuple(ARCHIVE_MEMBERS), piece_chars: int = PIECE_CHARS
 ) -> DataFrame:
     """Unpack once and write the staged records as Parquet under ``path``.
 
-    Archives are unzipped once (``path/unpacked``); chunks of large members are
-    then parsed in parallel (``path/split``).  Both are partitioned by crash
-    table, so deriving one table reads only its own records.  Every table,
-    reject list and report is derived from the written copies, so the Python
-    unpacking runs once per archive and a lost executor re-reads Parquet
-    instead of unzipping again.
+    They are partitioned by crash table, so deriving one table reads only its own
+    records.  Every table, reject list and report is derived from the written
+    copy, so the Python unpacking runs once per archive and a lost executor
+    re-reads Parquet instead of unzipping again.
     """
-    unpacked = _write_staged(unpack_archives(archives, tables, split_bytes, chunk_chars), f"{path}/unpacked")
-    split = _write_staged(parse_chunks(unpacked.drop(PART), tables), f"{path}/split")
-    return unpacked.where(F.col("kind") != "chunk").unionByName(split)
+    unpacked = unpack_archives(archives, tables, piece_chars)
+    unpacked.withColumn(PART, _part()).write.mode("overwrite").partitionBy(PART).parquet(path)
+    schema = StructType(STAGED_SCHEMA.fields + [StructField(PART, StringType(), True)])
+    return archives.sparkSession.read.schema(schema).parquet(path)
 
 
 # ------------------------------------------------------------ derived views
@@ -436,7 +405,11 @@ def archive_status(staged: DataFrame) -> DataFrame:
 
 
 def unreadable_archives(staged: DataFrame) -> DataFrame:
-    return archive_status(staged).where(~F.col("readable")).select("path", "modificationTime")
+    """Archives that are not zip files (``member`` NULL), and members of others
+    that cannot be decompressed."""
+    if PART in staged.columns:
+        staged = staged.where(F.col(PART) == _STATUS)
+    return staged.where(~F.col("readable")).select("path", "modificationTime", "member")
 
 
 def load_report(staged: DataFrame) -> DataFrame:
@@ -450,7 +423,7 @@ def load_report(staged: DataFrame) -> DataFrame:
         F.sum(F.when(is_record & ~accepted, 1).otherwise(0)).cast("bigint").alias("rejected"),
     )
     readable = readable.select("path", "member", F.lit(True).alias("readable"), "records", "rejected")
-    unreadable = unreadable_archives(staged).select(
+    unreadable = archive_status(staged).where(~F.col("readable")).select(
         "path",
         F.lit(None).cast("string").alias("member"),
         F.lit(False).alias("readable"),

@@ -3,7 +3,8 @@
 Results go under the folder named by the session setting
 ``spark.crashlens.outputDir``.  When that is unset they go under
 ``<spark.checkpoint.dir>/crashlens``, the shared folder the cluster names for
-checkpoints, and failing that under the session's warehouse folder.
+checkpoints.  With neither set, a job that writes stops with an error, since any
+other folder might lie on one machine.
 Intermediate tables that cut a long lineage (unpacked archive records, the
 six loaded tables of a batch run) go under the checkpoint folder too (or the
 results folder if none is set), in a folder unique to the run.  Nothing here
@@ -32,7 +33,9 @@ def output_root(spark: SparkSession) -> str:
     value = spark.conf.get(OUTPUT_DIR_CONF, None)
     if value:
         return value.rstrip("/")
-    base = _checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    base = _checkpoint_dir(spark)
+    if not base:
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return f"{base}/crashlens"
 
 

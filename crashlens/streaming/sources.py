@@ -7,26 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.schema import ARCHIVES, TABLE_SCHEMAS
 
 
-def table_stream(
-    spark: SparkSession, folder: str, table: str, glob: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """New Parquet files of ``table`` arriving in ``folder`` as a stream."""
+def table_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """New Parquet files of ``table`` arriving under ``path`` as a stream.
+
+    ``path`` may be a pattern such as ``<folder>/units*.parquet``, which matches
+    single files and folders of part files alike.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def archive_stream(
-    spark: SparkSession, folder: str, glob: str = "*.zip", fmt: str = "binaryFile", files_per_batch: int | None = None
-) -> DataFrame:
-    """Archives arriving in ``folder``: zip files read with ``binaryFile``, or
-    Parquet files of archive listings with ``fmt="parquet"``."""
-    reader = spark.readStream.format(fmt).option("pathGlobFilter", glob)
-    if fmt != "binaryFile":
-        reader = reader.schema(ARCHIVES)
+def archive_stream(spark: SparkSession, path: str, fmt: str = "binaryFile", files_per_batch: int | None = None) -> DataFrame:
+    """Archives arriving under ``path``, a folder or pattern: zip files read with
+    ``binaryFile``, or Parquet files of archive listings with ``fmt="parquet"``."""
+    reader = spark.readStream.format(fmt)
+    reader = reader.option("pathGlobFilter", "*.zip") if fmt == "binaryFile" else reader.schema(ARCHIVES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.load(path)

@@ -25,6 +25,11 @@ def test_distinct_crash_estimates_within_five_percent(spark, folder):
             assert abs(got[key] - n) <= 0.05 * n, key
 
 
+def test_thousands_of_rare_makes_are_within_five_percent(spark):
+    units = spark.range(75_000).selectExpr("id AS CRASH_ID", "concat('M', id % 5000) AS VEH_MAKE_ID")
+    assert X.approx_distinct_crashes_by_make(units).where("abs(approx_crashes - 15) > 0.75").count() == 0
+
+
 def test_top_makes_within_one_percent_of_all_rows(spark):
     tables, con = load_tables(spark, data_dir("sf0.01")), duck(data_dir("sf0.01"))
     _, counts = sql_rows(con, X.EXACT_MAKE_ROWS_SQL)

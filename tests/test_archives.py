@@ -11,6 +11,7 @@ import zipfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from conftest import data_dir
 from support import rows_of, table
 
@@ -157,15 +158,50 @@ def test_typed_tables_match_a_brute_force_reader(spark, scratch):
         assert sum(got.values()) > 0
 
 
-def test_split_members_parse_like_whole_members(spark, scratch):
-    """Cutting members into small record-aligned chunks parsed by other tasks
-    gives exactly the staged rows of parsing each member in one piece."""
+@pytest.mark.parametrize("piece_chars", [1, 200])
+def test_small_pieces_parse_like_whole_members(spark, piece_chars):
+    """Cutting members into small pieces parsed by other tasks gives exactly the
+    staged rows of parsing each member in one piece."""
     archives = _archives(spark).unionByName(AR.read_archives(spark, f"{data_dir('odd')}/archives.parquet"))
-    whole = AR.stage_archives(archives, f"{scratch}/staged-whole", split_bytes=None)
-    split = AR.stage_archives(archives, f"{scratch}/staged-split", split_bytes=64, chunk_chars=200)
-    assert split.where("kind = 'chunk'").count() == 0
-    assert rows_of(split) == rows_of(whole)
-    assert rows_of(AR.rejected_records(split)) == rows_of(AR.rejected_records(whole))
+    assert rows_of(AR.unpack_archives(archives, piece_chars=piece_chars)) == rows_of(AR.unpack_archives(archives))
+
+
+def _one_archive(spark, members: dict[str, bytes], damage: bytes | None = None):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_STORED) as zf:
+        for name, text in members.items():
+            zf.writestr(name, text)
+    content = buf.getvalue()
+    if damage:
+        content = content.replace(damage, b"#" * len(damage), 1)
+    time = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([("b/one.zip", time, len(content), content)], ARCHIVES)
+
+
+@pytest.mark.parametrize("piece_chars", [1, 1 << 20])
+def test_no_record_stops_or_splits_the_load(spark, piece_chars):
+    """A very long field, quotes inside plain fields, a bare carriage return and a
+    quote never closed (all made up for the test)."""
+    long = "x" * 200_000
+    text = f'CRASH_ID,DAMAGED_PROPERTY\n1,{long}\n2,5" PIPE\r\n3,"NOTE\n9,B"\n4,A\rB\n5,"C\rD"\n6,E\r\n7,"open\n8,F\n'
+    staged = AR.unpack_archives(_one_archive(spark, {"Data/Damages_use.csv": text.encode()}), ["damages"], piece_chars)
+    got = {(r.CRASH_ID, r.DAMAGED_PROPERTY) for r in AR.typed_table(staged, "damages").collect()}
+    assert got == {(1, long), (2, '5" PIPE'), (3, "NOTE\n9,B"), (4, "A\rB"), (5, "C\rD"), (6, "E"), (7, "open\n8,F")}
+    assert sorted(r.line_number for r in AR.member_records(staged, "damages").collect()) == [2, 3, 4, 6, 7, 8, 9]
+
+
+def test_a_corrupt_member_leaves_the_others(spark):
+    """The charges member is damaged on purpose."""
+    members = {"Data/Units_use.csv": b"CRASH_ID,UNIT_NBR\n1,1\n2,1\n", "Data/Charges_use.csv": b"CRASH_ID,CHARGE\n1,SPEEDING\n"}
+    archives = _one_archive(spark, members, damage=b"SPEEDING")
+    for tables in (["units"], ["units", "charges"]):
+        staged = AR.unpack_archives(archives, tables)
+        assert {r.CRASH_ID for r in AR.typed_table(staged, "units").collect()} == {1, 2}
+    assert AR.typed_table(staged, "charges").count() == 0
+    assert [(r.path, r.member) for r in AR.unreadable_archives(staged).collect()] == [("b/one.zip", "Data/Charges_use.csv")]
+    assert {(r.member, r.readable, r.records) for r in AR.load_report(staged).collect()} == {
+        ("Data/Units_use.csv", True, 2), ("Data/Charges_use.csv", True, 0)
+    }
 
 
 def test_member_edge_cases(spark):

@@ -65,10 +65,10 @@ def test_staging_folders_are_dropped_and_nothing_else_is(spark, scratch):
     from crashlens.storage import remove_run_folder
 
     runs = os.path.join(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"), "crashlens-runs")
-    staged_before = set(glob.glob(os.path.join(runs, "*", "unpacked")))
+    staged_before = set(glob.glob(os.path.join(runs, "*", "part=*")))
     report = jobs.archive_load_report(spark, data_dir("sf0.001"))
     assert report.count() > 0
-    assert set(glob.glob(os.path.join(runs, "*", "unpacked"))) == staged_before
+    assert set(glob.glob(os.path.join(runs, "*", "part=*"))) == staged_before
     with pytest.raises(ValueError):
         remove_run_folder(spark, scratch)
     assert os.path.isdir(scratch)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from conftest import data_dir
 from support import rows_of
 
+from crashlens import jobs
 from crashlens.plans.analyses import make_casualty_totals
 from crashlens.plans.delivery import daily_delivery_counts
 from crashlens.sources import archives as AR
@@ -42,7 +43,7 @@ def test_running_totals_survive_a_restart(spark, scratch):
     table, checkpoint = os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
     def run():
-        stream = table_stream(spark, landing, "units", glob="units_*.parquet", files_per_batch=1)
+        stream = table_stream(spark, f"{landing}/units_*.parquet", "units", files_per_batch=1)
         S.run_complete(S.running_make_casualties(stream), table, checkpoint)
 
     _arrive(parts[:1], landing)
@@ -63,7 +64,7 @@ def test_archive_ingest_is_exactly_once(spark, scratch):
     out, checkpoint = os.path.join(base, "tables"), os.path.join(base, "checkpoint")
 
     def run():
-        stream = archive_stream(spark, landing, glob="archives_*.parquet", fmt="parquet", files_per_batch=1)
+        stream = archive_stream(spark, f"{landing}/archives_*.parquet", fmt="parquet", files_per_batch=1)
         I.ingest_archives(stream, out, checkpoint)
 
     _arrive(parts[:2], landing)
@@ -87,7 +88,7 @@ def test_daily_counts_survive_a_restart(spark, scratch):
     out, checkpoint = os.path.join(base, "counts"), os.path.join(base, "checkpoint")
 
     def run():
-        stream = archive_stream(spark, landing, glob="archives_*.parquet", fmt="parquet", files_per_batch=1)
+        stream = archive_stream(spark, f"{landing}/archives_*.parquet", fmt="parquet", files_per_batch=1)
         I.delivery_counts_stream(stream, out, checkpoint)
 
     _arrive(parts[:1], landing)
@@ -97,3 +98,17 @@ def test_daily_counts_survive_a_restart(spark, scratch):
     run()
     staged = AR.unpack_archives(AR.read_archives(spark, src), ["units"])
     assert rows_of(I.delivery_counts(spark, out)) == rows_of(daily_delivery_counts(staged))
+
+
+def test_tables_may_be_folders_of_part_files(spark, scratch):
+    folder = os.path.join(scratch, "stream-folders")
+    for name in ("units", "persons", "archives"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    units = spark.read.parquet(f"{folder}/units.parquet")
+    assert rows_of(jobs.streaming_make_casualties(spark, folder)) == rows_of(make_casualty_totals(units))
+    assert jobs.streaming_alcohol_zip_counts(spark, folder).count() > 0
+    loaded = rows_of(jobs.archive_units_load(spark, folder))
+    assert rows_of(jobs.archive_incremental_ingest(spark, folder)) == loaded
+    units.limit(50).write.mode("append").parquet(f"{folder}/units.parquet")
+    again = spark.read.parquet(f"{folder}/units.parquet")
+    assert rows_of(jobs.streaming_make_casualties(spark, folder)) == rows_of(make_casualty_totals(again))
