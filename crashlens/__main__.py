@@ -3,10 +3,11 @@
     python -m crashlens DATA_FOLDER --output OUT [--format parquet] [--ignore-codes NA,UNKNOWN,...]
 
 DATA_FOLDER holds ``archives.parquet`` (a listing of delivered zip files, as
-Spark's binaryFile source reads it) or, with ``--zip-folder``, the zip files
-themselves.  The archives are unpacked into the six crash tables, the ten
-analyses run, and every result and the combined report are written under
-OUT; the report is printed.
+Spark's binaryFile source reads it); with ``--zip-folder``, the zip files
+themselves; with ``--tables parquet`` or ``--tables csv``, the six crash tables
+already unpacked, as ``<table>.parquet`` or ``<table>.csv``.  Archives are
+unpacked first.  The ten analyses run, and every result and the combined report
+are written under OUT; the report is printed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from crashlens.schema import IGNORE_CODES
 from crashlens.session import configure
 from crashlens.sources import archives as AR
 from crashlens.sources.sinks import OUTPUT_FORMATS
-from crashlens.storage import OUTPUT_DIR_CONF, remove_run_folder, result_path, run_scratch
+from crashlens.sources.tables import load_tables
+from crashlens.storage import OUTPUT_DIR_CONF, result_path
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for results (shared storage on a cluster)")
     parser.add_argument("--format", default="parquet", choices=OUTPUT_FORMATS)
     parser.add_argument("--ignore-codes", default=",".join(IGNORE_CODES), help="comma-separated placeholder codes")
-    parser.add_argument("--zip-folder", action="store_true", help="read zip files from DATA with binaryFile")
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--zip-folder", action="store_true", help="read zip files from DATA with binaryFile")
+    source.add_argument("--tables", choices=("parquet", "csv"), help="read the six unpacked tables from DATA")
     parser.add_argument("--shuffle-partitions", type=int, default=2000)
     args = parser.parse_args(argv)
 
@@ -38,17 +42,15 @@ def main(argv: list[str] | None = None) -> None:
     builder = SparkSession.builder.appName("crashlens").config(OUTPUT_DIR_CONF, args.output)
     spark = configure(builder, args.shuffle_partitions).getOrCreate()
     codes = [c for c in args.ignore_codes.split(",") if c]
-    if args.zip_folder:
-        archives = AR.read_archives(spark, args.data, fmt="binaryFile")
-        run = run_scratch(spark, "crash_analysis_run")
-        staged = AR.stage_archives(archives, run)
-        out = result_path(spark, "crash_analysis_run")
-        tables = jobs.load_staged_tables(staged, f"{out}/tables")
-        report = jobs.run_analyses(spark, tables, out, codes, args.format)
-        remove_run_folder(spark, run)
+    if args.tables:
+        tables = load_tables(spark, args.data, fmt=args.tables)
+        report = jobs.run_analyses(spark, tables, result_path(spark, "crash_analysis_run"), codes, args.format)
+    elif args.zip_folder:
+        report = jobs.run_archives(spark, AR.read_archives(spark, args.data, fmt="binaryFile"), codes, args.format)
     else:
         report = jobs.crash_analysis_run(spark, args.data, codes, args.format)
-    report.orderBy("analysis", "label", "detail").show(200, truncate=False)
+    # Ten analyses with bounded answers: the report is small.
+    report.orderBy("analysis", "label", "detail").show(report.count(), truncate=False)
     spark.stop()
 
 

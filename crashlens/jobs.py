@@ -60,13 +60,13 @@ def _written(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet"
     return df
 
 
-def _written_small(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Write a small result (a ranking, a report) once into this run's folder,
-    copy it to the result ``name``, and return the run's copy.
+def _written_once(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Write a result once into this run's folder, copy it to the result
+    ``name``, and return the run's copy.
 
-    The plan behind a small result can be a whole pass over the tables; this
-    way it runs once, and what is returned stays valid when a later run
-    replaces the result folder.
+    For results that cost more to compute than to copy: rankings, reports, joins
+    and merges.  What is returned stays valid when a later run replaces the
+    result folder.
     """
     kept = _kept(spark, name, df)
     write_result(kept, result_path(spark, name), fmt)
@@ -94,51 +94,51 @@ def two_wheelers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_makes_fatal_no_airbag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five makes in crashes where a driver died, airbag not deployed; written."""
     t = _tables(spark, data_dir)
-    return _written_small(spark, "top_makes_fatal_no_airbag", A.top_makes_fatal_no_airbag(t.persons, t.units))
+    return _written_once(spark, "top_makes_fatal_no_airbag", A.top_makes_fatal_no_airbag(t.persons, t.units))
 
 
 def licensed_hit_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle x hit-and-run charge x licensed driver combinations; written."""
     t = _tables(spark, data_dir)
-    return _written(spark, "licensed_hit_and_run", A.licensed_hit_and_run(t.units, t.charges, t.persons))
+    return _written_once(spark, "licensed_hit_and_run", A.licensed_hit_and_run(t.units, t.charges, t.persons))
 
 
 def top_state_non_female(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence state with most non-female person rows; written."""
-    return _written_small(spark, "top_state_non_female", A.top_state_non_female(_tables(spark, data_dir).persons))
+    return _written_once(spark, "top_state_non_female", A.top_state_non_female(_tables(spark, data_dir).persons))
 
 
 def makes_casualties_3rd_to_5th(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makes ranked third to fifth by injuries plus deaths; written."""
-    return _written_small(spark, "makes_casualties_3rd_to_5th", A.makes_casualties_3rd_to_5th(_tables(spark, data_dir).units))
+    return _written_once(spark, "makes_casualties_3rd_to_5th", A.makes_casualties_3rd_to_5th(_tables(spark, data_dir).units))
 
 
 def top_ethnicity_per_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent ethnicity per known body style, ties kept; written."""
     t = _tables(spark, data_dir)
-    return _written_small(spark, "top_ethnicity_per_body_style", A.top_ethnicity_per_body_style(t.units, t.persons))
+    return _written_once(spark, "top_ethnicity_per_body_style", A.top_ethnicity_per_body_style(t.units, t.persons))
 
 
 def top_alcohol_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five known ZIPs by alcohol-positive person rows; written."""
-    return _written_small(spark, "top_alcohol_zips", A.top_alcohol_zips(_tables(spark, data_dir).persons))
+    return _written_once(spark, "top_alcohol_zips", A.top_alcohol_zips(_tables(spark, data_dir).persons))
 
 
 def insured_severe_no_property_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """NONE-damage entry x insured severely damaged unit pairs; written."""
     t = _tables(spark, data_dir)
-    return _written(spark, "insured_severe_no_property_damage", A.insured_severe_no_property_damage(t.damages, t.units))
+    return _written_once(spark, "insured_severe_no_property_damage", A.insured_severe_no_property_damage(t.damages, t.units))
 
 
 def top_speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five makes in speeding cases within top colours and states; written."""
     t = _tables(spark, data_dir)
-    return _written_small(spark, "top_speeding_makes", A.top_speeding_makes(t.charges, t.persons, t.units))
+    return _written_once(spark, "top_speeding_makes", A.top_speeding_makes(t.charges, t.persons, t.units))
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten answers in one table; written."""
-    return _written_small(spark, "analysis_report", R.analysis_report(_tables(spark, data_dir)))
+    return _written_once(spark, "analysis_report", R.analysis_report(_tables(spark, data_dir)))
 
 
 # ---------------------------------------------------- building blocks, variants
@@ -425,12 +425,13 @@ def _load_from_archives(spark: SparkSession, data_dir: str, table: str) -> DataF
     folder of this run; write the typed table, its rejected records and the
     unreadable archives; return the typed table.
 
-    The returned DataFrame reads the run's staging folder, which a later run
-    never replaces, so the folder is kept.
+    The returned table is the run's own typed copy, which a later run never
+    replaces; the staging folder is dropped.
     """
     name = f"archive_{table}_load"
-    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, name), [table])
-    typed = AR.typed_table(staged, table)
+    run = run_scratch(spark, name)
+    staged = AR.stage_archives(_archives(spark, data_dir), run, [table])
+    typed = _kept(spark, name, AR.typed_table(staged, table))
     outputs = [
         (AR.rejected_records(staged, [table]), f"{name}/rejected"),
         (AR.unreadable_archives(staged), f"{name}/unreadable"),
@@ -438,6 +439,7 @@ def _load_from_archives(spark: SparkSession, data_dir: str, table: str) -> DataF
     ]
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
         list(pool.map(lambda o: write_result(o[0], result_path(spark, o[1])), outputs))
+    remove_run_folder(spark, run)
     return typed
 
 
@@ -544,6 +546,8 @@ def run_analyses(
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
         done = dict(zip(ANALYSES, pool.map(run_one, ANALYSES)))
     written = {n: df for n, df in done.items() if df is not None}
+    if not written:
+        raise RuntimeError("every analysis failed; see the log")
     run_dir = run_dir or run_scratch(spark, "analysis-run")
     report = write_and_reread(R.report_from_results(written), f"{run_dir}/report")
     write_result(report, f"{out}/report", fmt)
@@ -556,15 +560,20 @@ def crash_analysis_run(
     codes: Sequence[str] = IGNORE_CODES,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """The whole batch: unpack the delivered archives into the six crash
-    tables (written as Parquet with their declared types under the job's
-    result folder), run the ten analyses, write each result and the combined
-    report there, return the report.  The staging folder of the unpacked
-    records is dropped at the end.
+    """The whole batch over ``archives.parquet`` in the folder; see ``run_archives``."""
+    return run_archives(spark, _archives(spark, data_dir), codes, fmt)
+
+
+def run_archives(spark: SparkSession, archives: DataFrame, codes: Sequence[str] = IGNORE_CODES, fmt: str = "parquet") -> DataFrame:
+    """Unpack delivered archives into the six crash tables (written as Parquet
+    with their declared types under the job's result folder), set rejected
+    records and what could not be read aside there, run the ten analyses, write
+    each result and the combined report, return the report.  The staging folder
+    of the unpacked records is dropped at the end.
     """
     out = result_path(spark, "crash_analysis_run")
     run = run_scratch(spark, "crash_analysis_run")
-    staged = AR.stage_archives(_archives(spark, data_dir), run)
+    staged = AR.stage_archives(archives, run)
     write_result(AR.rejected_records(staged), f"{out}/rejected")
     write_result(AR.unreadable_archives(staged), f"{out}/unreadable")
     tables = load_staged_tables(staged, f"{out}/tables")
@@ -592,10 +601,20 @@ def load_staged_tables(staged: DataFrame, folder: str) -> CrashTables:
 def crash_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with each delivered crash replaced by its latest delivery; the
     merged table is written as the new units table of the result folder."""
-    staged = AR.stage_archives(_archives(spark, data_dir), run_scratch(spark, "crash_delivery_merge"), ["units"])
+    return merge_deliveries(spark, _tables(spark, data_dir).units, _archives(spark, data_dir))
+
+
+def merge_deliveries(spark: SparkSession, units: DataFrame, archives: DataFrame) -> DataFrame:
+    """Apply the corrections in ``archives`` to ``units``, which may be what an
+    earlier merge returned.  The merge runs once, into a folder of this run, before
+    the result folder is replaced; that copy is returned."""
+    name = "crash_delivery_merge"
+    run = run_scratch(spark, name)
+    staged = AR.stage_archives(archives, run, ["units"])
     records = AR.typed_table(staged, "units", with_source=True, with_time=True)
-    merged = D.merge_unit_deliveries(_tables(spark, data_dir).units, records)
-    return _written(spark, "crash_delivery_merge/units", merged)
+    merged = _written_once(spark, f"{name}/units", D.merge_unit_deliveries(units, records))
+    remove_run_folder(spark, run)
+    return merged
 
 
 def delivery_correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ may hold a large share of all rows.  Three tools cover the crash queries:
   each side per (key, group columns) first and multiplying the counts.  The
   join itself is never built, and map-side partial aggregation collapses a hot
   key before any shuffle.
-* ``salted_join``: when the joined rows themselves are the result, rows of the
-  heaviest keys of the big side are spread over ``salts`` tasks and the
-  matching rows of the other side are copied to each of them.
+* ``salted_join``: when the joined rows themselves are the result, each key is
+  spread over as many tasks as the rows that it will produce ask for.
 * ``bounded_semi_join``: a semi join against a set whose size is bounded by
   construction (a top-k list), broadcast so the big side is not shuffled.
 """
@@ -23,11 +22,8 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows on the big side counts as hot; a task
-# handling ~1M crash rows is already a few hundred MB of input.
-HOT_KEY_ROWS = 1_000_000
-# Upper bound on the hot keys that are salted; it bounds the broadcast list.
-MAX_HOT_KEYS = 1_000
+# Joined rows that one task should write for a key: a few hundred MB of crash rows.
+ROWS_PER_TASK = 1_000_000
 
 
 def joined_count(
@@ -61,52 +57,55 @@ def joined_count(
     return counted.agg(F.coalesce(F.sum(product), F.lit(0).cast("bigint")).alias(name))
 
 
-def _hot_keys(big: DataFrame, key: str, min_rows: int, max_keys: int) -> DataFrame:
-    """At most ``max_keys`` keys with at least ``min_rows`` rows, as a broadcast."""
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = (
-        counts.where(F.col("_rows") >= F.lit(min_rows))
-        .orderBy(F.col("_rows").desc(), F.col(key).asc())
-        .limit(max_keys)
-        .select(key, F.lit(True).alias("_hot"))
-    )
-    return F.broadcast(hot)
+def _salts(big: DataFrame, small: DataFrame, key: str, how: str, weight: str | None, rows_per_task: int) -> DataFrame:
+    """Keys whose joined rows are too many for one task, with the number of salts
+    on each side (``_big``, ``_small``).
+
+    Few keys are that heavy, so adaptive execution mostly broadcasts this table;
+    nothing depends on it.
+    """
+    n_big = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    n_small = small.groupBy(key).agg(F.sum(weight or F.lit(1)).alias("_m"))
+    wanted = F.ceil(F.col("_n").cast("double") * F.col("_m") / rows_per_task)
+    heavy = n_big.join(n_small, key).withColumn("_wanted", wanted).where("_wanted > 1")
+    heavy = heavy.withColumn("_big", F.least("_n", "_wanted").cast("int"))
+    # A left join may not copy rows of big, or unmatched copies would show.
+    on_small = F.ceil(F.col("_wanted") / F.col("_big")).cast("int") if how == "inner" else F.lit(1)
+    return heavy.select(key, "_big", on_small.alias("_small"))
 
 
 def salted_join(
     big: DataFrame,
     small: DataFrame,
     key: str = "CRASH_ID",
-    salts: int = 32,
-    min_hot_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    seed: int = 17,
     how: str = "inner",
+    weight: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    seed: int = 17,
 ) -> DataFrame:
-    """Equi-join on ``key`` (``inner`` or ``left``) with the heaviest keys of
-    ``big`` spread out.
+    """Equi-join on ``key`` (``inner`` or ``left``) with heavy keys spread out.
 
     Output equals ``big.join(small, key, how)``: ``key`` once, then the
-    other columns of ``big``, then those of ``small``.  Rows of a hot key in
-    ``big`` get a salt in ``[0, salts)``; rows of that key in ``small`` are
-    copied once per salt; all other rows use salt 0.  The salt is drawn right
-    after the scan, where Spark re-creates the same value when it re-runs a
-    lost task.  Which keys are salted changes only the balance, never the
-    rows.
+    other columns of ``big``, then those of ``small``.  A key that yields more
+    than ``rows_per_task`` rows is divided: each row draws one of its own side's
+    salts and is copied to all of the other side's, so each pair meets exactly
+    once.  ``weight`` names a column of ``small`` by which its rows are repeated
+    after the join.  Salts are drawn right after the scan, where Spark re-creates
+    the same values when it re-runs a lost task.  Which keys are salted changes
+    only the balance, never the rows.
     """
-    hot = _hot_keys(big, key, min_hot_rows, max_hot_keys)
-    big_s = (
-        big.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), (F.rand(seed) * salts).cast("int")).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    fan = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_s = small.join(hot, key, "left").withColumn("_salt", F.explode(fan)).drop("_hot")
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    # Every row of big meets exactly one salt copy of its key's small rows, so
-    # a left join keeps unmatched rows of big exactly once as well.
-    return big_s.join(small_s, [key, "_salt"], how).drop("_salt")
+    salts = _salts(big, small, key, how, weight, rows_per_task)
+
+    def salted(side: DataFrame, own: str, other: str, number: int) -> DataFrame:
+        drawn = (F.col("_draw") * F.coalesce(own, F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        rows = side.withColumn("_draw", F.rand(seed + number)).join(salts, key, "left")
+        return rows.withColumn(f"{own}_salt", drawn).withColumn(f"{other}_salt", copies).drop("_draw", own, other)
+
+    joined = salted(big, "_big", "_small", 0).join(salted(small, "_small", "_big", 1), [key, "_big_salt", "_small_salt"], how)
+    return joined.drop("_big_salt", "_small_salt")
 
 
 def bounded_semi_join(df: DataFrame, allowed: DataFrame, column: str, allowed_column: str | None = None) -> DataFrame:

@@ -160,7 +160,7 @@ def licensed_hit_and_run(units: DataFrame, charges: DataFrame, persons: DataFram
     vehicles = units.groupBy(KEY).agg(F.count(F.lit(1)).alias("_vehicles"))
     charged = hit_and_run_charges(charges).join(vehicles, KEY, "inner")
     drivers = licensed_drivers(persons).drop("UNIT_NBR", "PRSN_NBR")
-    pairs = salted_join(drivers, charged, KEY)
+    pairs = salted_join(drivers, charged, KEY, weight="_vehicles")
     charge_cols = [c for c in TABLE_SCHEMAS["charges"].fieldNames() if c != KEY]
     person_cols = [c for c in TABLE_SCHEMAS["persons"].fieldNames() if c not in (KEY, "UNIT_NBR", "PRSN_NBR")]
     return pairs.select(

@@ -63,11 +63,12 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     )
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
-    """Read one crash table from ``path`` with its declared column types."""
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", infer: bool = False, multiline: bool = True) -> DataFrame:
+    """Read one crash table from ``path`` with its declared column types;
+    ``multiline`` as in ``read_csv_text``."""
     schema = TABLE_SCHEMAS[table]
     if fmt == "csv":
-        return conform(read_csv_text(spark, path), schema)
+        return conform(read_csv_text(spark, path, multiline), schema)
     if infer:
         return conform(spark.read.format(fmt).load(path), schema)
     return spark.read.schema(schema).format(fmt).load(path)
@@ -76,11 +77,12 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
 class CrashTables:
     """The six crash tables as lazy DataFrames, each read on first use."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", infer: bool = False):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", infer: bool = False, multiline: bool = True):
         self.spark = spark
         self.paths = dict(paths)
         self.fmt = fmt
         self.infer = infer
+        self.multiline = multiline
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -93,7 +95,7 @@ class CrashTables:
         if name not in self._frames:
             if name not in self.paths:
                 raise KeyError(f"no path for table {name}")
-            self._frames[name] = read_table(self.spark, self.paths[name], name, self.fmt, self.infer)
+            self._frames[name] = read_table(self.spark, self.paths[name], name, self.fmt, self.infer, self.multiline)
         return self._frames[name]
 
     units = property(lambda self: self.table("units"))
@@ -105,9 +107,9 @@ class CrashTables:
 
 
 def load_tables(
-    spark: SparkSession, root: str, fmt: str = "parquet", suffix: str | None = None, infer: bool = False
+    spark: SparkSession, root: str, fmt: str = "parquet", suffix: str | None = None, infer: bool = False, multiline: bool = True
 ) -> CrashTables:
     """The crash tables stored as ``<root>/<table>.<suffix>`` (suffix = format)."""
     ext = fmt if suffix is None else suffix
     root = root.rstrip("/")
-    return CrashTables(spark, {name: f"{root}/{name}.{ext}" for name in TABLE_NAMES}, fmt, infer)
+    return CrashTables(spark, {name: f"{root}/{name}.{ext}" for name in TABLE_NAMES}, fmt, infer, multiline)

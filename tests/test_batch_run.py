@@ -88,3 +88,21 @@ def test_returned_results_survive_a_second_run(spark):
         first = job(spark, data_dir("sf0.001"))
         second = job(spark, data_dir("sf0.001"))
         assert rows_of(first) == rows_of(second), job.__name__
+
+
+def test_two_merges_keep_both_corrections(spark):
+    archives = jobs.AR.read_archives(spark, f"{data_dir('sf0.001')}/archives.parquet")
+    units = jobs.load_tables(spark, data_dir("sf0.001")).units
+    early, late = (archives.where(f"modificationTime {x} timestamp'2026-04-01'") for x in ("<", ">="))
+    assert early.count() and late.count()
+    both = jobs.merge_deliveries(spark, jobs.merge_deliveries(spark, units, early), late)
+    assert rows_of(both) == rows_of(jobs.merge_deliveries(spark, units, archives))
+
+
+def test_batch_over_unpacked_csv_tables(spark, scratch):
+    folder = os.path.join(scratch, "csv-tables")
+    tables = jobs.load_tables(spark, data_dir("sf0.001"))
+    for name in jobs.TABLE_NAMES:
+        jobs.write_result(tables.table(name), f"{folder}/{name}.csv", "csv")
+    report = jobs.run_analyses(spark, jobs.load_tables(spark, folder, fmt="csv"), os.path.join(scratch, "csv-run"))
+    assert rows_of(report) == rows_of(jobs.analysis_report(spark, data_dir("sf0.001")))

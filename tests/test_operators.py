@@ -60,7 +60,7 @@ def test_salted_join_equals_plain_join_when_every_key_is_hot(spark):
     for how in ("inner", "left"):
         plain = big.join(small, "CRASH_ID", how)
         for hot_rows in (1, 10**9):
-            salted = salted_join(big, small, "CRASH_ID", salts=4, min_hot_rows=hot_rows, how=how)
+            salted = salted_join(big, small, "CRASH_ID", rows_per_task=hot_rows, how=how)
             assert salted.columns == plain.columns
             assert rows_of(salted) == rows_of(plain)
 

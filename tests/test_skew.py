@@ -29,12 +29,23 @@ def _sides(spark):
 def test_salted_join_is_exact_and_spreads_the_hot_crash(spark):
     big, small = _sides(spark)
     plain = big.join(small, "CRASH_ID")
-    salted = salted_join(big, small, "CRASH_ID", salts=8, min_hot_rows=1000)
+    salted = salted_join(big, small, "CRASH_ID", rows_per_task=5000)
     assert rows_of(salted) == rows_of(plain)
     tasks = salted.where(F.col("CRASH_ID") == HOT).select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks >= 4
 
 
+def test_one_row_that_meets_many_is_spread_too(spark):
+    """Each side is small; the product of the hot crash is not."""
+    big, small = _sides(spark)
+    joined = salted_join(small, big, "CRASH_ID", rows_per_task=2000)
+    assert rows_of(joined) == rows_of(small.join(big, "CRASH_ID"))
+    per_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task < 0.7 * joined.count()
+    left = salted_join(big, small.where("y < 3"), "CRASH_ID", how="left", rows_per_task=2000)
+    assert rows_of(left) == rows_of(big.join(small.where("y < 3"), "CRASH_ID", "left"))
+
+
 def test_counting_the_hot_crash_needs_no_pairs(spark):
     big, small = _sides(spark)
     counts = joined_count([(big, ["x"]), (small, [])], "CRASH_ID")
