@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import blocks as B
+from crashlens.plans import crashes as C
 from crashlens.plans import delivery as D
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
@@ -667,6 +668,27 @@ def result_write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# --------------------------------------------------------- per-crash tables
+
+
+def crash_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes by their number of vehicle, person, charge and joined rows."""
+    t = _tables(spark, data_dir)
+    return C.crash_size_profile(t.units, t.persons, t.charges)
+
+
+def unit_licence_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per plate state whose driver's licence is from another state."""
+    t = _tables(spark, data_dir)
+    return C.unit_licence_mismatch(t.units, t.persons)
+
+
+def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per crash with its counts and circumstances, written as a table."""
+    t = _tables(spark, data_dir)
+    return _written_once(spark, "crash_summary", C.crash_summary(t.units, t.persons, t.charges, t.damages))
+
+
 # ------------------------------------------------------------- streaming
 
 
