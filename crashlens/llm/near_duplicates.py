@@ -158,7 +158,7 @@ def _links_left(held: DataFrame, sketches: DataFrame, similarity: float) -> Data
     return rows.join(sketches, "doc_id").groupBy("bucket", "low", "high").applyInArrow(_uniter(similarity), "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8, rounds: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, folder: str, similarity: float = 0.8, rounds: int = 1) -> DataFrame:
     """``doc_id, class_id``: documents that equal or nearly equal each other,
     directly or through others, share a class named by its smallest ``doc_id``.
 
