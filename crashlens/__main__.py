@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(builder, args.shuffle_partitions).getOrCreate()
     codes = [c for c in args.ignore_codes.split(",") if c]
     if args.tables:
-        tables = load_tables(spark, args.data, fmt=args.tables)
+        tables = load_tables(spark, args.data, fmt=args.tables, keep_others=True)
         report = jobs.run_analyses(spark, tables, result_path(spark, "crash_analysis_run"), codes, args.format)
     elif args.zip_folder:
         report = jobs.run_archives(spark, AR.read_archives(spark, args.data, fmt="binaryFile"), codes, args.format)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
 from crashlens.plans import variants as V
-from crashlens.schema import IGNORE_CODES
+from crashlens.schema import ARCHIVE_MEMBERS, IGNORE_CODES, column_names
 from crashlens.sources import archives as AR
 from crashlens.sources.sinks import OUTPUT_FORMATS, read_result, write_and_reread, write_result
 from crashlens.sources.tables import TABLE_NAMES, CrashTables, load_tables, read_table
@@ -403,6 +403,12 @@ def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.orphan_child_rows(_tables(spark, data_dir))
 
 
+def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle and person records repeated with different content."""
+    t = _tables(spark, data_dir)
+    return Q.conflicting_records(t.units, t.persons)
+
+
 def approx_distinct_crashes_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct crashes per make (HyperLogLog++, within 5%)."""
     return X.approx_distinct_crashes_by_make(_tables(spark, data_dir).units)
@@ -583,6 +589,67 @@ def run_archives(spark: SparkSession, archives: DataFrame, codes: Sequence[str]
     return report
 
 
+def csv_tables_analysis_run(
+    spark: SparkSession,
+    folder: str,
+    paths: Mapping[str, str] = ARCHIVE_MEMBERS,
+    codes: Sequence[str] = IGNORE_CODES,
+    fmt: str = "parquet",
+    multiline: bool = True,
+) -> DataFrame:
+    """The ten analyses and their report over extracted CSV tables.
+
+    ``paths`` says where in ``folder`` each table lies, as a file or a folder of
+    part files.  Columns that are not declared are carried into the whole-row
+    results.  The text is parsed once, into Parquet files of this run.  A table
+    that cannot be read is logged, and only the analyses that need it fail.
+    """
+    name = "csv_tables_analysis_run"
+    run = run_scratch(spark, name)
+    given = CrashTables(spark, {t: f"{folder.rstrip('/')}/{path}" for t, path in paths.items()}, "csv", multiline=multiline, keep_others=True)
+
+    def convert(table: str) -> bool:
+        try:
+            write_result(given.table(table), f"{run}/{table}")
+            return True
+        except Exception:
+            log.exception("table %s cannot be read", table)
+            return False
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        converted = {t: f"{run}/{t}" for t, done in zip(paths, pool.map(convert, paths)) if done}
+    report = run_analyses(spark, CrashTables(spark, converted, keep_others=True), result_path(spark, name), codes, fmt)
+    remove_run_folder(spark, run)
+    return report
+
+
+def corrected_analysis_run(spark: SparkSession, data_dir: str, codes: Sequence[str] = IGNORE_CODES, fmt: str = "parquet") -> DataFrame:
+    """Apply delivered archives to all six crash tables, then run the ten analyses.
+
+    Whichever archive delivers a crash's vehicles last replaces its rows in every
+    table.  The updated tables, rejected records, unreadable archives, results and
+    report are written under the job's result folder; the report is returned.
+    """
+    out = result_path(spark, "corrected_analysis_run")
+    run, kept = (run_scratch(spark, "corrected_analysis_run") for _ in range(2))
+    staged = AR.stage_archives(_archives(spark, data_dir), run)
+    write_result(AR.rejected_records(staged), f"{out}/rejected")
+    write_result(AR.unreadable_archives(staged), f"{out}/unreadable")
+    latest = write_and_reread(D.latest_delivery(AR.typed_table(staged, "units", with_time=True)), kept)
+    tables = _tables(spark, data_dir)
+
+    def update(t: str) -> DataFrame:
+        merged = D.merge_deliveries(tables.table(t), AR.typed_table(staged, t), column_names(t), latest)
+        return write_and_reread(merged, f"{out}/tables/{t}")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        updated = dict(zip(TABLE_NAMES, pool.map(update, TABLE_NAMES)))
+    report = run_analyses(spark, CrashTables.from_frames(spark, updated), out, codes, fmt)
+    for folder in (run, kept):
+        remove_run_folder(spark, folder)
+    return report
+
+
 def load_staged_tables(staged: DataFrame, folder: str) -> CrashTables:
     """Write the six typed tables of staged archive records under ``folder``
     (a few at once) and return them read back, lineage cut."""
@@ -618,6 +685,18 @@ def merge_deliveries(spark: SparkSession, units: DataFrame, archives: DataFrame)
     return merged
 
 
+def units_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each crash's vehicle rows, from the units table and all
+    deliveries, with the time it was valid; written as a table."""
+    name = "units_version_history"
+    run = run_scratch(spark, name)
+    staged = AR.stage_archives(_archives(spark, data_dir), run, ["units"])
+    records = AR.typed_table(staged, "units", with_time=True)
+    history = _written_once(spark, name, D.version_history(_tables(spark, data_dir).units, records))
+    remove_run_folder(spark, run)
+    return history
+
+
 def delivery_correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered archive: crashes delivered, new ones and corrections."""
     units = _tables(spark, data_dir).units

@@ -31,10 +31,10 @@ from crashlens.functions.predicates import (
     licensed_class,
 )
 from crashlens.operators.aggregate import group_count, group_pair_sum, having_more_than
-from crashlens.operators.joins import bounded_semi_join, joined_count, salted_join
+from crashlens.operators.joins import bounded_semi_join, joined_count, prefix_clashing_columns, salted_join
 from crashlens.operators.ranking import top_per_group
 from crashlens.operators.topk import rank_slice, top_k
-from crashlens.schema import IGNORE_CODES, TABLE_SCHEMAS
+from crashlens.schema import IGNORE_CODES
 
 KEY = "CRASH_ID"
 
@@ -158,11 +158,10 @@ def licensed_hit_and_run(units: DataFrame, charges: DataFrame, persons: DataFram
     are built with a salted join so a hot crash is spread over many tasks.
     """
     vehicles = units.groupBy(KEY).agg(F.count(F.lit(1)).alias("_vehicles"))
-    charged = hit_and_run_charges(charges).join(vehicles, KEY, "inner")
-    drivers = licensed_drivers(persons).drop("UNIT_NBR", "PRSN_NBR")
-    pairs = salted_join(drivers, charged, KEY, weight="_vehicles")
-    charge_cols = [c for c in TABLE_SCHEMAS["charges"].fieldNames() if c != KEY]
-    person_cols = [c for c in TABLE_SCHEMAS["persons"].fieldNames() if c not in (KEY, "UNIT_NBR", "PRSN_NBR")]
+    sides = {"charges": hit_and_run_charges(charges), "persons": licensed_drivers(persons).drop("UNIT_NBR", "PRSN_NBR")}
+    charged, drivers = prefix_clashing_columns(sides, KEY).values()
+    pairs = salted_join(drivers, charged.join(vehicles, KEY, "inner"), KEY, weight="_vehicles")
+    charge_cols, person_cols = ([c for c in side.columns if c != KEY] for side in (charged, drivers))
     return pairs.select(
         KEY, *charge_cols, *person_cols, F.explode(F.sequence(F.lit(1), F.col("_vehicles"))).alias("_copy")
     ).drop("_copy")
@@ -309,10 +308,12 @@ def insured_severe_no_property_damage(
     The filtered entries are joined as they are: with no aggregate between the
     shuffle and the join, adaptive execution splits a crash with many units.
     """
-    entries = no_property_damage(damages).select(KEY)
-    severe = insured_severe_units(units, excluded).join(entries, KEY, "inner")
-    unit_cols = [c for c in TABLE_SCHEMAS["units"].fieldNames() if c != KEY]
-    return severe.select(KEY, F.lit(NO_PROPERTY_DAMAGE).alias("DAMAGED_PROPERTY"), *unit_cols)
+    sides = {"damages": no_property_damage(damages).drop("DAMAGED_PROPERTY"), "units": insured_severe_units(units, excluded)}
+    entries, severe = prefix_clashing_columns(sides, KEY).values()
+    entry_cols, unit_cols = ([c for c in side.columns if c != KEY] for side in (entries, severe))
+    return severe.join(entries, KEY, "inner").select(
+        KEY, F.lit(NO_PROPERTY_DAMAGE).alias("DAMAGED_PROPERTY"), *entry_cols, *unit_cols
+    )
 
 
 def _insured_severe_sql(excluded_sql: str) -> str:

@@ -6,7 +6,7 @@ rows of its latest delivery replace every earlier row of that crash.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.joins import salted_join
@@ -24,7 +24,7 @@ def latest_delivery(records: DataFrame) -> DataFrame:
     return latest.select(KEY, F.col("_latest.source_path").alias("source_path"))
 
 
-def merge_deliveries(table: DataFrame, records: DataFrame, columns: list[str]) -> DataFrame:
+def merge_deliveries(table: DataFrame, records: DataFrame, columns: list[str], latest: DataFrame | None = None) -> DataFrame:
     """``table`` with every delivered crash replaced by its latest delivery.
 
     ``records`` are accepted archive records with ``source_path`` and
@@ -33,8 +33,11 @@ def merge_deliveries(table: DataFrame, records: DataFrame, columns: list[str]) -
     order of deliveries does not matter, because only the latest counts.
     Both joins against the one-row-per-crash ``latest`` are salted, so a crash
     holding a large share of the table or the deliveries is spread over tasks.
+
+    What counts as delivered follows from ``records`` themselves, or from
+    ``latest`` (as ``latest_delivery`` returns it) where another table decides.
     """
-    latest = latest_delivery(records).select(KEY, F.col("source_path").alias("_latest"))
+    latest = (latest_delivery(records) if latest is None else latest).select(KEY, F.col("source_path").alias("_latest"))
     # ``latest`` has one row per crash, so these joins never multiply rows;
     # salting spreads a crash that holds a large share of all rows.
     chosen = salted_join(records, latest, KEY).where(F.col("source_path") == F.col("_latest")).select(*columns)
@@ -46,6 +49,29 @@ def merge_unit_deliveries(units: DataFrame, unit_records: DataFrame) -> DataFram
     return merge_deliveries(units, unit_records, TABLE_SCHEMAS["units"].fieldNames())
 
 
+def version_history(table: DataFrame, records: DataFrame) -> DataFrame:
+    """Every version of each crash's rows, with the time it was valid.
+
+    A crash's rows in ``table`` are its first version, without ``source_path`` and
+    ``valid_from``; each archive that delivers the crash is a further one, valid
+    from the archive's arrival (ties by path) until the next version.  ``valid_to``
+    is NULL for the last version.  Repeated rows are kept.
+
+    Delivered rows meet their version by crash and archive, so a crash that many
+    archives correct is spread over tasks; the rows of ``table`` are salted.
+    """
+    deliveries = records.select(KEY, "source_path", "modificationTime").distinct()
+    following = F.lead("modificationTime").over(Window.partitionBy(KEY).orderBy("modificationTime", "source_path"))
+    versions = deliveries.select(KEY, "source_path", following.alias("valid_to"))
+    columns = [*table.columns, "source_path", "valid_from", "valid_to"]
+    delivered = records.withColumnRenamed("modificationTime", "valid_from").join(versions, [KEY, "source_path"])
+    first = deliveries.groupBy(KEY).agg(F.min("modificationTime").alias("valid_to"))
+    original = salted_join(table, first, KEY, how="left").withColumns(
+        {"source_path": F.lit(None).cast("string"), "valid_from": F.lit(None).cast("timestamp")}
+    )
+    return original.select(columns).unionByName(delivered.select(columns))
+
+
 def delivery_correction_counts(table: DataFrame, records: DataFrame) -> DataFrame:
     """Per delivered archive: the crashes it delivered, how many of them were
     new (in neither ``table`` nor an earlier delivery) and how many corrected

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -149,3 +149,55 @@ FROM {n} c"""
 FROM damages d"""
     ]
 )
+
+
+# What identifies a record of a table.
+RECORD_KEYS = {"units": ("CRASH_ID", "UNIT_NBR"), "persons": ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")}
+
+
+def _conflicts(df: DataFrame, name: str) -> DataFrame:
+    keys = RECORD_KEYS[name]
+    rows = df.dropna(subset=list(keys))
+    others = [c for c in df.columns if c not in keys]
+
+    def disagree(c: str) -> Column:
+        some_null = (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))
+        return F.when(some_null | (F.min(c) != F.max(c)), F.lit(c))
+
+    columns = F.array_compact(F.array(*map(disagree, others)))
+    conflicts = rows.groupBy(*keys).agg(columns.alias("_columns")).where(F.size("_columns") > 0)
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in others))
+    cell = F.explode(F.filter(cells, lambda x: F.array_contains("_columns", x["column_name"]))).alias("cell")
+    # Grouped by one struct, values are counted before they are shuffled again.
+    counted = rows.join(conflicts, list(keys)).select(F.struct(*keys).alias("record"), cell)
+    counted = counted.groupBy("record", "cell").agg(F.count(F.lit(1)).alias("rows"))
+    person = F.col("record.PRSN_NBR") if "PRSN_NBR" in keys else F.lit(None).cast("int")
+    return counted.select(
+        F.lit(name).alias("table_name"), "record.CRASH_ID", "record.UNIT_NBR", person.alias("PRSN_NBR"), "cell.column_name", "cell.value", "rows"
+    )
+
+
+def conflicting_records(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Vehicle and person records that occur more than once with different content.
+
+    One row per record, column it disagrees on and distinct value (as text), with
+    the number of the record's rows that hold it.  NULL is a value.  Rows without a
+    complete identifier are left out; identical repeats are no conflict.
+    """
+    return _conflicts(units, "units").unionByName(_conflicts(persons, "persons"))
+
+
+def _conflicts_sql(name: str) -> str:
+    keys = ", ".join(RECORD_KEYS[name])
+    known = " AND ".join(f"{k} IS NOT NULL" for k in RECORD_KEYS[name])
+    person = "PRSN_NBR" if name == "persons" else "NULL::INTEGER AS PRSN_NBR"
+    return f"""
+SELECT '{name}' AS table_name, CRASH_ID, UNIT_NBR, {person}, column_name, value, count(*) AS rows
+FROM (SELECT {keys}, COLUMNS(* EXCLUDE ({keys}))::VARCHAR FROM {name} WHERE {known})
+     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE ({keys}))))
+GROUP BY {keys}, column_name, value
+QUALIFY count(*) OVER (PARTITION BY {keys}, column_name) > 1
+"""
+
+
+CONFLICTING_RECORDS_SQL = f"{_conflicts_sql('units')} UNION ALL {_conflicts_sql('persons')}"

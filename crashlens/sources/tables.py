@@ -22,11 +22,12 @@ from crashlens.schema import TABLE_SCHEMAS
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform(df: DataFrame, schema: StructType, keep_others: bool = False) -> DataFrame:
     """Select the declared columns by name, converting types where needed.
 
     Text that is not a valid number becomes NULL (``try_cast``); a declared
-    column missing from ``df`` is NULL; columns not declared are dropped.
+    column missing from ``df`` is NULL; columns not declared are dropped, or with
+    ``keep_others`` follow the declared ones as they are.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     cols = []
@@ -39,7 +40,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
             cols.append(F.col(f.name).cast("string").alias(f.name))
         else:
             cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    others = [F.col(f"`{c}`") for c in df.columns if keep_others and c not in schema.fieldNames()]
+    return df.select(*cols, *others)
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -63,26 +65,31 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     )
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", infer: bool = False, multiline: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", infer: bool = False, multiline: bool = True, keep_others: bool = False
+) -> DataFrame:
     """Read one crash table from ``path`` with its declared column types;
-    ``multiline`` as in ``read_csv_text``."""
+    ``multiline`` as in ``read_csv_text``, ``keep_others`` as in ``conform``."""
     schema = TABLE_SCHEMAS[table]
     if fmt == "csv":
-        return conform(read_csv_text(spark, path, multiline), schema)
-    if infer:
-        return conform(spark.read.format(fmt).load(path), schema)
+        return conform(read_csv_text(spark, path, multiline), schema, keep_others)
+    if infer or keep_others:
+        return conform(spark.read.format(fmt).load(path), schema, keep_others)
     return spark.read.schema(schema).format(fmt).load(path)
 
 
 class CrashTables:
     """The six crash tables as lazy DataFrames, each read on first use."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", infer: bool = False, multiline: bool = True):
+    def __init__(
+        self, spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", infer: bool = False, multiline: bool = True, keep_others: bool = False
+    ):
         self.spark = spark
         self.paths = dict(paths)
         self.fmt = fmt
         self.infer = infer
         self.multiline = multiline
+        self.keep_others = keep_others
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -95,7 +102,7 @@ class CrashTables:
         if name not in self._frames:
             if name not in self.paths:
                 raise KeyError(f"no path for table {name}")
-            self._frames[name] = read_table(self.spark, self.paths[name], name, self.fmt, self.infer, self.multiline)
+            self._frames[name] = read_table(self.spark, self.paths[name], name, self.fmt, self.infer, self.multiline, self.keep_others)
         return self._frames[name]
 
     units = property(lambda self: self.table("units"))
@@ -107,9 +114,9 @@ class CrashTables:
 
 
 def load_tables(
-    spark: SparkSession, root: str, fmt: str = "parquet", suffix: str | None = None, infer: bool = False, multiline: bool = True
+    spark: SparkSession, root: str, fmt: str = "parquet", suffix: str | None = None, infer: bool = False, multiline: bool = True, keep_others: bool = False
 ) -> CrashTables:
     """The crash tables stored as ``<root>/<table>.<suffix>`` (suffix = format)."""
     ext = fmt if suffix is None else suffix
     root = root.rstrip("/")
-    return CrashTables(spark, {name: f"{root}/{name}.{ext}" for name in TABLE_NAMES}, fmt, infer, multiline)
+    return CrashTables(spark, {name: f"{root}/{name}.{ext}" for name in TABLE_NAMES}, fmt, infer, multiline, keep_others)

@@ -8,6 +8,7 @@ from support import assert_matches_sql, duck
 
 from crashlens import jobs
 from crashlens.plans import crashes as C
+from crashlens.plans import quality as Q
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
@@ -17,6 +18,7 @@ from crashlens.plans import crashes as C
         (jobs.crash_size_profile, C.CRASH_SIZE_PROFILE_SQL),
         (jobs.unit_licence_mismatch, C.UNIT_LICENCE_MISMATCH_SQL),
         (jobs.crash_summary, C.CRASH_SUMMARY_SQL),
+        (jobs.conflicting_records, Q.CONFLICTING_RECORDS_SQL),
     ],
 )
 def test_per_crash_tables(spark, folder, job, sql):

@@ -8,13 +8,16 @@ import io
 import zipfile
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
-from support import rows_of
+from support import rows_of, sql_rows
 
 from crashlens import jobs
+from crashlens.plans.report import ANALYSIS_REPORT_SQL
 from crashlens.schema import ARCHIVE_MEMBERS, TABLE_SCHEMAS
+from crashlens.storage import result_path
 
 
 def _is_int(text: str) -> bool:
@@ -159,3 +162,49 @@ def test_delivery_correction_counts(spark, brute, folder):
         seen |= crashes
     got = rows_of(jobs.delivery_correction_counts(spark, data_dir(folder)))
     assert got == expected
+
+
+def _stored(folder: str, table: str) -> list[tuple]:
+    names = TABLE_SCHEMAS[table].fieldNames()
+    return [tuple(r[n] for n in names) for r in pq.read_table(f"{data_dir(folder)}/{table}.parquet").to_pylist()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_units_version_history(spark, brute, folder):
+    records, versions = [], {}
+    for row, members in brute[folder]:
+        version = (row["modificationTime"].replace(tzinfo=None), row["path"])
+        for values in (members or {}).get(ARCHIVE_MEMBERS["units"], ([], []))[0]:
+            rec = _typed(values, TABLE_SCHEMAS["units"])
+            records.append((version, rec))
+            versions.setdefault(rec[0], set()).add(version)
+    expected = Counter()
+    for rec in _stored(folder, "units"):
+        expected[(*rec, None, None, min(versions[rec[0]])[0] if rec[0] in versions else None)] += 1
+    for version, rec in records:
+        later = [v for v in versions[rec[0]] if v > version]
+        expected[(*rec, version[1], version[0], min(later)[0] if later else None)] += 1
+    history = jobs.units_version_history(spark, data_dir(folder))
+    assert history.columns == [*TABLE_SCHEMAS["units"].fieldNames(), "source_path", "valid_from", "valid_to"]
+    assert rows_of(history) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_corrected_analysis_run(spark, brute, folder):
+    latest: dict[int, tuple] = {}
+    for row, members in brute[folder]:
+        for values in (members or {}).get(ARCHIVE_MEMBERS["units"], ([], []))[0]:
+            version, crash = (row["modificationTime"], row["path"]), int(values["CRASH_ID"])
+            latest[crash] = max(latest.get(crash, version), version)
+    report = jobs.corrected_analysis_run(spark, data_dir(folder))
+    con = duckdb.connect()
+    for table, schema in TABLE_SCHEMAS.items():
+        expected = Counter(rec for rec in _stored(folder, table) if rec[0] not in latest)
+        for row, members in brute[folder]:
+            for values in (members or {}).get(ARCHIVE_MEMBERS[table], ([], []))[0]:
+                if latest.get(int(values["CRASH_ID"])) == (row["modificationTime"], row["path"]):
+                    expected[_typed(values, schema)] += 1
+        written = result_path(spark, f"corrected_analysis_run/tables/{table}")
+        assert rows_of(spark.read.parquet(written)) == expected
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{written}/*.parquet')")
+    assert rows_of(report) == sql_rows(con, ANALYSIS_REPORT_SQL)[1]
