@@ -5,7 +5,8 @@ negative: little for tags that labelled pages have inside their articles, much
 for those found mostly outside.  One linear scan finds the contiguous region
 with the highest sum; its text is the result.  Elements that never belong to an
 article (menus, forms, adverts, reader comments and the like) are left out
-wherever they stand, and count as one cheap tag each.
+wherever they stand, and count as one cheap tag each.  They end where HTML ends
+them, also without an end tag, and stay if the article itself stands in them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,50 +40,163 @@ _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp",
     "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# Names an article element that is a reader's comment and not the page's article.
+_COMMENT = re.compile(r"(?:^|[\s_-])comment(?:$|[\s_-])", re.I)
+# End tags may be left out.  A start tag ends the open elements listed for it,
+# back to the last element that shuts them in.
+_SHUTS = ("table", "td", "th", "caption", "button", "object")
+_CELLS = ("td", "th")
+_ROWS = ("tr", *_CELLS)
+_GROUPS = ("tbody", "thead", "tfoot", "caption", "colgroup", *_ROWS)
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu", *_SHUTS)),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", *_SHUTS))),
+    **dict.fromkeys(_CELLS, (_CELLS, ("table",))),
+    "tr": (("caption", "colgroup", *_ROWS), ("table",)),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (_GROUPS, ("table",))),
+    "option": (("option",), ("select",)),
+    "a": (("a",), _SHUTS),
+}
+_ENDS_P = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+    "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre",
+    "search", "section", "summary", "table", "ul",
+}
 LEAST, MOST = 0.05, 4.0
+_FIXED = {"-": LEAST, "|": math.inf}
+
+
+class _Open:
+    """The elements open at a place of a page, and what was read so far."""
+
+    def __init__(self) -> None:
+        self.read: list[tuple[str | None, str, bool]] = []
+        # Of each element its name and, if it may be left out, where it began.
+        self.stack: list[tuple[str, int | None]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.around: list[int] = []
+
+    def last(self, names: tuple[str, ...]) -> int:
+        return max((self.places[x][-1] for x in names if self.places[x]), default=-1)
+
+    def inside(self) -> bool:
+        return bool(self.places["article"] or self.places["main"])
+
+    def push(self, name: str, begin: int | None) -> None:
+        if begin is not None:
+            self.around.append(len(self.stack))
+        self.places[name].append(len(self.stack))
+        self.stack.append((name, begin))
+
+    def cut(self, begin: int) -> None:
+        self.read[begin:] = [("-", "", self.read[begin][2])]
 
+    def close(self, place: int) -> None:
+        """End the element at ``place`` and all in it."""
+        while len(self.stack) > place:
+            name, begin = self.stack.pop()
+            self.places[name].pop()
+            if begin is not None:
+                self.around.pop()
+                self.cut(begin)
 
-def tokens(page: str) -> Iterator[tuple[str | None, str, bool]]:
+    def text(self, text: str) -> None:
+        if not text.isspace():
+            self.end_head()
+        self.read.append((None, text, self.inside()))
+
+    def end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.close(len(self.stack) - 1)
+
+    def start(self, name: str) -> None:
+        """End what a start tag ends."""
+        if name not in _VOID:
+            self.end_head()
+        if self.places["p"] and name in _ENDS_P and (place := self.last(("p",))) > self.last(_SHUTS):
+            self.close(place)
+        if name in _ENDS:
+            ended, shut = _ENDS[name]
+            while (place := self.last(ended)) > self.last(tuple(x for x in shut if x not in ended)):
+                self.close(place)
+
+    def end(self, name: str) -> bool:
+        """Apply an end tag; whether the element it ends was left out."""
+        place = self.last((name,))
+        if place < 0 or place < self.last(("table",) if name in _GROUPS else tuple(x for x in _SHUTS if x != name)):
+            return False
+        begin = self.stack[place][1]
+        if name not in _INLINE or all(self.stack[i][0] in _INLINE for i in range(len(self.stack) - 1, place, -1)):
+            self.close(place)
+        elif begin is not None:
+            # It ends here, but blocks that began in it go on.
+            self.around.remove(place)
+            self.stack[place] = name, None
+            self.cut(begin)
+        return begin is not None
+
+    def keep(self, again: bool) -> None:
+        """Leave out none of the open elements, for an article begins in them.
+        After an earlier article, they make a region of their own."""
+        for place in self.around:
+            name, begin = self.stack[place]
+            self.stack[place] = name, None
+            if again:
+                self.read[begin] = "|", "", self.read[begin][2]
+        self.around = []
+
+
+def tokens(page: str) -> list[tuple[str | None, str, bool]]:
     """``(tag, text, inside)`` in page order: a tag's name and no text, or text
-    and no tag.  A whole element around an article comes as one tag ``-``.
+    and no tag.  A whole element around an article comes as one tag ``-``, unless
+    an article or main element stands in it.  Regions do not cross a tag ``|``.
     ``inside`` tells whether an article or main element is open."""
-    at, depth, articles, skipped = 0, 0, 0, ""
+    at, opened, ended = 0, _Open(), False
+    read = opened.read
     for found in _TAG.finditer(page):
         if found.start() < at:
             continue
-        if found.start() > at and not skipped:
-            yield None, page[at : found.start()], articles > 0
+        if found.start() > at:
+            opened.text(page[at : found.start()])
         at = found.end()
         name = (found[2] or "").lower()
         if not name:
             continue
-        closing = bool(found[1])
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
+        if found[1]:
+            inside = opened.inside()
+            ended |= name == "article"
+            if not opened.end(name):
+                read.append((name, "", inside))
             continue
-        if not closing and name not in _VOID and not found[3].endswith("/") and _is_around(name, found[3], articles):
-            yield "-", "", articles > 0
-            if name in _RAW:
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            else:
-                skipped, depth = name, 1
+        if name in _RAW and not found[3].endswith("/"):
+            read.append(("-", "", opened.inside()))
+            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
             continue
-        if name in _ARTICLE:
-            articles = max(0, articles + (-1 if closing else 1))
-        yield name, "", articles > 0 or (closing and name in _ARTICLE)
-    if at < len(page) and not skipped:
-        yield None, page[at:], articles > 0
+        opened.start(name)
+        if name == "main" or (name == "article" and not opened.places["article"] and not _named(_COMMENT, found[3])):
+            opened.keep(ended)
+        single = name in _VOID or found[3].endswith("/")
+        begin = len(read) if not single and _is_around(name, found[3], opened.inside()) else None
+        if not single:
+            opened.push(name, begin)
+        read.append((name, "", opened.inside()))
+    if at < len(page):
+        opened.text(page[at:])
+    opened.close(0)
+    return read
+
+
+def _named(words: re.Pattern, attributes: str) -> bool:
+    return any(words.search(" ".join(filter(None, x))) for x in _NAMED.findall(attributes))
 
 
-def _is_around(name: str, attributes: str, articles: int) -> bool:
-    if name in _OUTSIDE or (name == "header" and not articles):
+def _is_around(name: str, attributes: str, inside: bool) -> bool:
+    if name in _OUTSIDE or (name == "header" and not inside):
         return True
     if name in _ARTICLE or name in ("html", "body") or not attributes:
         return False
-    return any(_AROUND.search(" ".join(filter(None, x))) for x in _NAMED.findall(attributes))
+    return _named(_AROUND, attributes)
 
 
 def learn_weights(pages: DataFrame, most_pages: int = 1000) -> dict[str, float]:
@@ -96,7 +210,7 @@ def learn_weights(pages: DataFrame, most_pages: int = 1000) -> dict[str, float]:
         seen: Counter = Counter()
         for batch in batches:
             for page in batch.column("html").to_pylist():
-                seen.update((tag, inside) for tag, _, inside in tokens(page) if tag)
+                seen.update((tag, inside) for tag, _, inside in tokens(page) if tag and tag != "|")
         keys = list(seen)
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.bool_()), pa.array([seen[k] for k in keys], pa.int64())],
@@ -123,7 +237,7 @@ def best_region(page: str, weights: dict[str, float]) -> str:
         else:
             if tag not in _INLINE:
                 pieces.append(" ")
-            score -= LEAST if tag == "-" else weights.get(tag, 1.0)
+            score -= _FIXED[tag] if tag in _FIXED else weights.get(tag, 1.0)
             if score <= 0:
                 score, start = 0.0, len(pieces)
     return " ".join(html.unescape("".join(pieces[slice(*region)])).split())

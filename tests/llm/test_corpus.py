@@ -256,6 +256,30 @@ def test_main_text(spark):
     assert main_text(pages.limit(0), learn_weights(pages.limit(0))).count() == 0
 
 
+def test_parts_around_an_article_end_where_html_ends_them():
+    text = "one two three four five six seven eight nine ten"
+    for page in (
+        f'<div><p class="notice">Note<p>{text}</div>',
+        f'<ul><li class="share">Share</ul><p>{text}',
+        f'<dl><dt class="ad">Buy<dd>{text}</dl>',
+        f'<table><tr><td class="nav">Menu<td>{text}</table>',
+        f'<article><div class="ad">Buy</article><p>{text}',
+        f"<html><head><title>T</title><meta name=x><body><p>{text}",
+    ):
+        assert best_region(page, {}) == text, page
+
+
+def test_an_article_stays_inside_parts_around_it():
+    text = "one two three four five six seven eight nine ten"
+    for page in (
+        f'<div class="content has-sidebar"><article><p>{text}</article><div class="sidebar">More to read</div></div>',
+        f'<form id="page"><nav>Home News Shop</nav><main><p>{text}</main></form>',
+        f'<article>{text}</article><aside><article>Another one</article></aside>',
+        f'<article>{text}</article><ol class="comments"><li><article class="comment">{text} {text}</article></ol>',
+    ):
+        assert best_region(page, {"aside": 0.1, "article": 0.1}) == text, page
+
+
 # ------------------------------------------------------------ pipeline
 
 
