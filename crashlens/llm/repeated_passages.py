@@ -3,9 +3,9 @@
 A passage counts as repeated from 13 words on.  The work has two steps.
 
 First, recurring passages are confirmed.  Every window of 13 words is reduced to
-a code and filed under its seed: the six-word phrase in it with the lowest hash,
-which is the same wherever the window stands.  Neighbouring windows mostly share
-a seed and travel as one row.  Rows meet by seed, and each window learns whether
+a 64-bit code and filed under its seed: the six-word phrase in it with the lowest
+hash, which is the same wherever the window stands.  Neighbouring windows mostly
+share a seed and travel as one row.  Rows meet by seed, and each window learns whether
 a document with a smaller id has it.  A task first settles repeats within its own
 documents, so a passage found everywhere sends one row per task and not one per
 document.
@@ -86,9 +86,9 @@ def _windows(size: int):
             settled = known[begin]
             # Settled rows only pass through; they are spread evenly.
             key = np.where(settled, mix((docs[begin] + start[begin]).astype(np.uint64)), seed[begin]).view(np.int64)
-            short = np.where(known, 0, 4)
+            short = np.where(known, 0, 8)
             offsets = np.append(0, np.cumsum(short))[np.append(begin, len(inside))].astype(np.int32)
-            packed = (codes[~known] >> np.uint64(32)).astype("<u4").tobytes()
+            packed = codes[~known].astype("<u8").tobytes()
             binary = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(packed)])
             yield _rows(
                 [key, docs[begin], rows[text[begin]], start[begin].astype(np.int32), count.astype(np.int32), binary, pa.array(source[begin], mask=~settled)],
@@ -102,13 +102,13 @@ def _match(table: pa.Table) -> pa.RecordBatch | None:
     """Runs of windows that a smaller document has, among rows sorted by seed,
     document and start with all rows of each seed."""
     table = table.combine_chunks()
-    seed, doc_ids, row, start, n = (table.column(x).to_numpy() for x in ("seed", "doc_id", "row", "start", "n"))
-    codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), "<u4").astype(np.uint64)
-    group = np.cumsum(np.append(0, seed[1:] != seed[:-1])).astype(np.uint64)
+    doc_ids, row, start, n = (table.column(x).to_numpy() for x in ("doc_id", "row", "start", "n"))
+    codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), "<u8")
     at = np.repeat(np.arange(len(n)), n)
     if not len(at):
         return None
-    source = doc_ids[at][_first_by_key((group[at] << np.uint64(32)) | codes)]
+    # Equal windows have equal seeds, so the first one has the smallest document.
+    source = doc_ids[at][_first_by_key(codes)]
     position = start[at] + np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
     found = np.flatnonzero(source < doc_ids[at])
     if not len(found):

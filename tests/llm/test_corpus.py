@@ -159,6 +159,13 @@ def test_repeated_passages_against_all_windows(spark, documents, nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_passages_that_agree_in_half_their_hash_are_not_repeats(spark):
+    start = "w37840 w37841 w37842 w37843 w37844 w37845 a b c d e f"
+    rows = [(i, f"{start} {last}") for i, last in enumerate(("v13376", "v16800", "v20090", "v61183", "v20090"))]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 13}
+
+
 # ------------------------------------------------------------ near-duplicates
 
 
