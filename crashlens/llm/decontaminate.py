@@ -1,15 +1,10 @@
 """Find benchmark items inside documents, also where they were edited.
 
-From every word of every document, and from the start of every item, a random
-walk reads words: after each step it stays or moves on, as a random function of
-the step and the word says (the embedding of Chakraborty, Goldenberg and Koucky).
-Two texts a few edits apart soon fall into step again, so their walks read the
-same word at most steps.  A few steps, spread over twice the item's length, are
-sampled; a window that agrees with an item on all of them is a candidate.  That
-is repeated with other walks and samples until the chance to miss an item is
-small.  Candidates are verified by their exact edit distance in words.
-
-Most windows fail on the first sampled word, so their walks end after a few steps.
+An item of which at most k words may differ is cut into k + 1 pieces.  Wherever a
+document holds the item, the edits cannot touch every piece, so at least one
+stands there unchanged.  Places that hold a piece are looked up by hash; no match
+is missed.  Of these places, those with too few of the item's words around them
+are dropped, and the others are verified by their exact edit distance in words.
 """
 
 from __future__ import annotations
@@ -21,92 +16,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import hash_words, mix, split_words, text_slices
-
-SAMPLED_STEPS = 4
-_STEP = 0x9E3779B97F4A7C15
-
-
-class Walks:
-    """Walks over items of ``low`` to twice ``low`` words, one table per repeat."""
-
-    def __init__(self, items: list[np.ndarray], numbers: list[int], low: int, repeats: int):
-        self.numbers, self.low, self.tables = np.array(numbers), low, []
-        padded = np.zeros((len(items), 2 * low), np.uint64)
-        for row, item in zip(padded, items, strict=True):
-            row[: min(len(item), 2 * low)] = item[: 2 * low]
-        flat, starts = padded.ravel(), np.arange(len(items)) * 2 * low
-        random = np.random.default_rng(low)
-        width = 2 * low / SAMPLED_STEPS
-        for repeat in range(repeats):
-            steps = [int(random.uniform(k * width, (k + 1) * width)) for k in range(SAMPLED_STEPS)]
-            sampled, place, at = [], starts, 0
-            moves = _moves(flat, repeat)
-            for step in steps:
-                place, at = _walk(moves, place, at, step), step
-                sampled.append(flat[place])
-            key = _key(sampled)
-            order = np.argsort(key, kind="stable")
-            # Whether an item may have a word at a step, by 16 bits of its hash.
-            maybe = np.zeros((SAMPLED_STEPS, 1 << 16), bool)
-            for k, word in enumerate(sampled):
-                maybe[k, word >> np.uint64(48)] = True
-            self.tables.append((steps, maybe, key[order], order))
-
-    def candidates(self, n: int, words: np.ndarray, moves: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Windows among the first n words, by their start, and the items they
-        agree with."""
-        high = (words >> np.uint64(48)).astype(np.uint16)
-        for (steps, maybe, keys, order), bits in zip(self.tables, moves, strict=True):
-            start = place = np.arange(n, dtype=np.int32)
-            at, sampled = 0, []
-            for k, step in enumerate(steps):
-                place, at = _walk(bits, place, at, step), step
-                good = np.flatnonzero(maybe[k][high[place]])
-                start, place = start[good], place[good]
-                sampled = [x[good] for x in sampled] + [words[place]]
-            key = _key(sampled)
-            first, last = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-            hit = np.flatnonzero(first < last)
-            count = (last - first)[hit]
-            item = np.repeat(first[hit], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            yield np.repeat(start[hit], count), self.numbers[order[item]]
-
-
-def _moves(words: np.ndarray, repeat: int) -> np.ndarray:
-    """64 random bits of each word, as eight rows of bytes: whether a walk that
-    stands on the word moves on, step by step."""
-    bits = mix(words + np.uint64(_STEP * (repeat + 1) % 2**64))
-    return np.ascontiguousarray(bits.view(np.uint8).reshape(-1, 8).T)
-
-
-def _walk(moves: np.ndarray, place: np.ndarray, at: int, to: int) -> np.ndarray:
-    for step in range(at, to):
-        place = place + ((moves[step // 8 % 8] >> np.uint8(step % 8)) & np.uint8(1))[place]
-    return place
-
-
-def _key(sampled: list[np.ndarray]) -> np.ndarray:
-    key = np.zeros(len(sampled[0]), np.uint64)
-    for word in sampled:
-        key = mix(key + word)
-    return key
-
-
-def edits(item: np.ndarray, window: np.ndarray) -> int:
-    """Fewest words to insert, delete or replace to turn ``item`` into a start of
-    ``window``."""
-    place = np.arange(len(window) + 1)
-    row = place.copy()
-    for i, word in enumerate(item, 1):
+from crashlens.llm.words import hash_windows, hash_words, split_words, text_slices
+
+_BITS = 22
+
+
+class Pieces:
+    """The pieces of ``size`` words of all items."""
+
+    def __init__(self, size: int, pieces: list[tuple[int, int, int]]):
+        keys, items, offsets = (np.array(x, t) for x, t in zip(zip(*pieces, strict=True), (np.uint64, np.int64, np.int64), strict=True))
+        order = np.argsort(keys, kind="stable")
+        self.size, self.keys, self.items, self.offsets = size, keys[order], items[order], offsets[order]
+        # Whether a phrase may be a piece, by some bits of its hash.
+        self.maybe = np.zeros(1 << _BITS, bool)
+        self.maybe[keys >> np.uint64(64 - _BITS)] = True
+
+    def places(self, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that have a piece in common with a text, and where they would
+        begin if nothing before the piece was edited."""
+        phrases = hash_windows(hashes, self.size)
+        at = np.flatnonzero(self.maybe[phrases >> np.uint64(64 - _BITS)])
+        at = at[text[at] == text[at + self.size - 1]]
+        first, last = (np.searchsorted(self.keys, phrases[at], side=x) for x in ("left", "right"))
+        count = last - first
+        piece = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return self.items[piece], np.repeat(at, count) - self.offsets[piece]
+
+
+def cut_pieces(items: list[np.ndarray], allowed: list[int]) -> list[Pieces]:
+    """Cut each item into one piece more than it may have edits."""
+    by_size: dict[int, list[tuple[int, int, int]]] = {}
+    for i, (item, most) in enumerate(zip(items, allowed, strict=True)):
+        ends = np.arange(most + 2) * len(item) // (most + 1)
+        for start, end in zip(ends.tolist(), ends[1:].tolist(), strict=False):
+            if start < end:
+                by_size.setdefault(end - start, []).append((int(hash_windows(item[start:end], end - start)[0]), i, start))
+    return [Pieces(size, pieces) for size, pieces in by_size.items()]
+
+
+def edits(item: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """For each place in ``window``, its end included, the fewest words to insert,
+    delete or replace to turn ``item`` into words that begin there."""
+    place, window = np.arange(len(window) + 1), window[::-1]
+    row = np.zeros(len(place), np.int64)
+    for i, word in enumerate(item[::-1], 1):
         change = np.minimum(row[1:] + 1, row[:-1] + (window != word))
         row = np.minimum.accumulate(np.concatenate(([i], change)) - place) + place
-    return int(row.min())
+    return row[::-1]
 
 
-def benchmark_matches(
-    docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 8, repeats: int = 12, block: int = 10_000
-) -> DataFrame:
+def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8, min_words: int = 8, block: int = 10_000) -> DataFrame:
     """``doc_id, item_id, start, n_edits``: each document that holds an item.
 
     An item of n words counts as held from ``start`` (in words) on if at most
@@ -124,38 +84,32 @@ def benchmark_matches(
     found = None
     for number in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-        matches = rows.mapInArrow(_finder(part, similarity, min_words, repeats), "doc_id bigint, item_id bigint, start bigint, n_edits bigint")
+        matches = rows.mapInArrow(_finder(part, similarity, min_words), "doc_id bigint, item_id bigint, start bigint, n_edits bigint")
         found = matches if found is None else found.union(matches)
     best = F.min(F.struct("n_edits", "start")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.start", "best.n_edits")
 
 
-def _finder(part: list, similarity: float, min_words: int, repeats: int):
+def _finder(part: list, similarity: float, min_words: int):
     split = split_words(pa.array([x.text for x in part], pa.string()), plain=True)
     hashes = hash_words(split)
-    own = [hashes[a:b] for a, b in zip(split.first, split.first[1:], strict=False)]
-    classes: dict[int, list[int]] = {}
-    for i, item in enumerate(own):
-        if len(item) >= max(1, min_words):
-            classes.setdefault(1 << (len(item).bit_length() - 1), []).append(i)
-    item_ids = [x.item_id for x in part]
+    long = [i for i, n in enumerate(np.diff(split.first).tolist()) if n >= max(1, min_words)]
+    own = [hashes[split.first[i] : split.first[i + 1]] for i in long]
+    item_ids = [part[i].item_id for i in long]
+    allowed = [int((1 - similarity) * len(x) + 1e-9) for x in own]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walks = [Walks([own[i] for i in members], members, low, repeats) for low, members in classes.items()]
-        for batch in text_slices(batches, limit=1 << 19):
+        tables = cut_pieces(own, allowed)
+        for batch in text_slices(batches, limit=1 << 21):
             words = split_words(batch.column("text"), plain=True)
             hashes, text = hash_words(words), words.text_of_word
-            # Walks may run over the end of the last text.
-            padded = np.append(hashes, np.zeros(2 * max(classes, default=0), np.uint64))
-            moves = [_moves(padded, repeat) for repeat in range(repeats)] if walks else []
-            seen = [np.stack(x) for walk in walks for x in walk.candidates(len(hashes), padded, moves)]
+            found = [np.stack(x.places(hashes, text)) for x in tables if len(hashes) >= x.size]
+            found = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64)
             out = []
-            for start, i in np.unique(np.concatenate(seen, axis=1), axis=1).T.tolist() if seen else ():
-                item, end = own[i], words.first[text[start] + 1]
-                allowed = int((1 - similarity) * len(item) + 1e-9)
-                n = edits(item, hashes[start : min(end, start + len(item) + allowed)])
-                if n <= allowed:
-                    out.append((int(text[start]), item_ids[i], int(start - words.first[text[start]]), n))
+            bounds = np.flatnonzero(np.diff(found[0], prepend=-1, append=-1)) if found.size else []
+            for low, high in zip(bounds, bounds[1:], strict=False):
+                i = int(found[0, low])
+                out += [(t, item_ids[i], start, n) for t, start, n in _verified(own[i], allowed[i], found[1, low:high], hashes, text, words.first)]
             doc, *rest = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc, pa.int64())), *(pa.array(x, pa.int64()) for x in rest)],
@@ -163,3 +117,22 @@ def _finder(part: list, similarity: float, min_words: int, repeats: int):
             )
 
     return find
+
+
+def _verified(
+    item: np.ndarray, allowed: int, starts: np.ndarray, hashes: np.ndarray, text: np.ndarray, first: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """Text, start in it and edits of the item, for each of the places that hold it."""
+    known, span = np.sort(item), np.arange(-allowed, len(item) + allowed)
+    step = max(1, (1 << 20) // len(span))
+    for low in range(0, len(starts), step):
+        around = hashes[np.clip(starts[low : low + step, None] + span, 0, len(hashes) - 1)]
+        shared = known[np.minimum(np.searchsorted(known, around), len(known) - 1)] == around
+        for start in starts[low : low + step][shared.sum(axis=1) >= len(item) - allowed].tolist():
+            # The words around a place may belong to more than one text.
+            for t in range(text[max(0, start - allowed)], text[min(len(text), start + len(item) + allowed) - 1] + 1):
+                begin, end = max(int(first[t]), start - allowed), min(int(first[t + 1]), start + len(item) + allowed)
+                if end - begin >= len(item) - allowed:
+                    n = edits(item, hashes[begin:end])
+                    if n.min() <= allowed:
+                        yield t, begin + int(n.argmin()) - int(first[t]), int(n.min())

@@ -219,7 +219,20 @@ def test_edits_to_the_start_of_a_window():
     rng = np.random.default_rng(1)
     for _ in range(200):
         a, b = (rng.integers(0, 4, rng.integers(0, 12)) for _ in range(2))
-        assert edits(a, b) == brute(a.tolist(), b.tolist())
+        assert edits(a, b).tolist() == [brute(a.tolist(), b[i:].tolist()) for i in range(len(b) + 1)]
+
+
+def test_benchmark_items_are_found_up_to_the_last_edit_allowed(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(_prose(rng, rng.randint(8, 90)))) for i in range(200)]
+    rows = []
+    for i, text in items:
+        words = text.split()
+        for j, place in enumerate(sorted(rng.sample(range(len(words)), len(words) // 5), reverse=True)):
+            words[place : place + 1] = [[], ["changed"], [words[place], "more"]][j % 3]
+        rows.append((i, " ".join(_prose(rng, 40) + words + _prose(rng, 40))))
+    docs, table = spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, table).collect()} == {(i, i) for i, _ in items}
 
 
 def test_edited_benchmark_items_are_found(spark, documents, nothing):
@@ -236,9 +249,7 @@ def test_edited_benchmark_items_are_found(spark, documents, nothing):
     rows += [(60_000 + i, " ".join(_prose(rng, 300)), None, None) for i in range(50)]
     docs, table = documents.union(spark.createDataFrame(rows, documents.schema)), spark.createDataFrame(items, "item_id bigint, text string")
     got = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, table, block=25).collect()}
-    assert got <= expected
-    assert {x for x in expected if x[0] % 2 == 0} <= got
-    assert len(got) >= 0.95 * len(expected)
+    assert got == expected
     assert benchmark_matches(nothing, table).count() == 0
     assert benchmark_matches(docs, table.limit(0)).count() == 0
 
