@@ -71,8 +71,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8
 
     An item of n words counts as held from ``start`` (in words) on if at most
     ``(1 - similarity) * n`` words differ; the best place is returned.  Case and
-    ASCII punctuation are ignored.  Items under ``min_words`` words say too little
-    to be found, null ones included.  Items are taken ``block`` at a time, all
+    ASCII punctuation are ignored.  Items under ``min_words`` words are found only
+    where no word differs; null ones and those without words, nowhere.  Items are taken ``block`` at a time, all
     documents being read once for each block.
 
     Repeated rows of a document or an item count once; so do rows with the same
@@ -93,10 +93,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = 0.8
 def _finder(part: list, similarity: float, min_words: int):
     split = split_words(pa.array([x.text for x in part], pa.string()), plain=True)
     hashes = hash_words(split)
-    long = [i for i, n in enumerate(np.diff(split.first).tolist()) if n >= max(1, min_words)]
-    own = [hashes[split.first[i] : split.first[i + 1]] for i in long]
-    item_ids = [part[i].item_id for i in long]
-    allowed = [int((1 - similarity) * len(x) + 1e-9) for x in own]
+    filled = np.flatnonzero(np.diff(split.first)).tolist()
+    own = [hashes[split.first[i] : split.first[i + 1]] for i in filled]
+    item_ids = [part[i].item_id for i in filled]
+    allowed = [int((1 - similarity) * len(x) + 1e-9) if len(x) >= min_words else 0 for x in own]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = cut_pieces(own, allowed)
@@ -123,6 +123,11 @@ def _verified(
     item: np.ndarray, allowed: int, starts: np.ndarray, hashes: np.ndarray, text: np.ndarray, first: np.ndarray
 ) -> Iterator[tuple[int, int, int]]:
     """Text, start in it and edits of the item, for each of the places that hold it."""
+    if not allowed:
+        # The one piece is the whole item; its first place in each text will do.
+        texts, places = np.unique(text[starts], return_index=True)
+        yield from zip(texts.tolist(), (starts[places] - first[texts]).tolist(), [0] * len(texts), strict=True)
+        return
     known, span = np.sort(item), np.arange(-allowed, len(item) + allowed)
     step = max(1, (1 << 20) // len(span))
     for low in range(0, len(starts), step):

@@ -247,7 +247,13 @@ def test_edited_benchmark_items_are_found(spark, documents, nothing):
         rows.append((50_000 + i, " ".join(_prose(rng, 40) + [words[0].title() + ",", *words[1:]] + _prose(rng, 40)), None, None))
         expected.add((50_000 + i, item))
     rows += [(60_000 + i, " ".join(_prose(rng, 300)), None, None) for i in range(50)]
+    rows += [(70_000, "The end -- of\nThe, line", None, None), (70_001, "of them", None, None)]
     docs, table = documents.union(spark.createDataFrame(rows, documents.schema)), spark.createDataFrame(items, "item_id bigint, text string")
+    for r in docs.collect():
+        plain = re.sub(r"[\x00-\x7F]", lambda x: x[0].lower() if x[0].isalnum() else " ", r.text or "")
+        if " of the " in f" {' '.join(WORD.findall(plain))} ":
+            expected.add((r.doc_id, 78))
+    assert (70_000, 78) in expected
     got = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, table, block=25).collect()}
     assert got == expected
     assert benchmark_matches(nothing, table).count() == 0
