@@ -44,8 +44,10 @@ def repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    matches = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(matches.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Ids may be null, so rows are told apart by id and text.
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    matches = benchmark_matches(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return keyed.join(matches.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -325,3 +325,13 @@ def test_pipeline_stages(spark, documents, tokenizer, tmp_path):
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_documents_without_id_are_dropped_for_benchmark_items(spark, tmp_path):
+    import corpus_pipeline
+
+    item = " ".join(_prose(random.Random(9), 20))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, f"see {item} there"), (None, "something else"), (1, item), (2, "more")], "doc_id bigint, text string")
+    kept = corpus_pipeline.benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(None, "something else"), (2, "more")}
