@@ -36,9 +36,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds, and drop documents of which
-    nothing is left."""
+    nothing is left.  Line breaks and indentation stay."""
     cleaned = remove_repeated_passages(docs, carry=True)
-    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
+    changed = {"text": F.col("cut_text"), "n_chars": F.length("cut_text").cast(docs.schema["n_chars"].dataType)}
     return cleaned.where("n_removed < n_words").select(*(changed.get(x, F.col("carried")[x]).alias(x) for x in docs.columns))
 
 

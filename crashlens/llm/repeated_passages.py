@@ -17,6 +17,7 @@ which finds every occurrence in them by the text itself.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 from crashlens.llm.words import covered, hash_windows, hash_words, mix, split_words, text_slices
 
 SEED_WORDS = 6
+_WORD = re.compile(r"[^ \t-\r]+")
 # A row has either the codes of ``n`` windows or, once settled, a source.
 ROW_SCHEMA = "seed bigint, doc_id bigint, row bigint, start int, n int, codes binary, source bigint"
 RUN_SCHEMA = "doc_id bigint, row bigint, start int, n int, source bigint"
@@ -161,6 +163,17 @@ def _passages(spans: list[dict], words: list[bytes], size: int) -> Iterator[tupl
             end = max(end or 0, span["start"] + span["n"])
 
 
+def _cut(text: str, gone: np.ndarray) -> str:
+    """The text without the words that are gone and the white space between them."""
+    spans = [x.span() for x in _WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+    kept, at = [], 0
+    for first, end in zip(edges[::2], edges[1::2], strict=True):
+        kept.append(text[at : spans[first][0]])
+        at = spans[end - 1][1]
+    return "".join([*kept, text[at:]])
+
+
 def _remover(size: int, carried: list[str]):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
@@ -175,8 +188,8 @@ def _remover(size: int, carried: list[str]):
                     automaton.add_word(passage, (n, source if known is None else min(source, known[1])))
             if len(automaton):
                 automaton.make_automaton()
-            removed, kept = [], []
-            for doc_id, words in zip(doc_ids, texts, strict=True):
+            removed, kept, cut = [], [], []
+            for doc_id, words, whole in zip(doc_ids, texts, batch.column("text").to_pylist() if carried else doc_ids, strict=True):
                 gone = np.zeros(len(words), bool)
                 if len(automaton) and len(words) >= size and doc_id is not None:
                     text = " " + b" ".join(words).decode() + " "
@@ -187,9 +200,12 @@ def _remover(size: int, carried: list[str]):
                         gone = covered(len(words), np.searchsorted(spaces, ends) - lengths, lengths)
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join([w for w, x in zip(words, gone.tolist(), strict=True) if not x] if removed[-1] else words).decode())
+                if carried:
+                    cut.append(_cut(whole, gone) if removed[-1] else whole)
+            more = {"cut_text": pa.array(cut, pa.string())} | {x: batch.column(x) for x in carried} if carried else {}
             yield _rows(
-                [batch.column("doc_id"), np.array([len(x) for x in texts]), np.array(removed), pa.array(kept, pa.string()), *(batch.column(x) for x in carried)],
-                ["doc_id", "n_words", "n_removed", "kept_text", *carried],
+                [batch.column("doc_id"), np.array([len(x) for x in texts]), np.array(removed), pa.array(kept, pa.string()), *more.values()],
+                ["doc_id", "n_words", "n_removed", "kept_text", *more],
             )
 
     return remove
@@ -200,8 +216,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, carry: bool = Fals
 
     A word goes if a window of ``size`` words covers it whose words also stand
     in a document with a smaller ``doc_id``; windows are judged on the input.
-    The kept words are joined by one space.  With ``carry``, a struct ``carried``
-    holds the document's columns as they came, except ``text``.
+    The kept words are joined by one space.  With ``carry``, ``cut_text`` is
+    the text as it came with only the passages cut out, and a struct ``carried``
+    holds the document's other columns.
 
     A null text has no words.  Rows without ``doc_id`` keep all their words and
     take none from others.  Rows with the same id are one document: they take
@@ -216,5 +233,5 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, carry: bool = Fals
     joined = rows.join(spans, ["doc_id", "row"], "left")
     schema = StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
     if carry:
-        schema = schema.add(rows.schema["carried"])
+        schema = schema.add("cut_text", "string").add(rows.schema["carried"])
     return joined.mapInArrow(_remover(size, ["carried"] * carry), schema)

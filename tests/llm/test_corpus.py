@@ -335,3 +335,13 @@ def test_documents_without_id_are_dropped_for_benchmark_items(spark, tmp_path):
     docs = spark.createDataFrame([(None, f"see {item} there"), (None, "something else"), (1, item), (2, "more")], "doc_id bigint, text string")
     kept = corpus_pipeline.benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert {tuple(r) for r in kept} == {(None, "something else"), (2, "more")}
+
+
+def test_cutting_repeats_keeps_the_layout(spark):
+    import corpus_pipeline
+
+    passage = " ".join(_prose(random.Random(10), 15))
+    texts = ["a first\n    text\n" + passage, f"def f():\n    {passage}\n    return  1\n"]
+    docs = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(texts)], "doc_id bigint, text string, n_chars bigint")
+    kept = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.repeats(spark, docs, "").collect()}
+    assert kept == {0: (texts[0], len(texts[0])), 1: ("def f():\n    \n    return  1\n", 28)}
