@@ -57,7 +57,7 @@ def joined_count(
     return counted.agg(F.coalesce(F.sum(product), F.lit(0).cast("bigint")).alias(name))
 
 
-def _salts(big: DataFrame, small: DataFrame, key: str, how: str, weight: str | None, rows_per_task: int) -> DataFrame:
+def _salts(big: DataFrame, small: DataFrame, key: str, weight: str | None, rows_per_task: int) -> DataFrame:
     """Keys whose joined rows are too many for one task, with the number of salts
     on each side (``_big``, ``_small``).
 
@@ -69,9 +69,28 @@ def _salts(big: DataFrame, small: DataFrame, key: str, how: str, weight: str | N
     wanted = F.ceil(F.col("_n").cast("double") * F.col("_m") / rows_per_task)
     heavy = n_big.join(n_small, key).withColumn("_wanted", wanted).where("_wanted > 1")
     heavy = heavy.withColumn("_big", F.least("_n", "_wanted").cast("int"))
-    # A left join may not copy rows of big, or unmatched copies would show.
-    on_small = F.ceil(F.col("_wanted") / F.col("_big")).cast("int") if how == "inner" else F.lit(1)
-    return heavy.select(key, "_big", on_small.alias("_small"))
+    return heavy.select(key, "_big", F.ceil(F.col("_wanted") / F.col("_big")).cast("int").alias("_small"))
+
+
+def deal_rows(side: DataFrame, salts: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """The rows of ``side`` whose key is listed in ``salts``, dealt over the key's
+    ``own`` salts and copied to each of its ``other`` ones.
+
+    A salt follows from the row's own values alone, so a task that runs again
+    gives each row the salt it had before, in whatever order its rows arrive.
+    Identical rows stay one row with a count: ``<own>_copies`` says how many of
+    them have the salts ``<own>_salt`` and ``<other>_salt``.
+    """
+    columns = side.columns
+    equal = side.join(salts, key).groupBy(*columns, own, other).agg(F.count(F.lit(1)).alias("_copies"))
+    turn = F.explode(F.sequence(F.lit(0), F.least(F.col("_copies"), F.col(own)).cast("int") - 1))
+    dealt = equal.withColumn("_turn", turn)
+    return dealt.select(
+        *columns,
+        F.pmod(F.xxhash64(*columns) + F.col("_turn"), F.col(own)).cast("int").alias(f"{own}_salt"),
+        F.ceil((F.col("_copies") - F.col("_turn")) / F.col(own)).alias(f"{own}_copies"),
+        F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_salt"),
+    )
 
 
 def salted_join(
@@ -81,31 +100,29 @@ def salted_join(
     how: str = "inner",
     weight: str | None = None,
     rows_per_task: int = ROWS_PER_TASK,
-    seed: int = 17,
 ) -> DataFrame:
     """Equi-join on ``key`` (``inner`` or ``left``) with heavy keys spread out.
 
     Output equals ``big.join(small, key, how)``: ``key`` once, then the
     other columns of ``big``, then those of ``small``.  A key that yields more
-    than ``rows_per_task`` rows is divided: each row draws one of its own side's
-    salts and is copied to all of the other side's, so each pair meets exactly
-    once.  ``weight`` names a column of ``small`` by which its rows are repeated
-    after the join.  Salts are drawn right after the scan, where Spark re-creates
-    the same values when it re-runs a lost task.  Which keys are salted changes
-    only the balance, never the rows.
+    than ``rows_per_task`` rows is joined apart from the others: each row takes one
+    of its own side's salts and is copied to all of the other side's, so each pair
+    meets exactly once (see ``deal_rows``).  ``weight`` names a column of ``small``
+    by which its rows are repeated after the join.  Which keys are salted changes
+    only the balance, never the rows.  Columns must be of types that can be
+    grouped by.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    salts = _salts(big, small, key, how, weight, rows_per_task)
-
-    def salted(side: DataFrame, own: str, other: str, number: int) -> DataFrame:
-        drawn = (F.col("_draw") * F.coalesce(own, F.lit(1))).cast("int")
-        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
-        rows = side.withColumn("_draw", F.rand(seed + number)).join(salts, key, "left")
-        return rows.withColumn(f"{own}_salt", drawn).withColumn(f"{other}_salt", copies).drop("_draw", own, other)
-
-    joined = salted(big, "_big", "_small", 0).join(salted(small, "_small", "_big", 1), [key, "_big_salt", "_small_salt"], how)
-    return joined.drop("_big_salt", "_small_salt")
+    salts = _salts(big, small, key, weight, rows_per_task)
+    light = big.join(salts, key, "left_anti").join(small.join(salts, key, "left_anti"), key, how)
+    # Heavy keys have rows on both sides, so a left join is an inner one here.  Both
+    # sides are shuffled by salt even where one is small, as copies unfold afterwards.
+    left, right = deal_rows(big, salts, key, "_big", "_small"), deal_rows(small, salts, key, "_small", "_big")
+    pairs = left.join(right.hint("merge"), [key, "_big_salt", "_small_salt"])
+    copies = F.sequence(F.lit(1), (F.col("_big_copies") * F.col("_small_copies")).cast("int"))
+    heavy = pairs.withColumn("_copy", F.explode(copies)).drop("_big_salt", "_small_salt", "_big_copies", "_small_copies", "_copy")
+    return light.union(heavy)
 
 
 def bounded_semi_join(df: DataFrame, allowed: DataFrame, column: str, allowed_column: str | None = None) -> DataFrame:

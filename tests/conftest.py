@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views of the test tables.
-
-The folder holding the test tables (sf0.001, sf0.01, sf0.1 and odd) comes from
-the environment variable TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and its scratch folder."""
 
 from __future__ import annotations
 
@@ -12,12 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def scratch() -> str:

@@ -1,8 +1,13 @@
-"""Helpers for comparing Spark results with DuckDB and building small tables."""
+"""Helpers for comparing Spark results with DuckDB and building small tables.
+
+The folder holding the test tables (sf0.001, sf0.01, sf0.1 and odd) comes from
+the environment variable TEST_DATA_DIR.
+"""
 
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -12,6 +17,10 @@ from crashlens.schema import TABLE_SCHEMAS
 TABLES = ("units", "persons", "charges", "damages", "endorsements", "restrictions")
 
 
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
-from support import duck, sql_rows
+from support import data_dir, duck, sql_rows
 
 from crashlens.plans import approx as X
 from crashlens.sources.tables import load_tables

@@ -12,8 +12,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
-from support import rows_of, table
+from support import data_dir, rows_of, table
 
 from crashlens.plans.delivery import daily_delivery_counts, merge_unit_deliveries
 from crashlens.schema import ARCHIVE_MEMBERS, ARCHIVES, TABLE_SCHEMAS

@@ -6,9 +6,8 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-from conftest import data_dir
 from pyspark.sql import functions as F
-from support import duck, rows_of, sql_rows
+from support import data_dir, duck, rows_of, sql_rows
 
 from crashlens import jobs
 from crashlens.plans.report import ANALYSIS_REPORT_SQL, REPORT_SCHEMA

@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
-from support import assert_matches_sql, duck
+from support import assert_matches_sql, data_dir, duck
 
 from crashlens.plans import analyses as A
 from crashlens.plans import variants as V

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
-from support import assert_matches_sql, duck
+from support import assert_matches_sql, data_dir, duck
 
 from crashlens import jobs
 from crashlens.plans import crashes as C

@@ -11,8 +11,7 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
-from support import rows_of, sql_rows
+from support import data_dir, rows_of, sql_rows
 
 from crashlens import jobs
 from crashlens.plans.report import ANALYSIS_REPORT_SQL

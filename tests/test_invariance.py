@@ -5,9 +5,8 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
 from pyspark.sql import functions as F
-from support import rows_of
+from support import data_dir, rows_of
 
 from crashlens.plans import analyses as A
 from crashlens.plans import report as R

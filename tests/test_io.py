@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
-from support import rows_of
+from support import data_dir, rows_of
 
 from crashlens.sources.sinks import OUTPUT_FORMATS, read_result, write_result
 from crashlens.sources.tables import load_tables, read_table

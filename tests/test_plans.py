@@ -5,7 +5,7 @@ job started while a plan is only being built."""
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 
 from crashlens.plans import analyses as A
 from crashlens.plans import report as R

@@ -4,8 +4,7 @@ same tables: the regular tables and the copy with extra nulls and repeats."""
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
-from support import assert_matches_sql, duck
+from support import assert_matches_sql, data_dir, duck
 
 from crashlens import jobs
 from crashlens.plans import analyses as A

@@ -4,14 +4,25 @@ tasks instead of landing in one."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from support import rows_of
 
 from crashlens.operators import joined_count, salted_join
+from crashlens.operators.joins import deal_rows
 
 HOT = 42
 
 
+@pytest.fixture(autouse=True)
+def tasks_stay_apart(spark):
+    """These rows are so few that Spark would otherwise join them in one task."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
 def _sides(spark):
     # Made up for the test: one hot crash with 6,000 identical copies of a row
     # plus 2,000 varied rows, and 1,000 ordinary crashes with one row each.
@@ -46,6 +57,24 @@ def test_one_row_that_meets_many_is_spread_too(spark):
     assert rows_of(left) == rows_of(big.join(small.where("y < 3"), "CRASH_ID", "left"))
 
 
+def test_salts_do_not_depend_on_the_order_of_rows(spark):
+    big, _ = _sides(spark)
+    salts = spark.createDataFrame([(HOT, 7, 2)], "CRASH_ID bigint, _big int, _small int")
+    big = big.withColumn("CRASH_ID", F.col("CRASH_ID").cast("bigint"))
+
+    def dealt(rows):
+        return rows_of(deal_rows(rows, salts, "CRASH_ID", "_big", "_small"))
+
+    once = dealt(big)
+    for seed in (1, 2):
+        assert dealt(big.repartition(5 + seed).orderBy(F.rand(seed))) == once
+    # Each of the 8,000 rows is copied to both of the other side's salts.
+    assert sum(n * copies for (*_, copies, _), n in once.items()) == 2 * 8000
+    # Identical rows are spread over all seven salts.
+    per_salt = [copies for (_, x, _, copies, _) in once if x == "copy"]
+    assert len(per_salt) == 14 and max(per_salt) - min(per_salt) <= 1
+
+
 def test_counting_the_hot_crash_needs_no_pairs(spark):
     big, small = _sides(spark)
     counts = joined_count([(big, ["x"]), (small, [])], "CRASH_ID")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-from conftest import data_dir
-from support import rows_of
+from support import data_dir, rows_of
 
 from crashlens import jobs
 from crashlens.plans.analyses import make_casualty_totals
