@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from crashlens.schema import TABLE_SCHEMAS
+from crashlens.sources.csv_records import csv_record_texts, parse_records
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
@@ -47,22 +48,23 @@ def conform(df: DataFrame, schema: StructType, keep_others: bool = False) -> Dat
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """CSV with a header, every column as text, quotes doubled inside fields.
 
-    Whitespace is kept as stored; an empty field is NULL.  With ``multiline``
-    a quoted line break stays inside its record, and each file is read by one
-    task (many files are still read in parallel).  Without it Spark splits
-    large files across tasks, which is right only for files whose fields hold
-    no line breaks.
+    Whitespace is kept as stored; an empty field is NULL.  Large files are
+    split across tasks.  With ``multiline`` a quoted line break stays inside
+    its record (see ``csv_records``), for which the lines are read twice.  Without
+    it each file is read once, which is right only where no field holds a line
+    break.  Where a folder holds several files, all have the first one's columns.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    options = {
+        "header": True,
+        "inferSchema": False,
+        "escape": '"',
+        "multiLine": multiline,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "mode": "PERMISSIVE",
+    }
+    table = spark.read.options(**options).csv(path)
+    return parse_records(csv_record_texts(spark, path), table.columns, options) if multiline else table
 
 
 def read_table(
