@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.decontaminate import benchmark_matches
+from crashlens.llm.language import learn_languages, predict_languages
 from crashlens.llm.main_text import learn_weights, main_text
 from crashlens.llm.near_duplicates import near_duplicates
 from crashlens.llm.packing import pack_sequences
@@ -82,3 +83,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its place."""
     return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document.  A quarter of the documents, by a checksum of
+    their ids, is held out from learning, so that accuracy can be measured on it."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    network = learn_languages(docs.where(~held_out))
+    predicted = predict_languages(docs, network)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
