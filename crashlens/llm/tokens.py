@@ -1,10 +1,11 @@
 """Token ids of many texts with the ``tokenizers`` library.
 
-Most words of a corpus come back again and again.  A pre-tokenizer that starts
-a new piece at each space before a visible character gives the same ids for a
-text as for its parts cut at those spaces, so each distinct part is encoded once
-per worker process and then looked up.  Whether a tokenizer behaves so is tried
-when its file is loaded; if not, texts are encoded whole.
+Most words of a corpus come back again and again.  Pre-tokenizers start a new
+piece at a space before a visible character, at a single line feed and at a comma
+or full stop after a letter or digit.  They then give the same ids for a text as
+for its parts cut there, so each distinct part is encoded once per worker process
+and then looked up.  Whether a tokenizer behaves so is tried when its file is
+loaded; if not, texts are encoded whole.
 """
 
 from __future__ import annotations
@@ -19,9 +20,19 @@ import numpy as np
 from crashlens.llm.words import sums_by_text
 
 _CUT = re.compile(r" (?=\S)")
-_UNEVEN = re.compile(r" (?:\s|\Z)")
-_PROBE = "It's a  cut, of\n 12 345 parts \t <b>x</b> déjà -- vu. "
-MOST_PARTS = 1_500_000
+# Where white space or marks stand in groups, only some of the cuts are right.
+_GROUPS = ("  ", "\n\n", " \n")
+_OTHER_GROUPS = re.compile(r"[^\S \n]|[.,](?<![^\W_İ][.,])")
+_PROBES = (
+    "It's a  cut, of\n 12 345 parts \t <b>x</b> déjà -- vu. ",
+    "It's one, of 12.\nNew 3,5 parts.Well, déjà vu?\n(yes) \"so\" ends.\n",
+)
+# A part that no space precedes starts with this character.
+_BARE = "\0"
+# About how much memory the parts of one worker process may take.
+MOST_BYTES = 64 << 20
+_PART_BYTES = 150
+_AT_ONCE = 10_000
 
 
 class _Parts(dict):
@@ -32,6 +43,15 @@ class _Parts(dict):
         return number
 
 
+def _parts(text: str) -> list[str]:
+    if _BARE in text:
+        return [_BARE + text]
+    if text.endswith(" ") or any(x in text for x in _GROUPS) or _OTHER_GROUPS.search(text):
+        return _CUT.split(_BARE + text)
+    text = text.replace("\n", " \0\n \0").replace(",", " \0,").replace(".", " \0.")
+    return (_BARE + text).split(" ")
+
+
 class Encoder:
     def __init__(self, path: str):
         import os
@@ -44,39 +64,62 @@ class Encoder:
         self.tokenizer.no_padding()
         self._clear()
         self.cuts = True
-        self.cuts = self.encode([_PROBE])[0].tolist() == self._whole([_PROBE])[0]
+        self.cuts = all(self.encode([x])[0].tolist() == self._whole([x])[0] for x in _PROBES)
         self._clear()
 
     def _clear(self) -> None:
         self.parts, self.ids, self.begin = _Parts(), array("I"), array("q", [0])
+        self.seen, self.bytes = np.zeros(0, np.int64), 0
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, fresh: list[str]) -> None:
+        """Encode parts that were not seen before."""
+        for low in range(0, len(fresh), _AT_ONCE):
+            texts = [x[1:] if x[:1] == _BARE else " " + x for x in fresh[low : low + _AT_ONCE]]
+            for ids in self._whole(texts):
+                self.ids.extend(ids)
+                self.begin.append(len(self.ids))
+            self.bytes += sum(map(len, texts)) + _PART_BYTES * len(texts)
+
+    def _forget(self) -> None:
+        """Keep the half of the parts that came up most."""
+        kept = np.sort(np.argsort(-self.seen, kind="stable")[: len(self.seen) // 2])
+        begin, ids, names = np.array(self.begin), np.array(self.ids), list(self.parts)
+        length = np.diff(begin)[kept]
+        ends = np.cumsum(length)
+        seen, share = self.seen[kept], self.bytes // 2
+        self._clear()
+        self.parts.update((names[x], i) for i, x in enumerate(kept.tolist()))
+        self.ids.frombytes(ids[np.repeat(begin[kept] - (ends - length), length) + np.arange(length.sum())].tobytes())
+        self.begin.frombytes(ends.tobytes())
+        self.seen, self.bytes = seen, share
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
         if not self.cuts:
             ids = self._whole(texts)
             return np.array([y for x in ids for y in x], np.uint32), np.array([len(x) for x in ids], np.int64)
-        if len(self.parts) > MOST_PARTS:
-            self._clear()
-        known, parts, wanted, bounds = len(self.parts), self.parts, [], [0]
+        if self.bytes > MOST_BYTES:
+            self._forget()
+        known, number, wanted = len(self.parts), self.parts.__getitem__, []
         for text in texts:
-            words = _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
-            wanted.append(parts[(words[0],)])  # the only part without a space before it
-            wanted += [parts[x] for x in words[1:]]
-            bounds.append(len(wanted))
-        if len(parts) > known:
-            fresh = [x[0] if isinstance(x, tuple) else " " + x for x in list(parts)[known:]]
-            for ids in self._whole(fresh):
-                self.ids.extend(ids)
-                self.begin.append(len(self.ids))
-        begin, ids = np.array(self.begin, np.int64), np.array(self.ids, np.uint32)
+            parts = _parts(text)
+            wanted.append(np.fromiter(map(number, parts), np.int32, len(parts)))
+        if len(self.parts) > known:
+            self._learn(list(self.parts)[known:])
+        bounds = np.cumsum([0, *map(len, wanted)])
+        wanted = np.concatenate([np.empty(0, np.int32), *wanted])
+        seen = np.bincount(wanted, minlength=len(self.parts))
+        seen[:known] += self.seen
+        self.seen = seen
+        begin, ids = np.frombuffer(self.begin, np.int64), np.frombuffer(self.ids, np.uint32) if self.ids else np.empty(0, np.uint32)
         at = begin[wanted]
-        length = begin[np.asarray(wanted, np.int64) + 1] - at
+        length = begin[wanted + 1] - at
         ends = np.cumsum(length)
         picked = np.repeat(at - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
-        return ids[picked], sums_by_text(length, np.array(bounds))
+        return ids[picked], sums_by_text(length, bounds)
 
 
 def encoder(path: str) -> Encoder:
