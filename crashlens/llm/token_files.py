@@ -104,14 +104,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
 
         for batch in text_slices(batches, limit=1 << 20):
             found, n = encoder(tokenizer).encode([x or "" for x in batch.column("text").to_pylist()])
-            ids.append(np.insert(found, np.cumsum(n), end_id))
-            names.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
-            lengths.append(n + 1)
-            size += len(ids[-1])
-            if size >= file_ids:
-                yield flush()
-                file, before = file + 1, before + size
-                ids, names, lengths, size = [], [], [], 0
+            found, doc_ids = np.insert(found, np.cumsum(n), end_id), batch.column("doc_id").fill_null(NO_ID).to_numpy()
+            ends, low, at = np.cumsum(n + 1), 0, 0
+            while low < len(ends):
+                # The first document that fills the file, or the last one here.
+                last = int(np.searchsorted(ends, at + file_ids - size))
+                high = min(last + 1, len(ends))
+                ids.append(found[at : ends[high - 1]])
+                names.append(doc_ids[low:high])
+                lengths.append(n[low:high] + 1)
+                size += len(ids[-1])
+                low, at = high, int(ends[high - 1])
+                if size >= file_ids:
+                    yield flush()
+                    file, before = file + 1, before + size
+                    ids, names, lengths, size = [], [], [], 0
         if size:
             yield flush()
 
