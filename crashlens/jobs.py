@@ -31,7 +31,8 @@ from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
 from crashlens.plans import variants as V
-from crashlens.schema import ARCHIVE_MEMBERS, IGNORE_CODES, column_names
+from crashlens.plans import vehicles as VH
+from crashlens.schema import ARCHIVE_MEMBERS, EARLIER_UNITS, IGNORE_CODES, column_names
 from crashlens.sources import archives as AR
 from crashlens.sources.sinks import OUTPUT_FORMATS, read_result, write_and_reread, write_result
 from crashlens.sources.tables import TABLE_NAMES, CrashTables, load_tables, read_table
@@ -697,6 +698,55 @@ def units_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history
 
 
+def make_casualty_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injuries plus deaths per make as they stood at every moment, from the units
+    table through all deliveries; written as a table."""
+    name = "make_casualty_history"
+    run = run_scratch(spark, name)
+    records = AR.typed_table(AR.stage_archives(_archives(spark, data_dir), run, ["units"]), "units", with_time=True)
+    history = _written_once(spark, name, D.casualty_history(_tables(spark, data_dir).units, records))
+    remove_run_folder(spark, run)
+    return history
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values of vehicle and person records each delivery changed, from what
+    to what; written as a table."""
+    name, tables = "delivery_changes", _tables(spark, data_dir)
+    run = run_scratch(spark, name)
+    staged = AR.stage_archives(_archives(spark, data_dir), run, ["units", "persons"])
+    units, persons = (AR.typed_table(staged, t, with_time=True) for t in ("units", "persons"))
+    changes = D.delivery_changes(tables.units, "units", tables.units, units, units)
+    changes = changes.union(D.delivery_changes(tables.units, "persons", tables.persons, units, persons))
+    changes = _written_once(spark, name, changes)
+    remove_run_folder(spark, run)
+    return changes
+
+
+def _vehicle_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    earlier = spark.read.schema(EARLIER_UNITS).parquet(f"{data_dir.rstrip('/')}/earlier_units.parquet")
+    return [_tables(spark, data_dir).units, earlier]
+
+
+def vehicle_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle with its crashes over all years, also under mistyped numbers;
+    written as a table."""
+    name = "vehicle_histories"
+    run = run_scratch(spark, name)
+    histories = _written_once(spark, name, VH.vehicle_histories(_vehicle_tables(spark, data_dir), run))
+    remove_run_folder(spark, run)
+    return histories
+
+
+def linked_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of crashes connected through vehicles that were in several of them."""
+    name = "linked_crashes"
+    run = run_scratch(spark, name)
+    groups = _kept(spark, name, VH.linked_crashes(_vehicle_tables(spark, data_dir), run))
+    remove_run_folder(spark, run)
+    return groups
+
+
 def delivery_correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered archive: crashes delivered, new ones and corrections."""
     units = _tables(spark, data_dir).units
@@ -791,7 +841,7 @@ def streaming_make_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     home = _stream_home(spark, "make_casualties", data_dir)
     units = table_stream(spark, f"{data_dir}/units*.parquet", "units", files_per_batch=FILES_PER_BATCH)
     S.run_complete(S.running_make_casualties(units), f"{home}/table", f"{home}/checkpoint")
-    return read_result(spark, f"{home}/table", A.make_casualty_totals(_tables(spark, data_dir).units).schema)
+    return _kept(spark, "make_casualties", read_result(spark, f"{home}/table", A.make_casualty_totals(_tables(spark, data_dir).units).schema))
 
 
 def streaming_alcohol_zip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -800,7 +850,7 @@ def streaming_alcohol_zip_counts(spark: SparkSession, data_dir: str) -> DataFram
     persons = table_stream(spark, f"{data_dir}/persons*.parquet", "persons", files_per_batch=FILES_PER_BATCH)
     aggregate = S.running_alcohol_zip_counts(persons)
     S.run_complete(aggregate, f"{home}/table", f"{home}/checkpoint")
-    return read_result(spark, f"{home}/table", S.running_alcohol_zip_counts(_tables(spark, data_dir).persons).schema)
+    return _kept(spark, "alcohol_zip_counts", read_result(spark, f"{home}/table", S.running_alcohol_zip_counts(_tables(spark, data_dir).persons).schema))
 
 
 def archive_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

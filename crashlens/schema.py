@@ -107,6 +107,11 @@ ARCHIVE_MEMBERS: dict[str, str] = {
     "restrictions": "Data/Restrict_use.csv",
 }
 
+# Vehicles of earlier years' crashes; columns as in ``units``.
+EARLIER_UNITS = StructType(
+    [TABLE_SCHEMAS["units"][c] for c in ("CRASH_ID", "UNIT_NBR", "VIN", "VEH_MAKE_ID", "VEH_MOD_ID", "VEH_MOD_YEAR", "VEH_COLOR_ID")]
+)
+
 # Schema of a delivered-archive listing, as Spark's binaryFile source reads it.
 ARCHIVES = StructType(
     [

@@ -35,7 +35,7 @@ def conform(df: DataFrame, schema: StructType, keep_others: bool = False) -> Dat
     for f in schema.fields:
         if f.name not in have:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif have[f.name] == f.dataType:
+        elif have[f.name].simpleString() == f.dataType.simpleString():
             cols.append(F.col(f.name))
         elif isinstance(f.dataType, StringType):
             cols.append(F.col(f.name).cast("string").alias(f.name))

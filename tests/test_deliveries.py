@@ -207,3 +207,54 @@ def test_corrected_analysis_run(spark, brute, folder):
         assert rows_of(spark.read.parquet(written)) == expected
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{written}/*.parquet')")
     assert rows_of(report) == sql_rows(con, ANALYSIS_REPORT_SQL)[1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_casualty_history(spark, folder):
+    versions = jobs.units_version_history(spark, data_dir(folder)).select("VEH_MAKE_ID", "TOT_INJRY_CNT", "DEATH_CNT", "valid_from", "valid_to").collect()
+    moments = [None, *sorted({r.valid_from for r in versions if r.valid_from})]
+    states: dict = {}
+    for i, moment in enumerate(moments):
+        for r in versions:
+            begun = r.valid_from is None or (moment is not None and r.valid_from <= moment)
+            if begun and (r.valid_to is None or (moment is None or r.valid_to > moment)):
+                held = states.setdefault(r.VEH_MAKE_ID, {}).setdefault(i, [])
+                if r.TOT_INJRY_CNT is not None and r.DEATH_CNT is not None:
+                    held.append(r.TOT_INJRY_CNT + r.DEATH_CNT)
+    expected = Counter()
+    for make, held in states.items():
+        totals = [(i in held, sum(held[i]) if held.get(i) else None) for i in range(len(moments))]
+        begins = [i for i in range(len(moments)) if i == 0 or totals[i] != totals[i - 1]]
+        for i, following in zip(begins, [*begins[1:], None], strict=True):
+            if totals[i][0]:
+                expected[make, moments[i], None if following is None else moments[following], totals[i][1]] += 1
+    got = jobs.make_casualty_history(spark, data_dir(folder))
+    assert got.columns == ["VEH_MAKE_ID", "valid_from", "valid_to", "TOT_INJRY_DEATH_CNT_AGG"]
+    assert rows_of(got) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivery_changes(spark, brute, folder):
+    stored = {t: _stored(folder, t) for t in ("units", "persons")}
+    known = {r[0] for r in stored["units"]}
+    now = {t: {} for t in stored}
+    for t, rows in stored.items():
+        for r in rows:
+            now[t].setdefault(r[0], []).append(r)
+    expected = Counter()
+    for row, members in sorted(brute[folder], key=lambda x: (x[0]["modificationTime"], x[0]["path"])):
+        records = {t: [_typed(v, TABLE_SCHEMAS[t]) for v in (members or {}).get(ARCHIVE_MEMBERS[t], ([], []))[0]] for t in stored}
+        for crash in {r[0] for r in records["units"]}:
+            for t, n_keys in (("units", 2), ("persons", 3)):
+                names = TABLE_SCHEMAS[t].fieldNames()
+                new, old = [r for r in records[t] if r[0] == crash], now[t].get(crash, [])
+                for key in {r[:n_keys] for r in new + old} if crash in known else ():
+                    for i, column in enumerate(names[n_keys:], n_keys):
+                        sides = [sorted({None if r[i] is None else str(r[i]) for r in side if r[:n_keys] == key}, key=lambda x: (x is not None, x or "")) for side in (old, new)]
+                        if sides[0] != sides[1]:
+                            expected[row["path"], t, *key, *([None] * (3 - n_keys)), column, *map(tuple, sides)] += 1
+                now[t][crash] = new
+            known.add(crash)
+    changes = jobs.delivery_changes(spark, data_dir(folder))
+    assert sum(expected.values()) > 0
+    assert rows_of(changes) == expected
