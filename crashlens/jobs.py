@@ -21,6 +21,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
@@ -723,6 +724,21 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes
 
 
+def age_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age quartiles per make over all deliveries.  Summaries are stored per
+    delivery, and only archives without any are unpacked."""
+    name = "age_quantiles_by_make"
+    stored, run = f"{_stream_home(spark, name, data_dir)}/summaries", run_scratch(spark, name)
+    spark.createDataFrame([], X.AGE_SUMMARY_SCHEMA).write.mode("ignore").parquet(stored)
+    known = spark.read.schema(X.AGE_SUMMARY_SCHEMA).parquet(stored).select(F.col("source_path").alias("path")).distinct()
+    fresh = _archives(spark, data_dir).join(known, "path", "left_anti")
+    staged = AR.stage_archives(fresh, run, ["units", "persons"])
+    summaries = X.age_summaries(AR.typed_table(staged, "persons"), AR.typed_table(staged, "units"))
+    summaries.write.mode("append").parquet(stored)
+    remove_run_folder(spark, run)
+    return _kept(spark, name, X.age_quantiles(spark.read.schema(X.AGE_SUMMARY_SCHEMA).parquet(stored)))
+
+
 def _vehicle_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     earlier = spark.read.schema(EARLIER_UNITS).parquet(f"{data_dir.rstrip('/')}/earlier_units.parquet")
     return [_tables(spark, data_dir).units, earlier]

@@ -258,3 +258,29 @@ def test_delivery_changes(spark, brute, folder):
     changes = jobs.delivery_changes(spark, data_dir(folder))
     assert sum(expected.values()) > 0
     assert rows_of(changes) == expected
+
+
+def test_age_quantiles_by_make(spark, brute, tmp_path):
+    """Ranks within 1%, also where the archives arrive in two parts."""
+    ages: dict = {}
+    for _, members in brute["sf0.01"]:
+        units, persons = ([_typed(v, TABLE_SCHEMAS[t]) for v in (members or {}).get(ARCHIVE_MEMBERS[t], ([], []))[0]] for t in ("units", "persons"))
+        makes: dict = {}
+        for r in units:
+            makes.setdefault(r[:2], set()).add(r[TABLE_SCHEMAS["units"].fieldNames().index("VEH_MAKE_ID")])
+        for r in persons:
+            age = r[TABLE_SCHEMAS["persons"].fieldNames().index("PRSN_AGE")]
+            for make in makes.get(r[:2], ()) if age is not None and r[1] is not None else ():
+                ages.setdefault(make, []).append(age)
+    table = pq.read_table(f"{data_dir('sf0.01')}/archives.parquet")
+    half = len(table) // 2
+    for rows in (table.slice(half), table):
+        pq.write_table(rows, tmp_path / "archives.parquet")
+        spark.catalog.refreshByPath(str(tmp_path))
+        got = jobs.age_quantiles_by_make(spark, str(tmp_path)).collect()
+    assert {r.VEH_MAKE_ID: r.persons for r in got} == {make: len(x) for make, x in ages.items()}
+    for r in got:
+        own = ages[r.VEH_MAKE_ID]
+        for q, estimate in ((0.25, r.age_p25), (0.5, r.age_p50), (0.75, r.age_p75)):
+            assert sum(x <= estimate for x in own) >= (q - 0.01) * len(own)
+            assert sum(x >= estimate for x in own) >= (1 - q - 0.01) * len(own)
