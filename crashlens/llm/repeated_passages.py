@@ -1,18 +1,16 @@
 """Remove passages that an earlier document already holds.
 
-A passage counts as repeated from 13 words on.  The work has two steps.
-
-First, recurring passages are confirmed.  Every window of 13 words is reduced to
-a 64-bit code and filed under its seed: the six-word phrase in it with the lowest
-hash, which is the same wherever the window stands.  Neighbouring windows mostly
-share a seed and travel as one row.  Rows meet by seed, and each window learns whether
-a document with a smaller id has it.  A task first settles repeats within its own
-documents, so a passage found everywhere sends one row per task and not one per
-document.
-
-Then the confirmed passages of a few hundred documents at a time are compiled
-into an Aho-Corasick automaton, and those documents are streamed through it,
-which finds every occurrence in them by the text itself.
+A passage counts as repeated from 13 words on.  Every window of 13 words is reduced
+to a 64-bit code, and windows with equal codes meet in one of many buckets, where
+each learns whether a document with a smaller id has it.  The bucket follows from a
+second hash of the window.  So codes are compared only where that agrees too, which
+rules out chance matches the more, the larger the corpus is; and a phrase that is
+common in varying surroundings is spread over all buckets.  A task first settles repeats within its own documents, so a passage found
+everywhere is sent once per task and not once per document.
+
+Codes travel packed: all that a slice of documents has for one bucket is one row of
+plain arrays, about 9 bytes a window.  What comes back are the places of repeated
+windows, from which each document's words are cut.
 """
 
 from __future__ import annotations
@@ -29,22 +27,14 @@ from pyspark.sql.types import StructType
 
 from crashlens.llm.words import covered, hash_windows, hash_words, mix, split_words, text_slices
 
-SEED_WORDS = 6
+# Text whose windows one bucket holds, and which a task has in memory at a time.
+BUCKET_BYTES = 32 << 20
 _WORD = re.compile(r"[^ \t-\r]+")
-# A row has either the codes of ``n`` windows or, once settled, a source.
-ROW_SCHEMA = "seed bigint, doc_id bigint, row bigint, start int, n int, codes binary, source bigint"
-RUN_SCHEMA = "doc_id bigint, row bigint, start int, n int, source bigint"
-
-
-def _seeds(phrases: np.ndarray, n: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lowest of ``width`` phrase hashes from each of n positions, and where."""
-    lowest, place = phrases[:n].copy(), np.arange(n)
-    for j in range(1, width):
-        other = phrases[j : j + n]
-        less = other < lowest
-        lowest[less] = other[less]
-        place[less] = np.flatnonzero(less) + j
-    return lowest, place
+# A row has the windows of a slice for one bucket or, once settled, places in a document.
+ROW_SCHEMA = "bucket bigint, codes binary, steps binary, docs binary, doc_id bigint, row bigint, places binary"
+PLACE_SCHEMA = "doc_id bigint, row bigint, places binary"
+_STEP = np.dtype("<i4")
+_DOCUMENT = np.dtype([("doc_id", "<i8"), ("row", "<i8"), ("first", "<i4")])
 
 
 def _first_by_key(keys: np.ndarray) -> np.ndarray:
@@ -56,111 +46,130 @@ def _first_by_key(keys: np.ndarray) -> np.ndarray:
     return first
 
 
-def _rows(columns: list, names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], names=names)
+def _pieces(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``values``; runs end at ``ends``."""
+    offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
+
+
+def _places(doc_id: np.ndarray, row: np.ndarray, place: np.ndarray) -> list[pa.Array]:
+    """``doc_id, row, places`` from windows in the order of their rows."""
+    ends = np.flatnonzero(np.append((np.diff(row) != 0) | (np.diff(doc_id) != 0), True)) + 1
+    return [pa.array(doc_id[ends - 1].astype(np.int64)), pa.array(row[ends - 1].astype(np.int64)), _pieces(place.astype("<i4"), ends)]
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """First the lowest byte of every value, then the second, and so on: the high ones
+    are mostly zero, which Spark's compression of shuffled data then takes out."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def _from_planes(data: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).reshape(-1).view(kind)
 
 
-def _windows(size: int):
-    """File the windows of documents under their seeds."""
+def _filled(columns: dict[str, pa.Array], schema: str) -> pa.RecordBatch:
+    """A batch of the given columns, null in all others of the schema."""
+    n, kinds = len(next(iter(columns.values()))), {"bigint": pa.int64(), "binary": pa.binary()}
+    fields = [x.split() for x in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([columns.get(x, pa.nulls(n, kinds[kind])) for x, kind in fields], names=[x for x, _ in fields])
 
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=8 << 20):
+
+def _windows(size: int, buckets: int):
+    """Deal the windows of documents over buckets."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
             batch = batch.take(pc.sort_indices(batch, [("doc_id", "ascending")]))
             doc_ids, rows = (batch.column(x).to_numpy() for x in ("doc_id", "row"))
             words = split_words(batch.column("text"))
             hashes = hash_words(words)
-            if len(hashes) < size:
+            n = len(hashes) - size + 1
+            if n < 1:
                 continue
             text = words.text_of_word
-            n = len(hashes) - size + 1
             inside = np.flatnonzero(text[:n] == text[size - 1 :])
             if not len(inside):
                 continue
             codes = hash_windows(hashes, size)[inside]
-            seed, place = (x[inside] for x in _seeds(hash_windows(hashes, SEED_WORDS), n, size - SEED_WORDS + 1))
+            half = hash_windows(hashes, size // 2)
+            bucket = mix(half[inside] + np.uint64(3) * half[inside + size - size // 2]) % np.uint64(buckets)
             text = text[inside]
-            docs, start = doc_ids[text], inside - words.first[text]
-            source = docs[_first_by_key(codes)]
-            known = source < docs
-            apart = (np.diff(inside) != 1) | (np.diff(text) != 0) | (known[1:] != known[:-1])
-            begin = np.flatnonzero(np.append(True, apart | np.where(known[1:], source[1:] != source[:-1], np.diff(place) != 0)))
-            count = np.diff(np.append(begin, len(inside)))
-            settled = known[begin]
-            # Settled rows only pass through; they are spread evenly.
-            key = np.where(settled, mix((docs[begin] + start[begin]).astype(np.uint64)), seed[begin]).view(np.int64)
-            short = np.where(known, 0, 8)
-            offsets = np.append(0, np.cumsum(short))[np.append(begin, len(inside))].astype(np.int32)
-            packed = codes[~known].astype("<u8").tobytes()
-            binary = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(packed)])
-            yield _rows(
-                [key, docs[begin], rows[text[begin]], start[begin].astype(np.int32), count.astype(np.int32), binary, pa.array(source[begin], mask=~settled)],
-                ["seed", "doc_id", "row", "start", "n", "codes", "source"],
-            )
-
-    return file
-
-
-def _match(table: pa.Table) -> pa.RecordBatch | None:
-    """Runs of windows that a smaller document has, among rows sorted by seed,
-    document and start with all rows of each seed."""
-    table = table.combine_chunks()
-    doc_ids, row, start, n = (table.column(x).to_numpy() for x in ("doc_id", "row", "start", "n"))
-    codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), "<u8")
-    at = np.repeat(np.arange(len(n)), n)
-    if not len(at):
-        return None
-    # Equal windows have equal seeds, so the first one has the smallest document.
-    source = doc_ids[at][_first_by_key(codes)]
-    position = start[at] + np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
-    found = np.flatnonzero(source < doc_ids[at])
+            docs = doc_ids[text]
+            known = docs[_first_by_key(codes)] < docs
+            if known.any():
+                at = text[known]
+                yield _filled(dict(zip(("doc_id", "row", "places"), _places(doc_ids[at], rows[at], inside[known] - words.first[at]), strict=True)), ROW_SCHEMA)
+            order = np.flatnonzero(~known)
+            if not len(order):
+                continue
+            order = order[np.argsort(bucket[order], kind="stable")]
+            inside, codes, text, bucket = (x[order] for x in (inside, codes, text, bucket))
+            ends = np.flatnonzero(np.append(np.diff(bucket) != 0, True)) + 1
+            begins = np.append(0, ends[:-1])
+            # Words are numbered through the slice, so steps between windows are small.
+            steps = np.diff(inside, prepend=0)
+            steps[begins] = inside[begins]
+            # Documents of each bucket, by the number of their first word.
+            fresh = np.append(True, np.diff(text) != 0)
+            fresh[begins] = True
+            held = np.empty(int(fresh.sum()), _DOCUMENT)
+            held["doc_id"], held["row"], held["first"] = doc_ids[text[fresh]], rows[text[fresh]], words.first[text[fresh]]
+            columns = {
+                "bucket": pa.array(bucket[begins].astype(np.int64)),
+                "codes": _pieces(codes.astype("<u8"), ends),
+                "steps": pa.array([_planes(x) for x in np.split(steps.astype(_STEP), ends[:-1])], pa.binary()),
+                "docs": pa.array([_planes(x) for x in np.split(held, np.cumsum(fresh)[ends[:-1] - 1])], pa.binary()),
+            }
+            yield _filled(columns, ROW_SCHEMA)
+
+    return deal
+
+
+def _match(rows: list[dict]) -> pa.RecordBatch | None:
+    """Places of the windows of a bucket that a smaller document has."""
+    codes = np.concatenate([np.frombuffer(r["codes"], "<u8") for r in rows])
+    held = [_from_planes(r["docs"], _DOCUMENT) for r in rows]
+    docs = np.concatenate(held)
+    # Numbers of 32 bits, as a bucket has millions of windows.
+    document, place = np.empty(len(codes), np.int32), np.empty(len(codes), np.int32)
+    at = before = 0
+    for r, own in zip(rows, held, strict=True):
+        words = np.cumsum(_from_planes(r["steps"], _STEP), dtype=np.int32)
+        number = np.searchsorted(own["first"], words, side="right") - 1
+        document[at : at + len(words)] = number + before
+        place[at : at + len(words)] = words - own["first"][number]
+        at, before = at + len(words), before + len(own)
+    rank = np.unique(docs["doc_id"], return_inverse=True)[1].astype(np.int32)
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    begins = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    del codes
+    ranks = rank[document[order]]
+    least = np.repeat(np.minimum.reduceat(ranks, begins), np.diff(np.append(begins, len(ranks))))
+    found = order[least < ranks]
     if not len(found):
         return None
-    at, source, position = at[found], source[found], position[found]
-    begin = np.flatnonzero(np.append(True, (np.diff(at) != 0) | (np.diff(position) != 1) | (np.diff(source) != 0)))
-    count = np.diff(np.append(begin, len(at)))
-    return _rows(
-        [doc_ids[at[begin]], row[at[begin]], position[begin].astype(np.int32), count.astype(np.int32), source[begin]],
-        ["doc_id", "row", "start", "n", "source"],
-    )
+    found = found[np.argsort(document[found], kind="stable")]
+    own = docs[document[found]]
+    return pa.RecordBatch.from_arrays(_places(own["doc_id"], own["row"], place[found]), names=["doc_id", "row", "places"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle the windows of each seed; rows arrive sorted by seed."""
-    held: list[pa.RecordBatch] = []
+    """Settle one bucket after the other; rows arrive sorted by bucket."""
+    held: list[dict] = []
     for batch in batches:
-        settled = pc.is_valid(batch.column("source"))
-        yield batch.filter(settled).select(["doc_id", "row", "start", "n", "source"])
-        batch = batch.filter(pc.invert(settled))
-        if not len(batch):
-            continue
-        seeds = batch.column("seed").to_numpy()
-        cut = int(np.searchsorted(seeds, seeds[-1]))
-        if cut or (held and held[-1].column("seed")[0].as_py() != seeds[0]):
-            found = _match(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-            held = []
-            if found is not None:
-                yield found
-        held.append(batch.slice(cut))
-    if held:
-        found = _match(pa.Table.from_batches(held))
-        if found is not None:
-            yield found
-
-
-def _passages(spans: list[dict], words: list[bytes], size: int) -> Iterator[tuple[str, int, int]]:
-    """Text, number of words and latest source of a document's repeated
-    passages; touching runs of windows are one passage."""
-    begin = end = source = None
-    for span in [*sorted(spans, key=lambda x: x["start"]), None]:
-        if span is None or (end is not None and span["start"] > end):
-            if end is not None:
-                part = words[begin : end + size - 1]
-                yield " " + b" ".join(part).decode() + " ", len(part), source
-            begin = end = None
-        if span is not None:
-            begin = span["start"] if begin is None else begin
-            source = span["source"] if end is None else max(source, span["source"])
-            end = max(end or 0, span["start"] + span["n"])
+        settled = pc.is_null(batch.column("bucket"))
+        yield batch.filter(settled).select(["doc_id", "row", "places"])
+        for r in batch.filter(pc.invert(settled)).select(["bucket", "codes", "steps", "docs"]).to_pylist():
+            if held and held[0]["bucket"] != r["bucket"]:
+                found, held = _match(held), []
+                if found is not None:
+                    yield found
+            held.append(r)
+    found = _match(held) if held else None
+    if found is not None:
+        yield found
 
 
 def _cut(text: str, gone: np.ndarray) -> str:
@@ -176,37 +185,20 @@ def _cut(text: str, gone: np.ndarray) -> str:
 
 def _remover(size: int, carried: list[str]):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
-
         for batch in text_slices(batches, limit=1 << 20):
-            doc_ids, spans = batch.column("doc_id").to_pylist(), batch.column("spans").to_pylist()
-            texts = [(x or "").encode().split() for x in batch.column("text").to_pylist()]
-            automaton = ahocorasick.Automaton()
-            for words, own in zip(texts, spans, strict=True):
-                for passage, n, source in _passages(own or [], words, size):
-                    known = automaton.get(passage, None)
-                    automaton.add_word(passage, (n, source if known is None else min(source, known[1])))
-            if len(automaton):
-                automaton.make_automaton()
-            removed, kept, cut = [], [], []
-            for doc_id, words, whole in zip(doc_ids, texts, batch.column("text").to_pylist() if carried else doc_ids, strict=True):
-                gone = np.zeros(len(words), bool)
-                if len(automaton) and len(words) >= size and doc_id is not None:
-                    text = " " + b" ".join(words).decode() + " "
-                    hits = [(end, n) for end, (n, source) in automaton.iter(text) if source < doc_id]
-                    if hits:
-                        ends, lengths = np.array(hits).T
-                        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32)
-                        gone = covered(len(words), np.searchsorted(spaces, ends) - lengths, lengths)
-                removed.append(int(gone.sum()))
-                kept.append(b" ".join([w for w, x in zip(words, gone.tolist(), strict=True) if not x] if removed[-1] else words).decode())
+            counts, removed, kept, cut = [], [], [], []
+            for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
+                words, gone = (text or "").encode().split(), None
+                if places:
+                    gone = covered(len(words), np.frombuffer(b"".join(places), "<i4").astype(np.int64), size)
+                counts.append(len(words))
+                removed.append(0 if gone is None else int(gone.sum()))
+                kept.append(b" ".join(words if gone is None else [w for w, x in zip(words, gone.tolist(), strict=True) if not x]).decode())
                 if carried:
-                    cut.append(_cut(whole, gone) if removed[-1] else whole)
+                    cut.append(text if gone is None else _cut(text, gone))
             more = {"cut_text": pa.array(cut, pa.string())} | {x: batch.column(x) for x in carried} if carried else {}
-            yield _rows(
-                [batch.column("doc_id"), np.array([len(x) for x in texts]), np.array(removed), pa.array(kept, pa.string()), *more.values()],
-                ["doc_id", "n_words", "n_removed", "kept_text", *more],
-            )
+            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
+            yield pa.RecordBatch.from_arrays([*columns, *more.values()], names=["doc_id", "n_words", "n_removed", "kept_text", *more])
 
     return remove
 
@@ -226,11 +218,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, carry: bool = Fals
     """
     others = [F.struct(*(docs[x] for x in docs.columns if x != "text")).alias("carried")] if carry else []
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("row"), *others)
-    filed = rows.select("doc_id", "text", "row").where("doc_id is not null").mapInArrow(_windows(size), ROW_SCHEMA)
-    by_seed = filed.repartition("seed").sortWithinPartitions("seed", "doc_id", "start")
-    runs = by_seed.mapInArrow(_repeats, RUN_SCHEMA)
-    spans = runs.groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "n", "source")).alias("spans"))
-    joined = rows.join(spans, ["doc_id", "row"], "left")
+    buckets = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // BUCKET_BYTES)
+    dealt = rows.select("doc_id", "text", "row").where("doc_id is not null").mapInArrow(_windows(size, buckets), ROW_SCHEMA)
+    # Settled rows only pass through; they are spread evenly.
+    met = dealt.repartition(F.coalesce("bucket", F.xxhash64("doc_id", "places"))).sortWithinPartitions("bucket")
+    places = met.mapInArrow(_repeats, PLACE_SCHEMA).groupBy("doc_id", "row").agg(F.collect_list("places").alias("places"))
+    joined = rows.join(places, ["doc_id", "row"], "left")
     schema = StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
     if carry:
         schema = schema.add("cut_text", "string").add(rows.schema["carried"])

@@ -345,3 +345,26 @@ def test_cutting_repeats_keeps_the_layout(spark):
     docs = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(texts)], "doc_id bigint, text string, n_chars bigint")
     kept = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.repeats(spark, docs, "").collect()}
     assert kept == {0: (texts[0], len(texts[0])), 1: ("def f():\n    \n    return  1\n", 28)}
+
+
+def test_pipeline_keeps_odd_documents(spark, tmp_path):
+    """Shared and missing ids, column names that the stages use themselves, and no
+    ``n_chars``: nothing is lost but what the stages are for."""
+    import corpus_pipeline
+
+    rng = random.Random(11)
+    prose = [" ".join(_prose(rng, 150)) for _ in range(5)]
+    schema = "doc_id bigint, text string, row_key string, key string, carried string, document int, class_id int"
+    spark.createDataFrame([(1, "of " + " ".join(_prose(rng, 20)))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    ids = [1, 1, None, None, 2]
+    rows = [(i, text, f"r{n}", "k", "c", n, -n) for n, (i, text) in enumerate(zip(ids, prose, strict=True))]
+    copies = [rows[0], (7, prose[4], "copy", "k", "c", 9, 9), (None, prose[2], "copy", "k", "c", 9, 9)]
+    for table, kept in ((rows + copies, rows), (rows[3:] + copies[1:2], rows[3:]), ([], [])):
+        docs = spark.createDataFrame(table, schema).repartition(3)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, str(tmp_path))
+            assert docs.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+        got = docs.collect()
+        assert {(r.doc_id, r.text) for r in got} == {x[:2] for x in kept} and len(got) == len(kept)
+        assert all(r.key == "k" and r.carried == "c" for r in got)
+        assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == len(kept)
