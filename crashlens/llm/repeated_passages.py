@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from crashlens.llm.words import covered, hash_windows, hash_words, mix, split_words, text_slices
 
 # Text whose windows one bucket holds, and which a task has in memory at a time.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 _WORD = re.compile(r"[^ \t-\r]+")
 # A row has the windows of a slice for one bucket or, once settled, places in a document.
 ROW_SCHEMA = "bucket bigint, codes binary, steps binary, docs binary, doc_id bigint, row bigint, places binary"
@@ -64,7 +64,7 @@ def _planes(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
-def _from_planes(data: bytes, kind: np.dtype) -> np.ndarray:
+def _from_planes(data: pa.Buffer, kind: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).reshape(-1).view(kind)
 
 
@@ -161,7 +161,10 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         settled = pc.is_null(batch.column("bucket"))
         yield batch.filter(settled).select(["doc_id", "row", "places"])
-        for r in batch.filter(pc.invert(settled)).select(["bucket", "codes", "steps", "docs"]).to_pylist():
+        batch = batch.filter(pc.invert(settled))
+        for i, bucket in enumerate(batch.column("bucket").to_pylist()):
+            # The arrays stay in the batch that they came in.
+            r = {"bucket": bucket} | {x: batch.column(x)[i].as_buffer() for x in ("codes", "steps", "docs")}
             if held and held[0]["bucket"] != r["bucket"]:
                 found, held = _match(held), []
                 if found is not None:
