@@ -28,6 +28,7 @@ from crashlens.plans import approx as X
 from crashlens.plans import blocks as B
 from crashlens.plans import crashes as C
 from crashlens.plans import delivery as D
+from crashlens.plans import history as H
 from crashlens.plans import profiles as P
 from crashlens.plans import quality as Q
 from crashlens.plans import report as R
@@ -40,6 +41,7 @@ from crashlens.sources.tables import TABLE_NAMES, CrashTables, load_tables, read
 from crashlens.storage import output_root, remove_run_folder, result_path, run_scratch
 from crashlens.streaming import aggregates as S
 from crashlens.streaming import ingest as I
+from crashlens.streaming import shares as SH
 from crashlens.streaming.sources import archive_stream, table_stream
 
 log = logging.getLogger("crashlens")
@@ -710,6 +712,31 @@ def make_casualty_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history
 
 
+def analysis_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten answers after every delivery; written as a table.
+
+    What each crash adds to the answers is stored per delivery, so only archives
+    that came since the last run are unpacked and counted.  Rejected records and
+    unreadable archives are kept beside it.
+    """
+    name, names = "analysis_history", ["units", "persons", "charges", "damages", "endorsements", "restrictions"]
+    home, tables = _stream_home(spark, name, data_dir), _tables(spark, data_dir)
+
+    def delivered(new: dict[str, DataFrame]) -> DataFrame:
+        return H.delivered_shares(H.answer_shares(new), new["units"])
+
+    SH.start(spark, home, {t: tables.table(t) for t in names[:4]}, H.answer_shares)
+    SH.take_up_new(_archives(spark, data_dir), home, names, delivered)
+    run, kept = (run_scratch(spark, name) for _ in range(2))
+    shares = SH.stored_shares(spark, home)
+    states = write_and_reread(H.delivery_states(shares, SH.taken_up(spark, home).drop("batch_id")), run)
+    periods = write_and_reread(H.total_periods(shares, states), kept)
+    history = _written_once(spark, name, H.answers_over_time(periods, states, states.count()))
+    for folder in (run, kept):
+        remove_run_folder(spark, folder)
+    return history
+
+
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which values of vehicle and person records each delivery changed, from what
     to what; written as a table."""
@@ -878,6 +905,21 @@ def archive_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ingested_table(spark, f"{home}/tables", "units")
 
 
+def corrected_casualties_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injuries plus deaths per make over arriving archives, each crash as its latest
+    delivery has it; resumes where it stopped."""
+    name = "corrected_casualties_stream"
+    home = _stream_home(spark, name, data_dir)
+
+    def derive(new: dict[str, DataFrame]) -> DataFrame:
+        return H.casualty_shares(new["units"])
+
+    SH.start(spark, home, {"units": _tables(spark, data_dir).units}, derive)
+    stream = archive_stream(spark, f"{data_dir}/archives*.parquet", fmt="parquet", files_per_batch=FILES_PER_BATCH)
+    SH.take_up_stream(stream, home, ["units"], derive)
+    return _kept(spark, name, H.latest_casualties(SH.stored_shares(spark, home), SH.taken_up(spark, home)))
+
+
 def delivery_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives, unreadable archives and unit records per UTC arrival day,
     kept up to date over the archive stream."""

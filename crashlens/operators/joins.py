@@ -41,20 +41,26 @@ def joined_count(
     no group columns at all it is a single row (0 when the join is empty).
     Repeated rows multiply exactly as they would in the join.
     """
+    counted = joined_counts_per_key(sides, key, name)
+    groups = [c for _, by in sides for c in by]
+    if groups:
+        return counted.groupBy(*groups).agg(F.sum(name).alias(name))
+    return counted.agg(F.coalesce(F.sum(name), F.lit(0).cast("bigint")).alias(name))
+
+
+def joined_counts_per_key(
+    sides: Sequence[tuple[DataFrame, Sequence[str]]],
+    key: str | Sequence[str] = "CRASH_ID",
+    name: str = "count",
+) -> DataFrame:
+    """As ``joined_count``, but with a count for each key and its groups."""
     keys = [key] if isinstance(key, str) else list(key)
     counted = None
-    measures = []
-    groups: list[str] = []
     for i, (df, by) in enumerate(sides):
-        n = f"_rows{i}"
-        side = df.groupBy(*keys, *by).agg(F.count(F.lit(1)).alias(n))
+        side = df.groupBy(*keys, *by).agg(F.count(F.lit(1)).alias(f"_rows{i}"))
         counted = side if counted is None else counted.join(side, keys, "inner")
-        measures.append(F.col(n))
-        groups.extend(by)
-    product = reduce(mul, measures)
-    if groups:
-        return counted.groupBy(*groups).agg(F.sum(product).alias(name))
-    return counted.agg(F.coalesce(F.sum(product), F.lit(0).cast("bigint")).alias(name))
+    product = reduce(mul, (F.col(f"_rows{i}") for i in range(len(sides))))
+    return counted.select(*keys, *(c for _, by in sides for c in by), product.alias(name))
 
 
 def _salts(big: DataFrame, small: DataFrame, key: str, weight: str | None, rows_per_task: int) -> DataFrame:

@@ -54,14 +54,17 @@ IGNORE_CODES_SQL = _codes_sql(IGNORE_CODES)
 
 
 # ---------------------------------------------------------------- analysis 1
+def killed_males(persons: DataFrame) -> DataFrame:
+    return persons.where((F.col("PRSN_GNDR_ID") == MALE) & (F.col("PRSN_INJRY_SEV_ID") == KILLED))
+
+
 def male_fatality_crashes(persons: DataFrame, min_deaths_exclusive: int = 2) -> DataFrame:
     """Crashes with more than two person rows that are male and killed.
 
     ``count`` is the number of such person rows per ``CRASH_ID``; repeated
     rows count again and ``Male`` is not ``MALE``.
     """
-    killed_males = persons.where((F.col("PRSN_GNDR_ID") == MALE) & (F.col("PRSN_INJRY_SEV_ID") == KILLED))
-    return having_more_than(group_count(killed_males.select(KEY), KEY), "count", min_deaths_exclusive)
+    return having_more_than(group_count(killed_males(persons).select(KEY), KEY), "count", min_deaths_exclusive)
 
 
 MALE_FATALITY_CRASHES_SQL = """
