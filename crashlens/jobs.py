@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as X
 from crashlens.plans import blocks as B
+from crashlens.plans import circumstances as CI
 from crashlens.plans import crashes as C
 from crashlens.plans import delivery as D
 from crashlens.plans import history as H
@@ -861,6 +862,15 @@ def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_once(spark, "crash_summary", C.crash_summary(t.units, t.persons, t.charges, t.damages))
 
 
+def frequent_circumstances(spark: SparkSession, data_dir: str, least_share: str = "0.02") -> DataFrame:
+    """Circumstances that occur together in at least ``least_share`` of all crashes."""
+    name, tables = "frequent_circumstances", _tables(spark, data_dir)
+    run = run_scratch(spark, name)
+    sets = _kept(spark, name, CI.frequent_circumstances({t: tables.table(t) for t in CI.CIRCUMSTANCES}, run, least_share))
+    remove_run_folder(spark, run)
+    return sets
+
+
 # ------------------------------------------------------------- streaming
 
 
