@@ -3,7 +3,8 @@
 A page is read as a sequence of words and tags.  Words score positive and tags
 negative: little for tags that labelled pages have inside their articles, much
 for those found mostly outside.  One linear scan finds the contiguous region
-with the highest sum; its text is the result.  Elements that never belong to an
+with the highest sum; if an end of it lies in an article, it reaches on to where
+the article begins or ends.  Its text is the result.  Elements that never belong to an
 article (menus, forms, adverts, reader comments and the like) are left out
 wherever they stand, and count as one cheap tag each.  They end where HTML ends
 them, also without an end tag, and stay if the article itself stands in them.
@@ -202,7 +203,8 @@ def _is_around(name: str, attributes: str, inside: bool) -> bool:
 def learn_weights(pages: DataFrame, most_pages: int = 1000) -> dict[str, float]:
     """What each tag costs, from pages that mark their article as such.
 
-    At most ``most_pages`` of them are read.  A tag costs more the more often it
+    At most ``most_pages`` different ones are read, those whose text has the lowest
+    hashes, so that equal tables give equal weights.  A tag costs more the more often it
     stands outside articles rather than inside.
     """
 
@@ -217,7 +219,9 @@ def learn_weights(pages: DataFrame, most_pages: int = 1000) -> dict[str, float]:
             names=["tag", "inside", "n"],
         )
 
-    labelled = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]")).limit(most_pages)
+    labelled = pages.select("html", F.xxhash64("html").alias("hash")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    last = labelled.select("hash").distinct().orderBy("hash").limit(most_pages).agg(F.max("hash")).first()[0]
+    labelled = labelled.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("html").alias("html")).select("html")
     counts: dict[str, list[int]] = {}
     for tag, inside, n in labelled.mapInArrow(count, "tag string, inside boolean, n bigint").groupBy("tag", "inside").agg(F.sum("n")).collect():
         counts.setdefault(tag, [1, 1])[inside] += n
@@ -225,22 +229,33 @@ def learn_weights(pages: DataFrame, most_pages: int = 1000) -> dict[str, float]:
 
 
 def best_region(page: str, weights: dict[str, float]) -> str:
-    """Text of the contiguous region with the highest score."""
+    """Text of the contiguous region with the highest score, and of the rest of the
+    article in which it begins or ends."""
     pieces: list[str] = []
+    # Whether each piece continues an article.
+    within: list[bool] = []
     score, start, best, region = 0.0, 0, 0.0, (0, 0)
-    for tag, text, _ in tokens(page):
+    for tag, text, inside in tokens(page):
         if tag is None:
             pieces.append(text)
+            within.append(inside)
             score += len(text.split())
             if score > best:
                 best, region = score, (start, len(pieces))
         else:
             if tag not in _INLINE:
                 pieces.append(" ")
+                within.append(inside and tag != "|" and tag not in _ARTICLE)
             score -= _FIXED[tag] if tag in _FIXED else weights.get(tag, 1.0)
             if score <= 0:
                 score, start = 0.0, len(pieces)
-    return " ".join(html.unescape("".join(pieces[slice(*region)])).split())
+    start, end = region
+    if start < end:
+        while start and within[start] and within[start - 1]:
+            start -= 1
+        while end < len(pieces) and within[end - 1] and within[end]:
+            end += 1
+    return " ".join(html.unescape("".join(pieces[start:end])).split())
 
 
 def main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:

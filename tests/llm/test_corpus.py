@@ -304,6 +304,23 @@ def test_an_article_stays_inside_parts_around_it():
         assert best_region(page, {"aside": 0.1, "article": 0.1}) == text, page
 
 
+def test_short_blocks_at_the_ends_of_an_article_are_kept():
+    text = "one two three four five six seven eight nine ten"
+    for page, expected in (
+        (f"<nav>Home</nav><article><h1>Breaking</h1><figure><img src=a><figcaption>Sea</figcaption></figure><p>{text}</article>", f"Breaking Sea {text}"),
+        (f"<article><p>{text}</p><section><div><p>Yes.</p></div></section></article><p>More</p>", f"{text} Yes."),
+        (f"<article>See <a>this</a>.<p>{text}</p><aside>Buy</aside><p>End</article><footer>All rights</footer>", f"See this. {text} End"),
+    ):
+        assert best_region(page, {}) == expected, page
+
+
+def test_weights_follow_from_the_pages_alone(spark):
+    rows = [(f"<p>{i}</p><article><h{i % 6}>a</h{i % 6}><b>{i}</b></article>",) for i in range(60)]
+    pages = spark.createDataFrame(rows, "html string")
+    weights = learn_weights(pages, most_pages=7)
+    assert weights == learn_weights(pages.union(pages).orderBy("html").repartition(5), most_pages=7)
+
+
 # ------------------------------------------------------------ pipeline
 
 
