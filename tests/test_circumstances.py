@@ -51,3 +51,12 @@ def test_no_circumstances(spark, tmp_path):
     assert frequent_circumstances(tables, str(tmp_path / "a")).count() == 0
     none = {t: x.limit(0) for t, x in tables.items()}
     assert frequent_circumstances(none, str(tmp_path / "b")).count() == 0
+
+
+def test_crashes_are_counted_as_bits(spark, tmp_path):
+    """Made-up crashes that share many circumstances: all 8,191 sets are counted, on a few rows."""
+    places = [{"CRASH_ID": i, "DAMAGED_PROPERTY": f"PLACE {k:02}"} for i in range(70) for k in range(13) if i != k]
+    tables = {t: table(spark, t, places if t == "damages" else []) for t in CIRCUMSTANCES}
+    got = {tuple(r.circumstances): r.crashes for r in frequent_circumstances(tables, str(tmp_path), "0.5").collect()}
+    assert len(got) == 2**13 - 1 and all(n == 70 - len(items) for items, n in got.items())
+    assert spark.read.parquet(f"{tmp_path}/blocks").count() <= 8
