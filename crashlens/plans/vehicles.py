@@ -7,10 +7,11 @@ the wrong length, tells nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
+from crashlens.sources.sinks import write_and_reread
 
 KEY = "CRASH_ID"
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -32,23 +33,41 @@ def vehicle_crashes(tables: list[DataFrame], lengths: str) -> DataFrame:
 
 def one_slip_links(vins: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect the VINs one slip apart: a character replaced, left
-    out or added, or two neighbours swapped.
+    out or added, or two neighbours swapped.  VINs have 16 to 18 characters.
 
-    Nothing is compared pair by pair.  A slip that leaves something out or swaps
-    leads to another VIN in the table, which is looked up.  VINs that differ in one
-    place are equal without it; such a group has at most one VIN per letter or
-    digit, and all its members are linked to the smallest.
+    A slip leaves the last 9 characters as they are, or the first 11, or the first 6
+    and the last 4.  So each VIN is sent to three places only, where it meets those
+    that agree in such a part, and stays there; one that meets no other is dropped.
+
+    There nothing is compared pair by pair either.  A slip that leaves something out
+    or swaps leads to another VIN, which is looked up.  VINs that differ in one
+    character are equal with ``*`` in its place, and all are linked to the smallest.
     """
-    size = F.length("VIN")
-    places = vins.select("VIN", F.explode(F.sequence(F.lit(1), size)).alias("i"))
-    before, here, following = F.left("VIN", F.col("i") - 1), F.substr("VIN", F.col("i"), F.lit(1)), F.substr("VIN", F.col("i") + 1, F.lit(1))
-    without = F.concat(before, F.substr("VIN", F.col("i") + 1))
-    swapped = F.when(here < following, F.concat(before, following, here, F.substr("VIN", F.col("i") + 2)))
-    slips = places.select(F.col("VIN").alias("a"), F.explode(F.array(without, swapped)).alias("b")).where("b is not null").distinct()
-    typed = slips.join(vins.select(F.col("VIN").alias("b")), "b").select("a", "b")
-    groups = places.groupBy("i", without.alias("rest")).agg(F.collect_set("VIN").alias("members")).where(F.size("members") > 1)
-    replaced = groups.select(F.explode("members").alias("a"), F.array_min("members").alias("b")).where("a <> b")
-    return typed.union(replaced)
+    vin, size, one = F.col("VIN"), F.length("VIN"), F.lit(1)
+
+    def part(number: int, same: Column, first: Column, last: Column) -> Column:
+        """The characters that agree, and the places where the slip can be."""
+        return F.struct(F.xxhash64(F.lit(number), same).alias("same"), first.alias("first"), last.alias("last"))
+
+    parts = F.array(
+        part(0, F.right(vin, F.lit(9)), F.lit(1), size - 9),
+        part(1, F.concat(F.left(vin, F.lit(6)), F.right(vin, F.lit(4))), F.lit(7), size - 4),
+        part(2, F.left(vin, F.lit(11)), F.lit(12), size),
+    )
+    sent = vins.select("VIN", F.explode(parts).alias("p")).select("VIN", "p.*")
+    met = sent.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("same"))).where("n > 1")
+
+    def slips(i: Column) -> Column:
+        before, here, following, rest = F.left(vin, i - 1), F.substr(vin, i, one), F.substr(vin, i + 1, one), F.substr(vin, i + 1)
+        swapped = F.when(here < following, F.concat(before, following, here, F.substr(vin, i + 2)))
+        return F.array(F.concat(before, F.lit("*"), rest), F.concat(before, rest), swapped)
+
+    forms = F.concat(F.array(vin), F.flatten(F.transform(F.sequence("first", "last"), slips)))
+    formed = met.select("same", "VIN", F.explode(forms).alias("form")).where("form is not null")
+    alike = Window.partitionBy("same", "form")
+    typed = F.max(F.when(vin == F.col("form"), vin)).over(alike)
+    other = F.when(F.contains("form", F.lit("*")), F.min(vin).over(alike)).otherwise(typed)
+    return formed.select(vin.alias("a"), other.alias("b")).where("a <> b")
 
 
 def vehicle_histories(tables: list[DataFrame], folder: str) -> DataFrame:
@@ -59,12 +78,16 @@ def vehicle_histories(tables: list[DataFrame], folder: str) -> DataFrame:
     vehicle.  The number printed on blank forms is a vehicle like any other.  Steps
     are written below ``folder``.
     """
-    crashes = vehicle_crashes(tables, "16,18")
-    named = connected_components(one_slip_links(crashes.select("VIN").distinct()), folder).toDF("VIN", "first")
-    rows = crashes.join(named, "VIN", "left").withColumn("first", F.coalesce("first", "VIN"))
-    spellings = rows.select("first", "VIN").distinct().groupBy("first").agg(F.sort_array(F.collect_list("VIN")).alias("spellings"))
+    crashes = write_and_reread(vehicle_crashes(tables, "16,18"), f"{folder}/crashes")
+    links = one_slip_links(crashes.select("VIN").distinct())
+    named = connected_components(links, f"{folder}/links").toDF("VIN", "first")
+    # Only vehicles with several spellings can have the same crash twice.
+    once = crashes.join(named, "VIN", "left_anti").groupBy("VIN").agg(F.count(F.lit(1)).alias("crashes"))
+    rows = crashes.join(named, "VIN")
+    spellings = named.groupBy("first").agg(F.sort_array(F.collect_list("VIN")).alias("spellings"))
     counts = rows.select("first", KEY).distinct().groupBy("first").agg(F.count(F.lit(1)).alias("crashes"))
-    return spellings.join(counts, "first").select(F.col("first").alias("VIN"), "spellings", "crashes")
+    several = spellings.join(counts, "first").select(F.col("first").alias("VIN"), "spellings", "crashes")
+    return once.select("VIN", F.array("VIN").alias("spellings"), "crashes").union(several)
 
 
 def linked_crashes(tables: list[DataFrame], folder: str) -> DataFrame:

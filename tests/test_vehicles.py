@@ -10,7 +10,7 @@ import pytest
 from support import data_dir, rows_of
 
 from crashlens import jobs
-from crashlens.plans.vehicles import linked_crashes, vehicle_histories
+from crashlens.plans.vehicles import linked_crashes, one_slip_links, vehicle_histories
 from crashlens.schema import EARLIER_UNITS
 from crashlens.sources.tables import load_tables
 
@@ -104,3 +104,12 @@ def test_given_tables(spark, folder):
     histories = jobs.vehicle_histories(spark, data_dir(folder))
     got = rows_of(histories)
     assert {vin: (list(spellings), n) for vin, spellings, n in got} == _expected_histories(rows)
+
+
+def test_vehicle_numbers_are_sent_once(spark):
+    """Slips are spelled out where the numbers already are, not sent through the cluster."""
+    vins = spark.createDataFrame([("ABCDEFGH123456789",), ("ABCDEFGH213456789",), ("ABCDEFGH12345678",)], "VIN string")
+    links = one_slip_links(vins)
+    assert {r.a for r in links.collect()} | {r.b for r in links.collect()} == {r.VIN for r in vins.collect()}
+    assert links._jdf.queryExecution().sparkPlan().toString().count("Window") > 1
+    assert links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
