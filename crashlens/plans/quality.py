@@ -51,14 +51,16 @@ def code_value_counts(tables: CrashTables, codes: Sequence[str] = IGNORE_CODES)
 def repeated_row_counts(tables: CrashTables) -> DataFrame:
     """Per table: rows, and distinct whole rows (NULL equal to NULL).
 
-    One grouped count over all columns gives both numbers: the groups are the
-    distinct rows and their sizes add up to the row count.  Copies of a row
-    are merged by the partial aggregate before they are shuffled.
+    One grouped count gives both numbers: the groups are the distinct rows and
+    their sizes add up to the row count.  Rows are grouped by the SHA-256 digest of
+    their JSON text, which tells NULL from any text and is much shorter than a row.
+    Copies of a row are merged by the partial aggregate before they are shuffled.
     """
     parts = []
     for name in TABLE_NAMES:
         df = tables.table(name)
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+        groups = df.groupBy(F.unhex(F.sha2(text, 256)).alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
