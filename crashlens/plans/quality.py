@@ -160,6 +160,9 @@ RECORD_KEYS = {"units": ("CRASH_ID", "UNIT_NBR"), "persons": ("CRASH_ID", "UNIT_
 def _conflicts(df: DataFrame, name: str) -> DataFrame:
     keys = RECORD_KEYS[name]
     rows = df.dropna(subset=list(keys))
+    # Most records stand once, which their numbers alone tell.
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    rows = rows.join(repeated, list(keys), "left_semi")
     others = [c for c in df.columns if c not in keys]
 
     def disagree(c: str) -> Column:
