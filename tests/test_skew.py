@@ -4,6 +4,8 @@ tasks instead of landing in one."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from support import rows_of
@@ -82,3 +84,11 @@ def test_counting_the_hot_crash_needs_no_pairs(spark):
     assert rows_of(counts.select("x", "count")) == rows_of(expected)
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_neither_side_is_held_whole_in_one_place(spark):
+    """Both sides are merged, however small they look; only the list of heavy keys is broadcast."""
+    big, small = _sides(spark)
+    plan = salted_join(big, small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[CRASH_ID#\d+L?\], \[CRASH_ID#\d+L?\], Inner", plan)
+    assert len(re.findall(r"BroadcastHashJoin \[CRASH_ID#\d+L?\], \[CRASH_ID#\d+L?\], LeftAnti", plan)) == 2
