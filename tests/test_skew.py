@@ -92,3 +92,5 @@ def test_neither_side_is_held_whole_in_one_place(spark):
     plan = salted_join(big, small)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin \[CRASH_ID#\d+L?\], \[CRASH_ID#\d+L?\], Inner", plan)
     assert len(re.findall(r"BroadcastHashJoin \[CRASH_ID#\d+L?\], \[CRASH_ID#\d+L?\], LeftAnti", plan)) == 2
+    # The list itself comes from counts of every key, which are merged too.
+    assert not re.search(r"BroadcastHashJoin \[CRASH_ID#\d+L?\], \[CRASH_ID#\d+L?\], Inner, BuildRight, \(", plan)
