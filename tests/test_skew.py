@@ -8,10 +8,11 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
-from support import rows_of
+from support import rows_of, table
 
 from crashlens.operators import joined_count, salted_join
 from crashlens.operators.joins import deal_rows
+from crashlens.plans.delivery import version_history
 
 HOT = 42
 
@@ -94,3 +95,12 @@ def test_neither_side_is_held_whole_in_one_place(spark):
     assert len(re.findall(r"BroadcastHashJoin \[CRASH_ID#\d+L?\], \[CRASH_ID#\d+L?\], LeftAnti", plan)) == 2
     # The list itself comes from counts of every key, which are merged too.
     assert not re.search(r"BroadcastHashJoin \[CRASH_ID#\d+L?\], \[CRASH_ID#\d+L?\], Inner, BuildRight, \(", plan)
+
+
+def test_versions_of_all_crashes_are_merged(spark):
+    units = table(spark, "units", [{"CRASH_ID": 1}])
+    records = units.withColumns({"source_path": F.lit("a.zip"), "modificationTime": F.lit("2026-01-01").cast("timestamp")})
+    records = spark.createDataFrame(records.collect(), records.schema)
+    history = version_history(units, records)
+    assert history.count() == 2
+    assert re.search(r"SortMergeJoin \[CRASH_ID#\d+L?, source_path#\d+\]", history._jdf.queryExecution().executedPlan().toString())
