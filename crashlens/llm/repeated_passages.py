@@ -10,31 +10,46 @@ everywhere is sent once per task and not once per document.
 
 Codes travel packed: all that a slice of documents has for one bucket is one row of
 plain arrays, about 9 bytes a window.  What comes back are the places of repeated
-windows, from which each document's words are cut.
+windows, from which each document's words are cut.  They travel packed too, one row
+for all that a bucket found in a group of documents: a document with long repeats has
+windows in every bucket, and a row from each would be documents times buckets.  Only
+documents with repeats then meet their places; the texts of all others stay where they are.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.llm.words import covered, hash_windows, hash_words, mix, split_words, text_slices
+from crashlens.sources.sinks import write_and_reread
+from crashlens.storage import run_scratch
 
 # Text whose windows one bucket holds, and which a task has in memory at a time.
 BUCKET_BYTES = 16 << 20
+# Text of the documents whose places are put together at a time.
+GROUP_BYTES = 64 << 20
+# Most bits that mark the documents with repeats.  With more documents than that
+# can tell apart, some without repeats are shuffled too.
+MOST_MARKS = 1 << 27
+_BITMAP_BITS = 1 << 15
 _WORD = re.compile(r"[^ \t-\r]+")
-# A row has the windows of a slice for one bucket or, once settled, places in a document.
-ROW_SCHEMA = "bucket bigint, codes binary, steps binary, docs binary, doc_id bigint, row bigint, places binary"
+# A row has the windows of a slice for one bucket or, once settled, places in a group of documents.
+ROW_SCHEMA = "bucket bigint, codes binary, steps binary, docs binary, group bigint, found binary, places binary"
+GROUP_SCHEMA = "group bigint, found binary, places binary"
 PLACE_SCHEMA = "doc_id bigint, row bigint, places binary"
 _STEP = np.dtype("<i4")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("row", "<i8"), ("first", "<i4")])
+_FOUND = np.dtype([("doc_id", "<i8"), ("row", "<i8"), ("count", "<i4")])
 
 
 def _first_by_key(keys: np.ndarray) -> np.ndarray:
@@ -52,10 +67,16 @@ def _pieces(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
 
 
-def _places(doc_id: np.ndarray, row: np.ndarray, place: np.ndarray) -> list[pa.Array]:
-    """``doc_id, row, places`` from windows in the order of their rows."""
+def _places(doc_id: np.ndarray, row: np.ndarray, place: np.ndarray, groups: int) -> dict[str, pa.Array]:
+    """``group, found, places``: the places of windows, packed by groups of documents."""
+    group = (mix(doc_id.astype(np.uint64) ^ row.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    order = np.lexsort((row, doc_id, group))
+    doc_id, row, place, group = (x[order] for x in (doc_id, row, place, group))
     ends = np.flatnonzero(np.append((np.diff(row) != 0) | (np.diff(doc_id) != 0), True)) + 1
-    return [pa.array(doc_id[ends - 1].astype(np.int64)), pa.array(row[ends - 1].astype(np.int64)), _pieces(place.astype("<i4"), ends)]
+    found = np.empty(len(ends), _FOUND)
+    found["doc_id"], found["row"], found["count"] = doc_id[ends - 1], row[ends - 1], np.diff(ends, prepend=0)
+    last = np.flatnonzero(np.append(np.diff(group[ends - 1]) != 0, True))
+    return {"group": pa.array(group[ends[last] - 1]), "found": _pieces(found, last + 1), "places": _pieces(place.astype("<i4"), ends[last])}
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -75,7 +96,7 @@ def _filled(columns: dict[str, pa.Array], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns.get(x, pa.nulls(n, kinds[kind])) for x, kind in fields], names=[x for x, _ in fields])
 
 
-def _windows(size: int, buckets: int):
+def _windows(size: int, buckets: int, groups: int):
     """Deal the windows of documents over buckets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +120,7 @@ def _windows(size: int, buckets: int):
             known = docs[_first_by_key(codes)] < docs
             if known.any():
                 at = text[known]
-                yield _filled(dict(zip(("doc_id", "row", "places"), _places(doc_ids[at], rows[at], inside[known] - words.first[at]), strict=True)), ROW_SCHEMA)
+                yield _filled(_places(doc_ids[at], rows[at], inside[known] - words.first[at], groups), ROW_SCHEMA)
             order = np.flatnonzero(~known)
             if not len(order):
                 continue
@@ -126,7 +147,7 @@ def _windows(size: int, buckets: int):
     return deal
 
 
-def _match(rows: list[dict]) -> pa.RecordBatch | None:
+def _match(rows: list[dict], groups: int) -> pa.RecordBatch | None:
     """Places of the windows of a bucket that a smaller document has."""
     codes = np.concatenate([np.frombuffer(r["codes"], "<u8") for r in rows])
     held = [_from_planes(r["docs"], _DOCUMENT) for r in rows]
@@ -150,29 +171,57 @@ def _match(rows: list[dict]) -> pa.RecordBatch | None:
     found = order[least < ranks]
     if not len(found):
         return None
-    found = found[np.argsort(document[found], kind="stable")]
     own = docs[document[found]]
-    return pa.RecordBatch.from_arrays(_places(own["doc_id"], own["row"], place[found]), names=["doc_id", "row", "places"])
+    return _filled(_places(own["doc_id"], own["row"], place[found], groups), GROUP_SCHEMA)
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeats(groups: int):
     """Settle one bucket after the other; rows arrive sorted by bucket."""
-    held: list[dict] = []
-    for batch in batches:
-        settled = pc.is_null(batch.column("bucket"))
-        yield batch.filter(settled).select(["doc_id", "row", "places"])
-        batch = batch.filter(pc.invert(settled))
-        for i, bucket in enumerate(batch.column("bucket").to_pylist()):
-            # The arrays stay in the batch that they came in.
-            r = {"bucket": bucket} | {x: batch.column(x)[i].as_buffer() for x in ("codes", "steps", "docs")}
-            if held and held[0]["bucket"] != r["bucket"]:
-                found, held = _match(held), []
-                if found is not None:
-                    yield found
-            held.append(r)
-    found = _match(held) if held else None
-    if found is not None:
-        yield found
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []
+        for batch in batches:
+            settled = pc.is_null(batch.column("bucket"))
+            yield batch.filter(settled).select(["group", "found", "places"])
+            batch = batch.filter(pc.invert(settled))
+            for i, bucket in enumerate(batch.column("bucket").to_pylist()):
+                # The arrays stay in the batch that they came in.
+                r = {"bucket": bucket} | {x: batch.column(x)[i].as_buffer() for x in ("codes", "steps", "docs")}
+                if held and held[0]["bucket"] != r["bucket"]:
+                    found, held = _match(held, groups), []
+                    if found is not None:
+                        yield found
+                held.append(r)
+        found = _match(held, groups) if held else None
+        if found is not None:
+            yield found
+
+    return settle
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All places of each document in one row; rows arrive sorted by group."""
+    rows = (row for batch in batches for row in zip(batch.column("group").to_pylist(), batch.column("found"), batch.column("places"), strict=True))
+    for _, held in groupby(rows, itemgetter(0)):
+        _, found, places = zip(*held, strict=True)
+        docs = np.concatenate([np.frombuffer(x.as_buffer(), _FOUND) for x in found])
+        place = np.concatenate([np.frombuffer(x.as_buffer(), "<i4") for x in places])
+        doc_id, row = (np.repeat(docs[x], docs["count"]) for x in ("doc_id", "row"))
+        order = np.lexsort((row, doc_id))
+        doc_id, row = doc_id[order], row[order]
+        ends = np.flatnonzero(np.append((np.diff(row) != 0) | (np.diff(doc_id) != 0), True)) + 1
+        yield _filled({"doc_id": pa.array(doc_id[ends - 1]), "row": pa.array(row[ends - 1]), "places": _pieces(place[order], ends)}, PLACE_SCHEMA)
+
+
+def _marked(rows: DataFrame, places: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` and a condition that holds for all that have places and few others."""
+    bits = min(-(-16 * max(places.count(), 1) // _BITMAP_BITS) * _BITMAP_BITS, MOST_MARKS)
+    mark = F.pmod(F.xxhash64("doc_id", "row"), F.lit(bits)) + 1
+    part, position = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark).cast("int")
+    bitmaps = places.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, position % 8) == 1, F.lit(False))
+    return rows.join(F.broadcast(bitmaps), part == F.col("part"), "left"), marked
 
 
 def _cut(text: str, gone: np.ndarray) -> str:
@@ -193,7 +242,7 @@ def _remover(size: int, carried: list[str]):
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
                 words, gone = (text or "").encode().split(), None
                 if places:
-                    gone = covered(len(words), np.frombuffer(b"".join(places), "<i4").astype(np.int64), size)
+                    gone = covered(len(words), np.frombuffer(places, "<i4").astype(np.int64), size)
                 counts.append(len(words))
                 removed.append(0 if gone is None else int(gone.sum()))
                 kept.append(b" ".join(words if gone is None else [w for w, x in zip(words, gone.tolist(), strict=True) if not x]).decode())
@@ -221,13 +270,18 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, carry: bool = Fals
     """
     others = [F.struct(*(docs[x] for x in docs.columns if x != "text")).alias("carried")] if carry else []
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("row"), *others)
-    buckets = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // BUCKET_BYTES)
-    dealt = rows.select("doc_id", "text", "row").where("doc_id is not null").mapInArrow(_windows(size, buckets), ROW_SCHEMA)
+    names = rows.columns
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    buckets, groups = -(-total // BUCKET_BYTES), -(-total // GROUP_BYTES)
+    dealt = rows.select("doc_id", "text", "row").where("doc_id is not null").mapInArrow(_windows(size, buckets, groups), ROW_SCHEMA)
     # Settled rows only pass through; they are spread evenly.
-    met = dealt.repartition(F.coalesce("bucket", F.xxhash64("doc_id", "places"))).sortWithinPartitions("bucket")
-    places = met.mapInArrow(_repeats, PLACE_SCHEMA).groupBy("doc_id", "row").agg(F.collect_list("places").alias("places"))
-    joined = rows.join(places, ["doc_id", "row"], "left")
+    met = dealt.repartition(F.coalesce("bucket", F.xxhash64("group", "found"))).sortWithinPartitions("bucket")
+    found = met.mapInArrow(_repeats(groups), GROUP_SCHEMA).repartition("group").sortWithinPartitions("group")
+    places = write_and_reread(found.mapInArrow(_gathered, PLACE_SCHEMA), run_scratch(docs.sparkSession, "repeated-passages"))
     schema = StructType.fromDDL("doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
     if carry:
         schema = schema.add("cut_text", "string").add(rows.schema["carried"])
-    return joined.mapInArrow(_remover(size, ["carried"] * carry), schema)
+    remove, (rows, marked) = _remover(size, ["carried"] * carry), _marked(rows, places)
+    whole = rows.where(~marked).select(*names, F.lit(None).cast("binary").alias("places"))
+    repeating = rows.where(marked).select(*names).join(places, ["doc_id", "row"], "left")
+    return whole.mapInArrow(remove, schema).union(repeating.mapInArrow(remove, schema))

@@ -10,8 +10,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from crashlens.llm import chat_format as chat
+from crashlens.llm import repeated_passages
 from crashlens.operators.components import connected_components
 from crashlens.llm.decontaminate import benchmark_matches, edits
 from crashlens.llm.main_text import best_region, learn_weights, main_text
@@ -166,6 +168,28 @@ def test_passages_that_agree_in_half_their_hash_are_not_repeats(spark):
     assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 13}
 
 
+def test_places_of_repeats_are_packed_by_groups_of_documents():
+    rng = random.Random(6)
+    texts = [" ".join(_prose(rng, 200)) for _ in range(100)]
+    slices = [pa.RecordBatch.from_pydict({"doc_id": list(range(i, i + 100)), "text": texts, "row": list(range(100))}) for i in (0, 100)]
+    dealt = pa.Table.from_batches(repeated_passages._windows(13, 50, 2)(iter(slices))).sort_by("bucket")
+    found = pa.Table.from_batches(repeated_passages._repeats(2)(iter(dealt.to_batches())))
+    # Every copy has repeats in nearly every bucket, which must not make a row each.
+    assert found.num_rows <= 50 * 2
+    places = pa.Table.from_batches(repeated_passages._gathered(iter(found.sort_by("group").to_batches()))).to_pylist()
+    assert sorted(r["doc_id"] for r in places) == list(range(100, 200))
+    assert all(sorted(np.frombuffer(r["places"], "<i4")) == list(range(188)) for r in places)
+
+
+def test_only_documents_with_repeats_meet_their_places(spark):
+    rows = spark.range(5_000).selectExpr("id AS doc_id", "id * 7 AS row")
+    marked, condition = repeated_passages._marked(rows, rows.where("doc_id % 50 = 0"))
+    ids = {r.doc_id for r in marked.where(condition).collect()}
+    assert ids >= set(range(0, 5_000, 50)) and len(ids) < 1_000
+    marked, condition = repeated_passages._marked(rows, rows.limit(0))
+    assert marked.where(condition).isEmpty() and marked.where(~condition).count() == 5_000
+
+
 # ------------------------------------------------------------ near-duplicates
 
 
