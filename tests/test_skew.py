@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from support import rows_of, table
 
+from crashlens.operators import joins
 from crashlens.operators import joined_count, salted_join
 from crashlens.operators.joins import deal_rows
 from crashlens.plans.delivery import version_history
@@ -104,3 +105,12 @@ def test_versions_of_all_crashes_are_merged(spark):
     history = version_history(units, records)
     assert history.count() == 2
     assert re.search(r"SortMergeJoin \[CRASH_ID#\d+L?, source_path#\d+\]", history._jdf.queryExecution().executedPlan().toString())
+
+
+def test_heavy_keys_are_counted_in_one_grouping(spark):
+    big = spark.createDataFrame([(1,)] * 6 + [(2,)] * 3 + [(3,)] * 9 + [(None,)] * 9, "CRASH_ID bigint")
+    small = spark.createDataFrame([(1, 2), (1, None), (2, 1), (None, 9), (4, 50)], "CRASH_ID bigint, times int")
+    salts = joins._salts(big, small, "CRASH_ID", "times", 4)
+    assert [tuple(r) for r in salts.collect()] == [(1, 3, 1)]
+    # Joining two lists of counts would hold and sort both in one task.
+    assert "Join" not in salts._jdf.queryExecution().optimizedPlan().toString()
