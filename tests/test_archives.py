@@ -225,3 +225,23 @@ def test_member_edge_cases(spark):
     assert ("Data/Charges_use.csv", 0, 0) in report and ("Data/Damages_use.csv", 0, 0) in report
     lines = {r.line_number for r in AR.member_records(staged, "units").collect()}
     assert lines == {2, 4}
+
+
+def test_pieces_are_parsed_one_at_a_time(spark, monkeypatch):
+    """However many pieces a task has, the parser never holds two of them."""
+
+    def row_counts(members):
+        def count(given):
+            import pyarrow as pa
+
+            n, nothing = given.num_rows, pa.array([None])
+            values = {"path": pa.array(["p"]), "kind": pa.array(["k"]), "line_number": pa.array([n])}
+            return pa.table({f.name: values.get(f.name, nothing).cast(f.type) for f in AR._arrow_schema()})
+
+        return count
+
+    monkeypatch.setattr(AR, "_piece_parser", row_counts)
+    text = "CRASH_ID\n" + "".join(f"{i}\n" for i in range(200))
+    staged = AR.unpack_archives(_one_archive(spark, {"Data/Damages_use.csv": text.encode()}), ["damages"], piece_chars=50).coalesce(1)
+    handed = [r.line_number for r in staged.collect()]
+    assert len(handed) > 10 and set(handed) == {1}
