@@ -18,6 +18,7 @@ from crashlens.operators import (
     top_k,
     top_per_group,
 )
+from crashlens.operators.joins import split_by_partner
 
 
 def _skewed(spark, n, seed, cols):
@@ -107,3 +108,17 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = joined_count([(left, ["x"]), (right, [])], "CRASH_ID")
     b = joined_count([(left.repartition(7, F.col("x")), ["x"]), (right.coalesce(1), [])], "CRASH_ID")
     assert rows_of(a) == rows_of(b)
+
+
+def test_rows_without_partner_stay_where_they_are(spark):
+    big = spark.range(2000).select(F.when(F.col("id") % 50 > 0, F.col("id")).alias("CRASH_ID"), F.lit("a").alias("x"))
+    big = big.union(big.where("CRASH_ID < 20"))
+    small = spark.createDataFrame([(3, 1), (3, 2), (1999, 3), (-5, 4), (None, 5)], "CRASH_ID bigint, y int")
+    maybe, alone = split_by_partner(big, small, "CRASH_ID")
+    assert rows_of(maybe.union(alone)) == rows_of(big)
+    assert maybe.count() < 10 and alone.where("CRASH_ID in (3, 1999)").isEmpty()
+    alone.collect()
+    assert "Exchange hashpartitioning(CRASH_ID" not in alone._jdf.queryExecution().toString()
+    joined = salted_join(big, small, "CRASH_ID", how="left")
+    assert joined.columns == ["CRASH_ID", "x", "y"]
+    assert rows_of(joined) == rows_of(big.join(small, "CRASH_ID", "left"))
