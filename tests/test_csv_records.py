@@ -8,6 +8,7 @@ import random
 import pytest
 from support import rows_of
 
+from crashlens.sources import csv_records as CR
 from crashlens.sources.tables import read_csv_text
 
 
@@ -63,3 +64,16 @@ def test_header_alone_and_a_field_never_closed(spark, tmp_path, small_blocks):
     (tmp_path / "open.csv").write_text('a,b\n1,x\n2,"' + "long\n" * 300, encoding="utf-8")
     got = read_csv_text(spark, str(tmp_path / "open.csv")).collect()
     assert sorted((r.a, r.b[:5]) for r in got) == [("1", "x"), ("2", "long\n")]
+
+
+def test_only_blocks_that_cut_a_record_are_read_again(spark, tmp_path, small_blocks):
+    path = str(tmp_path / "long.csv")
+    # Made-up rows; one field has line breaks and is longer than two blocks.
+    rows = [[i, "a, b"] for i in range(400)]
+    rows[200][1] = "x\n" * 400
+    _write(path, [["id", "text"], *rows])
+    lines = CR._lines(spark, path)
+    cut = {r.block: r.inside for r in CR._cut_blocks(lines).collect()}
+    assert 3 <= len(cut) <= 5 < lines.select("block").distinct().count()
+    assert not cut[min(cut)] and all(cut[b] for b in cut if b > min(cut))
+    assert rows_of(read_csv_text(spark, path)) == rows_of(_one_task(spark, path))
