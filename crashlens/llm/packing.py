@@ -109,7 +109,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found, n = encoder(tokenizer).encode([x or "" for x in batch.column("text").to_pylist()])
+            found, n = encoder(tokenizer).encode(batch.column("text"))
             ids = np.insert(found, np.cumsum(n), end_id).astype("<u4")
             n = n + 1
             count = -(-n // size)

@@ -54,7 +54,7 @@ def token_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            _, n = encoder(tokenizer).encode(batch.column("text").to_pylist())
+            _, n = encoder(tokenizer).encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("text_digest"), pa.array([version] * len(n)), pa.array(n)], names=["text_digest", "tokenizer_digest", "n_tokens"]
             )

@@ -102,8 +102,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
             columns = [pa.array([x], t) for x, t in ((part, pa.int32()), (file, pa.int32()), (before, pa.int64()), (size, pa.int64()), (data, pa.binary()))]
             return pa.RecordBatch.from_arrays(columns, names=["part", "file", "part_start", "n_ids", "data"])
 
-        for batch in text_slices(batches, limit=1 << 20):
-            found, n = encoder(tokenizer).encode([x or "" for x in batch.column("text").to_pylist()])
+        for batch in text_slices(batches):
+            found, n = encoder(tokenizer).encode(batch.column("text"))
             found, doc_ids = np.insert(found, np.cumsum(n), end_id), batch.column("doc_id").fill_null(NO_ID).to_numpy()
             ends, low, at = np.cumsum(n + 1), 0, 0
             while low < len(ends):

@@ -51,15 +51,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             low = high
 
 
-def split_words(texts: pa.Array, plain: bool = False) -> Words:
-    """Words of each text; a null text has none.  ``plain`` ignores ASCII case
-    and punctuation."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts; text t has bytes ``offset[t]`` up to
+    ``offset[t + 1]``.  A null text has none."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offset = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     low, high = int(offset[0]), int(offset[-1])
     data = np.frombuffer(data, np.uint8)[low:high] if high > low else np.empty(0, np.uint8)
-    offset = offset - low
+    return data, offset - low
+
+
+def split_words(texts: pa.Array, plain: bool = False) -> Words:
+    """Words of each text; a null text has none.  ``plain`` ignores ASCII case
+    and punctuation."""
+    data, offset = text_bytes(texts)
     if plain:
         data = PLAIN[data]
     inside = ~WHITE[data]

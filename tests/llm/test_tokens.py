@@ -6,12 +6,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from crashlens.llm import token_files
 from crashlens.llm.packing import pack_sequences, plan_sequences
 from crashlens.llm.token_counts import one_space, token_counts
+from crashlens.llm.tokens import Encoder
 
 
 def _ids(path: str, texts) -> list[list[int]]:
@@ -22,6 +24,29 @@ def _crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_parts_give_the_ids_of_whole_texts(tokenizer, name):
+    # Made-up texts of pieces whose borders are hard to tell.
+    pieces = [*"ab1.,'(- \n\t\0\x1c\x85\xa0éİΣ½«“—の。😀\u2003\u3000\u0301", " ", " ", "\n", "'s", "<|endoftext|>", "The"]
+    random = np.random.default_rng(3)
+    texts = [None, "", *("".join(random.choice(pieces, n)) for n in random.integers(1, 15, 5000))]
+    made = Encoder(tokenizer(name))
+    assert made.cuts
+    for low in (0, 1, 2500):
+        ids, n = made.encode(pa.array(texts).slice(low, 2500))
+        whole = _ids(tokenizer(name), texts[low : low + 2500])
+        assert n.tolist() == [len(x) for x in whole]
+        assert ids.tolist() == [y for x in whole for y in x]
+
+
+def test_known_words_are_not_encoded_again(tokenizer):
+    made = Encoder(tokenizer("byte_bpe_50k.json"))
+    made.encode(pa.array(["One two three, four.", "three\nfour\nOne\ntwo"]))
+    known = len(made.parts)
+    made.encode(pa.array(["One two.\n\nthree four,\n two\n\nfour", "four three\n\nOne."]))
+    assert len(made.parts) == known
+
+
 def test_counts_equal_whole_texts_and_cache_is_used(spark, documents, nothing, tokenizer, tmp_path):
     path, cache = tokenizer("word_bpe_49k.json"), str(tmp_path / "cache")
     rows = documents.collect()
